@@ -15,6 +15,8 @@ follows the distinct orders, not the raw order count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
 
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators import brand, cube, product, scope, subcategory
+from shelfscope.plans.storage import materialize
 from shelfscope.sources.tables import ReportTables
 
 REQUEST_ARGS = ["client_id", "channel_id", "category", "brand", "as_of", "period_start"]
@@ -31,6 +34,9 @@ class ReportPipeline:
     """All report outputs for a batch of requests, as lazy DataFrames.
 
     Every public method returns a frame keyed by the original ``request_id``.
+    ``store_aggregates`` stores the market cube and the SKU summary once
+    (see ``storage.materialize``); worth it when many outputs are built in
+    one job, as for the report document.
     """
 
     def __init__(
@@ -40,6 +46,7 @@ class ReportPipeline:
         lookback_days: int = scope.LOOKBACK_DAYS,
         prev_days: int = scope.PREV_DAYS,
         dedupe: bool = True,
+        store_aggregates: bool = False,
     ) -> None:
         self.tables = tables
         self.requests = requests if requests is not None else tables.report_requests
@@ -48,6 +55,8 @@ class ReportPipeline:
         self.lookback_days = lookback_days
         self.prev_days = prev_days
         self.dedupe = dedupe
+        self.store_aggregates = store_aggregates
+        self._fanning = True
 
     # ------------------------------------------------------------------
     # request scoping
@@ -75,9 +84,18 @@ class ReportPipeline:
             unique, self.tables.dimension("client_master"), self.lookback_days, self.prev_days
         )
 
+    @contextmanager
+    def per_distinct_request(self) -> Iterator[ReportPipeline]:
+        """Within this block, outputs stay keyed by distinct request (not fanned out)."""
+        self._fanning = False
+        try:
+            yield self
+        finally:
+            self._fanning = True
+
     def fan_out(self, df: DataFrame) -> DataFrame:
         """Give a per-distinct-request result to every request sharing its arguments."""
-        if not self.dedupe:
+        if not self.dedupe or not self._fanning:
             return df
         cols = [c for c in df.columns if c != "request_id"]
         return (
@@ -103,11 +121,13 @@ class ReportPipeline:
 
     @cached_property
     def cube(self) -> DataFrame:
-        return cube.market_cube(self.ctx, self.facts_by_slice)
+        built = cube.market_cube(self.ctx, self.facts_by_slice)
+        return materialize(built) if self.store_aggregates else built
 
     @cached_property
     def summary(self) -> DataFrame:
-        return cube.sku_summary(self.ctx, self.facts_by_slice)
+        built = cube.sku_summary(self.ctx, self.facts_by_slice)
+        return materialize(built) if self.store_aggregates else built
 
     # ------------------------------------------------------------------
     # scoping queries
@@ -294,7 +314,8 @@ class ReportPipeline:
         prefixes = product.domain_prefixes(
             self.ctx, self.tables.dimension("channel_country_domain_mapping")
         )
-        return product.top_products(self._ranks, prefixes)
+        # At most five rows per request, read by every product output: store once.
+        return materialize(product.top_products(self._ranks, prefixes))
 
     @cached_property
     def _sku_totals(self) -> DataFrame:
@@ -305,7 +326,9 @@ class ReportPipeline:
             .select("request_id", F.col("prod_target").alias("sku"))
         )
         needed = tops.unionByName(targets).distinct()
-        return cube.sku_totals(self.summary.join(needed, ["request_id", "sku"], "left_semi"))
+        return materialize(
+            cube.sku_totals(self.summary.join(needed, ["request_id", "sku"], "left_semi"))
+        )
 
     @cached_property
     def _competitors(self) -> DataFrame:
