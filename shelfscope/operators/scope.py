@@ -292,6 +292,7 @@ def slice_facts(
     return facts
 
 
+# Output columns of the SKU-day facts; ``upd`` is published as ``unit_per_day``.
 FACT_COLUMNS = [
     "request_id",
     "sku_title",
@@ -309,7 +310,7 @@ FACT_COLUMNS = [
     "organic_impressions",
     "paid_impressions",
     "overall_impressions",
-    F.col("upd").alias("unit_per_day"),
+    "unit_per_day",
     "price",
     "revenue",
     "bsr_2",
@@ -334,4 +335,5 @@ def fan_out(ctx: DataFrame, facts_by_slice: DataFrame, keep: list[str] | None =
 
 def sku_day_facts(ctx: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
     """The SKU-day facts of each request, all brands of its category."""
-    return fan_out(ctx, facts_by_slice).select(*FACT_COLUMNS)
+    facts = fan_out(ctx, facts_by_slice).withColumnRenamed("upd", "unit_per_day")
+    return facts.select(*FACT_COLUMNS)
