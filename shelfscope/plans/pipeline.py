@@ -81,7 +81,7 @@ class ReportPipeline:
             else self.requests
         )
         return scope.request_context(
-            unique, self.tables.dimension("client_master"), self.lookback_days, self.prev_days
+            unique, self.tables.client_master, self.lookback_days, self.prev_days
         )
 
     @contextmanager
@@ -110,7 +110,7 @@ class ReportPipeline:
 
     @cached_property
     def _sellers(self) -> DataFrame:
-        return product.preferred_seller_names(self.tables.dimension("preferred_sellers"))
+        return product.preferred_seller_names(self.tables.preferred_sellers)
 
     @cached_property
     def facts_by_slice(self) -> DataFrame:
@@ -126,6 +126,9 @@ class ReportPipeline:
 
     @cached_property
     def summary(self) -> DataFrame:
+        # Read by the scorecards, the sales ranks and every product output.  A
+        # single query only computes the sums it needs (columns are pruned),
+        # so it is stored only when many outputs are built together.
         built = cube.sku_summary(self.ctx, self.facts_by_slice)
         return materialize(built) if self.store_aggregates else built
 
@@ -305,17 +308,19 @@ class ReportPipeline:
     # ------------------------------------------------------------------
     # product section
     # ------------------------------------------------------------------
+    @cached_property
+    def _products(self) -> DataFrame:
+        return product.ranked_products(self.summary)
+
     @cached_property
     def _ranks(self) -> DataFrame:
-        return product.sku_sales_rank(product.ranked_products(self.summary))
+        return product.sku_sales_rank(self._products)
 
     @cached_property
     def _top(self) -> DataFrame:
-        prefixes = product.domain_prefixes(
-            self.ctx, self.tables.dimension("channel_country_domain_mapping")
-        )
+        prefixes = product.domain_prefixes(self.ctx, self.tables.channel_country_domain_mapping)
         # At most five rows per request, read by every product output: store once.
-        return materialize(product.top_products(self._ranks, prefixes))
+        return materialize(product.top_products(product.own_top_ranked(self._products), prefixes))
 
     @cached_property
     def _sku_totals(self) -> DataFrame:
@@ -398,6 +403,4 @@ class ReportPipeline:
         return self.fan_out(self._scorecard)
 
     def channel_details(self) -> DataFrame:
-        return self.fan_out(
-            product.channel_details(self.ctx, self.tables.dimension("channel_master"))
-        )
+        return self.fan_out(product.channel_details(self.ctx, self.tables.channel_master))

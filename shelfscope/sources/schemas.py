@@ -107,12 +107,3 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "preferred_sellers": PREFERRED_SELLERS,
     "report_requests": REPORT_REQUESTS,
 }
-
-# Lookup tables of fixed size (a few rows per client or channel).  They are
-# broadcast to the fact-side tasks once their row count has been checked.
-DIMENSION_TABLES = (
-    "client_master",
-    "channel_master",
-    "channel_country_domain_mapping",
-    "preferred_sellers",
-)

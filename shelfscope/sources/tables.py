@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.sources.schemas import DIMENSION_TABLES, TABLE_SCHEMAS
+from shelfscope.sources.schemas import TABLE_SCHEMAS
 
 # Lookup tables up to this many rows are broadcast; larger ones are joined
 # with a shuffle like any other table.
@@ -53,8 +53,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class ReportTables:
     """The nine report inputs as DataFrames.
 
-    ``dimension(name)`` returns a lookup table with a broadcast hint when its
-    row count is within ``BROADCAST_ROW_LIMIT``; the count is taken once.
+    ``is_small(name)`` tells whether a lookup table may be broadcast: its row
+    count, taken once, is within ``BROADCAST_ROW_LIMIT``.
     """
 
     sku_analytics: DataFrame
@@ -75,10 +75,6 @@ class ReportTables:
             self._small[name] = df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
         return self._small[name]
 
-    def dimension(self, name: str) -> DataFrame:
-        df = getattr(self, name)
-        return F.broadcast(df) if self.is_small(name) else df
-
     def with_requests(self, requests: DataFrame) -> ReportTables:
         return ReportTables(
             self.sku_analytics,
@@ -104,7 +100,6 @@ def load_report_tables(spark: SparkSession, folder: str, with_requests: bool = T
 
 __all__ = [
     "BROADCAST_ROW_LIMIT",
-    "DIMENSION_TABLES",
     "ReportTables",
     "SchemaMismatch",
     "check_schema",
