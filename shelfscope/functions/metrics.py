@@ -4,8 +4,9 @@ Reports show shares and means rounded half away from zero to a fixed number
 of places.  Doing that in doubles goes wrong on exact halves (23 of 160 is
 14.375, which a double stores just below the half), and dividing two wide
 decimals in Spark keeps only six places, which can round twice.  The helpers
-below keep every step exact or wide enough that a single final rounding is
-correct, and stay inside whole-stage code generation (no Python UDFs).
+below size the decimal operands so the quotient keeps enough places for one
+correct final rounding, and stay small built-in expressions inside
+whole-stage code generation (no Python UDFs).
 """
 
 from __future__ import annotations
@@ -20,24 +21,24 @@ def _sql(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def pct(n: Column | str, d: Column | str, out_type: str = SHARE) -> Column:
+def pct(n: Column | str, d: Column | str, out_type: str = SHARE, money: bool = False) -> Column:
     """``100 * n / d`` rounded half away from zero to 2 places.
 
-    ``n`` and ``d`` are integers or decimals with at most two places (units,
-    impressions, money).  The result is 0 when either is NULL or ``d`` is 0.
-    Both are scaled to whole hundredths, so the rounding is an exact integer
-    division: ``round(10000 n / d) = (20000 |n| + |d|) div (2 |d|)``, signed.
+    ``n`` and ``d`` are whole numbers (units, impressions) or, with
+    ``money=True``, amounts with at most two places, which are first turned
+    into whole cents.  The result is 0 when either is NULL or ``d`` is 0.
+    With both as ``decimal(18,0)`` Spark carries the quotient to 16 places
+    before the single ``HALF_UP`` rounding, which is exact unless ``d``
+    exceeds about 2e13 (the nearest non-tie is then still 5e-15 away).
+    The expression stays small, so generated code compiles fast.
     """
     n, d = _sql(n), _sql(d)
-    big_n = (n.cast("decimal(36,2)") * 100).cast("decimal(38,0)")
-    big_d = (d.cast("decimal(36,2)") * 100).cast("decimal(38,0)")
-    abs_n, abs_d = F.abs(big_n), F.abs(big_d)
-    numer = abs_n * 20000 + abs_d
-    denom = abs_d * 2
-    # floor division of non-negative integers, exact in decimal arithmetic
-    hundredths = ((numer - F.pmod(numer, denom)) / denom).cast("decimal(38,0)")
-    signed = F.when((big_n < 0) != (big_d < 0), -hundredths).otherwise(hundredths)
-    value = (signed.cast("decimal(36,0)") / 100).cast(out_type)
+    if money:
+        big_n = (n.cast("decimal(36,2)") * 100).cast("decimal(18,0)")
+        big_d = (d.cast("decimal(36,2)") * 100).cast("decimal(18,0)")
+    else:
+        big_n, big_d = n.cast("decimal(18,0)"), d.cast("decimal(18,0)")
+    value = F.round(big_n * 100 / big_d, 2).cast(out_type)
     return F.when(n.isNull() | d.isNull() | (d == 0), F.lit(0).cast(out_type)).otherwise(value)
 
 

@@ -43,8 +43,8 @@ def market_share(ctx: DataFrame, totals: DataFrame) -> DataFrame:
     """Own share of category revenue (value) and units (volume), per period."""
     return _per_request(ctx, totals).select(
         "request_id",
-        pct("own_cur_revenue", "all_cur_revenue").alias("curr_ms_value"),
-        pct("own_prev_revenue", "all_prev_revenue").alias("prev_ms_value"),
+        pct("own_cur_revenue", "all_cur_revenue", money=True).alias("curr_ms_value"),
+        pct("own_prev_revenue", "all_prev_revenue", money=True).alias("prev_ms_value"),
         pct("own_cur_units", "all_cur_units").alias("curr_ms_vol"),
         pct("own_prev_units", "all_prev_units").alias("prev_ms_vol"),
     )

@@ -34,7 +34,7 @@ def test_pct_rounds_exact_halves_away_from_zero(spark):
 def test_pct_of_money_counts_cents(spark):
     df = spark.createDataFrame([("0.05", "0.40"), ("10.00", "30.00")], "n string, d string")
     df = df.select(F.col("n").cast("decimal(28,2)").alias("n"), F.col("d").cast("decimal(28,2)").alias("d"))
-    assert [r["v"] for r in df.select(pct("n", "d").alias("v")).collect()] == [
+    assert [r["v"] for r in df.select(pct("n", "d", money=True).alias("v")).collect()] == [
         Decimal("12.50"),
         Decimal("33.33"),
     ]
