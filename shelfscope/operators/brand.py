@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import pct, weighted_mean, weighted_term
-from shelfscope.operators.cube import SCORES
+from shelfscope.operators.cube import SCORES, own_rows
 
 TOP_RIVALS = 3
 
@@ -189,18 +189,14 @@ def brand_waterfall(growth: DataFrame, residual: DataFrame) -> DataFrame:
     )
 
 
-def own_sku_scores(summary: DataFrame) -> DataFrame:
-    """Own-brand rows of the SKU summary per (sku, sub_category), kept as sums."""
+def own_sku_scores(summary: DataFrame, requests: DataFrame) -> DataFrame:
+    """Own-brand rows of the SKU summary per request and (sku, sub_category), as sums."""
     cols = []
     for p in ("cur", "prev"):
         for s in SCORES:
             cols += [F.sum(f"{p}_sum_{s}").alias(f"{p}_sum_{s}"), F.sum(f"{p}_n_{s}").alias(f"{p}_n_{s}")]
         cols += [F.sum(f"{p}_organic").alias(f"{p}_organic"), F.sum(f"{p}_paid").alias(f"{p}_paid")]
-    return (
-        summary.where(F.col("brand") == F.col("req_brand"))
-        .groupBy("request_id", "sku", "sub_category")
-        .agg(*cols)
-    )
+    return own_rows(summary, requests).groupBy("request_id", "sku", "sub_category").agg(*cols)
 
 
 # Output names of the per-SKU means, in the order the columns are listed.

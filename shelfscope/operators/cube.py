@@ -5,10 +5,14 @@ the three impression sums.  It is aggregated per slice and day first (the
 fact rows collapse to a few brands and sub-categories), and only then fanned
 out to requests, so its size is set by brands x sub-categories x days.
 
-*SKU summary* - per request and (sku, title, brand, sub-category): period
-sums and non-NULL counts of every measure the brand and product sections
-need.  Means are kept as sum and count so they can be re-aggregated exactly
-when a SKU has several catalog rows.
+*SKU summary* - per period signature and (sku, title, brand, sub-category):
+period sums and non-NULL counts of every measure the brand and product
+sections need.  A signature is a request without its brand argument (slice
+and dates): requests for different brands of one category and period share
+the same per-SKU sums, so the summary is built once per signature and the
+brand is applied when requests are joined to it.  Means are kept as sum and
+count so they can be re-aggregated exactly when a SKU has several catalog
+rows.
 """
 
 from __future__ import annotations
@@ -52,6 +56,18 @@ def market_cube(ctx: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
     )
 
 
+def own_rows(by_signature: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rows of a signature-keyed frame whose brand is a request's brand argument.
+
+    ``requests`` holds ``request_id, sig_id, req_brand``; the match is exact
+    and a NULL brand never matches.
+    """
+    return by_signature.join(
+        requests.select("request_id", "sig_id", F.col("req_brand").alias("brand")),
+        ["sig_id", "brand"],
+    )
+
+
 def _in(flag: str, value: Column | str) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     return F.when(F.col(flag), v)
@@ -61,15 +77,18 @@ def _count_in(flag: str, cond: Column) -> Column:
     return F.sum(F.when(F.col(flag) & cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
 
 
-def sku_summary(ctx: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
-    """Per request and (sku, sku_title, brand, sub_category): period sums and counts.
+def sku_summary(signatures: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
+    """Per signature and (sku, sku_title, brand, sub_category): period sums and counts.
+
+    ``signatures`` is a request context with one row per signature, whose
+    ``request_id`` names the signature (``sig_id`` in the result).
 
     Prefix ``cur_``/``prev_`` is the period; ``win_`` is the whole WINDOW.
     ``*_sum_<score>``/``*_n_<score>`` are sums and non-NULL counts of a score;
     ``*_rows`` counts fact rows; ``*_units_ranked`` sums units on rows with a
     best-seller rank.  Needs ``bb_authorised`` on the facts.
     """
-    facts = fan_out(ctx, facts_by_slice, keep=["as_of", "period_start"])
+    facts = fan_out(signatures, facts_by_slice, keep=["as_of", "period_start"])
     aggs: list[Column] = []
     for p, flag in (("cur", "is_cur"), ("prev", "is_prev")):
         for s in SCORES:
@@ -102,20 +121,22 @@ def sku_summary(ctx: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
             F.when(F.col("crawl_date") == F.date_sub("period_start", 1), F.col("rating_count"))
         ).alias("review_before_period"),
     ]
-    return facts.groupBy("request_id", "req_brand", "sku", "sku_title", "brand", "sub_category").agg(
-        *aggs
+    return (
+        facts.groupBy("request_id", "sku", "sku_title", "brand", "sub_category")
+        .agg(*aggs)
+        .withColumnRenamed("request_id", "sig_id")
     )
 
 
 def sku_totals(summary: DataFrame) -> DataFrame:
-    """The SKU summary summed over titles, brands and sub-categories, per request and sku."""
+    """The SKU summary summed over titles, brands and sub-categories, per signature and sku."""
     additive = [
         c
         for c in summary.columns
-        if c not in ("request_id", "req_brand", "sku", "sku_title", "brand", "sub_category")
+        if c not in ("sig_id", "sku", "sku_title", "brand", "sub_category")
         and not c.startswith("review_")
     ]
-    return summary.groupBy("request_id", "sku").agg(
+    return summary.groupBy("sig_id", "sku").agg(
         *[F.sum(c).alias(c) for c in additive],
         F.max("review_as_of").alias("review_as_of"),
         F.max("review_before_period").alias("review_before_period"),

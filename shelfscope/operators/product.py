@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import exact_mean, normalise_name, pct
+from shelfscope.operators.cube import own_rows
 from shelfscope.operators.ranking import distributed_row_number
 
 TOP_PRODUCTS = 5
@@ -25,9 +26,9 @@ def _tie_break() -> list[Column]:
 
 
 def ranked_products(summary: DataFrame) -> DataFrame:
-    """Per request and (sku_title, brand, sku) with a ranked row: CUR and PREV units."""
+    """Per signature and (sku_title, brand, sku) with a ranked row: CUR and PREV units."""
     return (
-        summary.groupBy("request_id", "req_brand", "sku_title", "brand", "sku")
+        summary.groupBy("sig_id", "sku_title", "brand", "sku")
         .agg(
             F.sum("win_ranked_rows").alias("ranked_rows"),
             F.sum("cur_units_ranked").alias("curr_upd"),
@@ -39,19 +40,18 @@ def ranked_products(summary: DataFrame) -> DataFrame:
 
 
 def sku_sales_rank(products: DataFrame) -> DataFrame:
-    """Number every product by CUR units and, separately, by PREV units.
+    """Number every product of a signature by CUR units and, separately, by PREV units.
 
     Largest first; ties by sku, title, brand ascending with NULL first.
     """
     by_cur = distributed_row_number(
-        products, ["request_id"], [F.col("curr_upd").desc(), *_tie_break()], "curr_bsr"
+        products, ["sig_id"], [F.col("curr_upd").desc(), *_tie_break()], "curr_bsr"
     )
     by_prev = distributed_row_number(
-        by_cur, ["request_id"], [F.col("prev_upd").desc(), *_tie_break()], "prev_bsr"
+        by_cur, ["sig_id"], [F.col("prev_upd").desc(), *_tie_break()], "prev_bsr"
     )
     return by_prev.select(
-        "request_id",
-        "req_brand",
+        "sig_id",
         "sku_title",
         "brand",
         "sku",
@@ -70,7 +70,7 @@ def _order_key(prefix: str = "") -> Column:
     return F.struct(*parts)
 
 
-def own_top_ranked(products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+def own_top_ranked(products: DataFrame, requests: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The brand's k best products with their CUR and PREV sales ranks.
 
     Equals the own rows of ``sku_sales_rank`` with the k lowest CUR ranks,
@@ -79,11 +79,12 @@ def own_top_ranked(products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     rank is 1 plus the number of the request's products that sort ahead.
     That join gives every product at most k partners.
     """
-    own = products.where(F.col("brand") == F.col("req_brand"))
+    own = own_rows(products, requests)
     w = Window.partitionBy("request_id").orderBy(F.col("curr_upd").desc(), *_tie_break())
     top = own.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
     t = top.select(
         "request_id",
+        "sig_id",
         "sku_title",
         "brand",
         "sku",
@@ -92,7 +93,7 @@ def own_top_ranked(products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
         _order_key().alias("t_key"),
     )
     p = products.select(
-        "request_id",
+        "sig_id",
         F.col("curr_upd").alias("p_cur"),
         F.col("prev_upd").alias("p_prev"),
         _order_key().alias("p_key"),
@@ -104,7 +105,7 @@ def own_top_ranked(products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
         (F.col("p_prev") == F.col("t_prev")) & (F.col("p_key") < F.col("t_key"))
     )
     return (
-        t.join(p, "request_id")
+        t.join(p, "sig_id")
         .groupBy("request_id", "sku_title", "brand", "sku")
         .agg(
             (F.sum(F.when(ahead_cur, 1).otherwise(0)) + 1).cast("bigint").alias("curr_bsr"),

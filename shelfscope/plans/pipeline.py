@@ -20,7 +20,7 @@ from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators import brand, cube, product, scope, subcategory
@@ -28,6 +28,8 @@ from shelfscope.plans.storage import materialize
 from shelfscope.sources.tables import ReportTables
 
 REQUEST_ARGS = ["client_id", "channel_id", "category", "brand", "as_of", "period_start"]
+# A request without its brand: requests sharing these share every per-SKU sum.
+SIGNATURE = ["client_id", "channel_id", "req_category", "as_of", "period_start"]
 
 
 class ReportPipeline:
@@ -74,15 +76,36 @@ class ReportPipeline:
 
     @cached_property
     def ctx(self) -> DataFrame:
-        """Request context over the distinct requests (``request_id`` = key id)."""
+        """Request context over the distinct requests (``request_id`` = key id).
+
+        ``sig_id`` names the request's signature by its smallest request id;
+        the distinct requests of one signature differ only in brand.
+        """
         unique = (
             self._keys.select(F.col("key_id").alias("request_id"), *REQUEST_ARGS)
             if self.dedupe
             else self.requests
         )
-        return scope.request_context(
+        ctx = scope.request_context(
             unique, self.tables.client_master, self.lookback_days, self.prev_days
         )
+        return ctx.withColumn("sig_id", F.min("request_id").over(Window.partitionBy(*SIGNATURE)))
+
+    @cached_property
+    def _request_sigs(self) -> DataFrame:
+        return self.ctx.select("request_id", "sig_id", "req_brand")
+
+    @cached_property
+    def _signatures(self) -> DataFrame:
+        """One context row per signature, named by its ``sig_id``."""
+        return self.ctx.where(F.col("request_id") == F.col("sig_id"))
+
+    def _per_request(self, by_signature: DataFrame) -> DataFrame:
+        """Give a signature-keyed result to each request of the signature."""
+        cols = [c for c in by_signature.columns if c != "sig_id"]
+        return by_signature.join(self._request_sigs.select("request_id", "sig_id"), "sig_id").select(
+            "request_id", *cols
+        )
 
     @contextmanager
     def per_distinct_request(self) -> Iterator[ReportPipeline]:
@@ -129,7 +152,7 @@ class ReportPipeline:
         # Read by the scorecards, the sales ranks and every product output.  A
         # single query only computes the sums it needs (columns are pruned),
         # so it is stored only when many outputs are built together.
-        built = cube.sku_summary(self.ctx, self.facts_by_slice)
+        built = cube.sku_summary(self._signatures, self.facts_by_slice)
         return materialize(built) if self.store_aggregates else built
 
     # ------------------------------------------------------------------
@@ -193,7 +216,7 @@ class ReportPipeline:
 
     @cached_property
     def _scores(self) -> DataFrame:
-        return brand.own_sku_scores(self.summary)
+        return brand.own_sku_scores(self.summary, self._request_sigs)
 
     def market_share(self) -> DataFrame:
         return self.fan_out(brand.market_share(self.ctx, self._totals))
@@ -320,7 +343,8 @@ class ReportPipeline:
     def _top(self) -> DataFrame:
         prefixes = product.domain_prefixes(self.ctx, self.tables.channel_country_domain_mapping)
         # At most five rows per request, read by every product output: store once.
-        return materialize(product.top_products(product.own_top_ranked(self._products), prefixes))
+        own_top = product.own_top_ranked(self._products, self._request_sigs)
+        return materialize(product.top_products(own_top, prefixes))
 
     @cached_property
     def _sku_totals(self) -> DataFrame:
@@ -330,9 +354,14 @@ class ReportPipeline:
             self._pairs.join(tops.withColumnRenamed("sku", "asin"), ["request_id", "asin"], "left_semi")
             .select("request_id", F.col("prod_target").alias("sku"))
         )
-        needed = tops.unionByName(targets).distinct()
+        needed = tops.unionByName(targets).distinct().join(
+            self._request_sigs.select("request_id", "sig_id"), "request_id"
+        )
+        by_signature = cube.sku_totals(
+            self.summary.join(needed.select("sig_id", "sku"), ["sig_id", "sku"], "left_semi")
+        )
         return materialize(
-            cube.sku_totals(self.summary.join(needed, ["request_id", "sku"], "left_semi"))
+            needed.join(by_signature, ["sig_id", "sku"]).drop("sig_id")
         )
 
     @cached_property
@@ -366,7 +395,7 @@ class ReportPipeline:
         )
 
     def sku_sales_rank(self) -> DataFrame:
-        return self.fan_out(self._ranks.drop("req_brand"))
+        return self.fan_out(self._per_request(self._ranks))
 
     def top_products(self) -> DataFrame:
         return self.fan_out(self._top)

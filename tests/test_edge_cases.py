@@ -211,3 +211,29 @@ def test_clipped_previous_period_is_reported(spark):
         t.client_master, t.channel_country_domain_mapping, t.preferred_sellers, t.report_requests
     )
     assert rows(found, "rule", "item", "request_id") == [("clipped_prev", "5", 5)]
+
+
+def _two_brand_world(spark, requests):
+    facts = [
+        fact("A", CUR_DAY, upd=9, dq_score=70, organic_impressions=40),
+        fact("B", CUR_DAY, upd=4, dq_score=50, organic_impressions=10),
+        fact("Z", CUR_DAY, upd=6, dq_score=90, organic_impressions=30),
+        fact("Z", PREV_DAY, upd=2, dq_score=10, organic_impressions=5),
+    ]
+    prods = [product("A", "acme"), product("B", "acme", "Saws"), product("Z", "zeta")]
+    return world(spark, facts, prods, requests=requests)
+
+
+def test_requests_sharing_slice_and_dates_match_their_single_runs(spark):
+    both = [
+        (1, 1, AS_OF, PERIOD_START, "tools", "acme", 1),
+        (2, 1, AS_OF, PERIOD_START, "tools", "zeta", 1),
+        (3, 1, AS_OF, PERIOD_START, "tools", "acme", 1),  # same arguments as request 1
+    ]
+    batch = ReportPipeline(_two_brand_world(spark, both))
+    for rid, _, *args in both:
+        alone = ReportPipeline(_two_brand_world(spark, [(rid, 1, *args)]))
+        for name in ("top_products", "brand_scorecard", "sku_period_scores", "market_share"):
+            got = [r for r in getattr(batch, name)().collect() if r["request_id"] == rid]
+            want = getattr(alone, name)().collect()
+            assert sorted(map(tuple, got)) == sorted(map(tuple, want)), (rid, name)
