@@ -36,6 +36,9 @@ class ReportPipeline:
     """All report outputs for a batch of requests, as lazy DataFrames.
 
     Every public method returns a frame keyed by the original ``request_id``.
+    The window (``lookback_days``), the previous period (``prev_days``) and
+    the sizes of the rival, sub-category, brand and product lists are
+    options with the report's defaults (28, 7, 3, 3, 5, 5).
     ``store_aggregates`` stores the market cube and the SKU summary once
     (see ``storage.materialize``); worth it when many outputs are built in
     one job, as for the report document.
@@ -49,6 +52,10 @@ class ReportPipeline:
         prev_days: int = scope.PREV_DAYS,
         dedupe: bool = True,
         store_aggregates: bool = False,
+        top_rivals: int = brand.TOP_RIVALS,
+        top_subcategories: int = subcategory.TOP_SUBCATEGORIES,
+        top_brands: int = subcategory.TOP_BRANDS,
+        top_products: int = product.TOP_PRODUCTS,
     ) -> None:
         self.tables = tables
         self.requests = requests if requests is not None else tables.report_requests
@@ -58,6 +65,10 @@ class ReportPipeline:
         self.prev_days = prev_days
         self.dedupe = dedupe
         self.store_aggregates = store_aggregates
+        self.k_rivals = top_rivals
+        self.k_subcategories = top_subcategories
+        self.k_brands = top_brands
+        self.k_products = top_products
         self._fanning = True
 
     # ------------------------------------------------------------------
@@ -200,11 +211,11 @@ class ReportPipeline:
 
     @cached_property
     def _unit_rivals(self) -> DataFrame:
-        return brand.top_rivals(self.cube, "units")
+        return brand.top_rivals(self.cube, "units", self.k_rivals)
 
     @cached_property
     def _impression_rivals(self) -> DataFrame:
-        return brand.top_rivals(self.cube, "overall")
+        return brand.top_rivals(self.cube, "overall", self.k_rivals)
 
     @cached_property
     def _growth(self) -> DataFrame:
@@ -268,7 +279,7 @@ class ReportPipeline:
 
     @cached_property
     def _top_subcats(self) -> DataFrame:
-        return subcategory.top_subcategories(self._subcat_totals)
+        return subcategory.top_subcategories(self._subcat_totals, self.k_subcategories)
 
     @cached_property
     def _subcat_daily(self) -> DataFrame:
@@ -310,7 +321,9 @@ class ReportPipeline:
         return self.fan_out(self._subcat_brand_share)
 
     def subcategory_top_brands(self) -> DataFrame:
-        return self.fan_out(subcategory.subcategory_top_brands(self._subcat_brand_share))
+        return self.fan_out(
+            subcategory.subcategory_top_brands(self._subcat_brand_share, self.k_brands)
+        )
 
     def category_volume_share(self) -> DataFrame:
         return self.fan_out(self._category_share)
@@ -343,7 +356,7 @@ class ReportPipeline:
     def _top(self) -> DataFrame:
         prefixes = product.domain_prefixes(self.ctx, self.tables.channel_country_domain_mapping)
         # At most five rows per request, read by every product output: store once.
-        own_top = product.own_top_ranked(self._products, self._request_sigs)
+        own_top = product.own_top_ranked(self._products, self._request_sigs, self.k_products)
         return materialize(product.top_products(own_top, prefixes))
 
     @cached_property

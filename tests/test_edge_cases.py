@@ -6,6 +6,8 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
 from shelfscope.plans.pipeline import ReportPipeline
 from shelfscope.plans.report import brand_report
 from shelfscope.operators.validation import validate_report_inputs
@@ -237,3 +239,17 @@ def test_requests_sharing_slice_and_dates_match_their_single_runs(spark):
             got = [r for r in getattr(batch, name)().collect() if r["request_id"] == rid]
             want = getattr(alone, name)().collect()
             assert sorted(map(tuple, got)) == sorted(map(tuple, want)), (rid, name)
+
+
+def test_list_sizes_are_options(spark):
+    units = {"R1": 50, "R2": 40, "R3": 30, "R4": 20}
+    facts = [fact(s, CUR_DAY, upd=u) for s, u in units.items()]
+    prods = [product(s, f"brand {s.lower()}") for s in units]
+    p = ReportPipeline(world(spark, facts, prods), top_rivals=2)
+    assert sorted(r["ranks"] for r in p.top_rivals_by_units().collect()) == [1, 2]
+
+
+def test_report_of_a_client_listed_twice_is_refused(spark):
+    t = world(spark, [fact("A", CUR_DAY, upd=1)], [product("A", "acme")], clients=[(1, "US"), (1, "GB")])
+    with pytest.raises(ValueError):
+        brand_report(t, 1, AS_OF, PERIOD_START, "tools", "acme", 1)
