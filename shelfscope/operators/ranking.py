@@ -9,7 +9,11 @@ come from a small table of (group, task) counts, so no task ever holds more
 than its range slice.
 
 The sort keys must identify a row within its group (a total order), which
-makes the local order, and with it every number, deterministic on retries.
+makes the local order deterministic.  The partitioned rows are stored once
+(``storage.materialize``) before the offsets are counted, so the counts and
+the numbered rows come from one partitioning: two separate range shuffles
+could sample different boundaries.  A lost stored block is rebuilt through
+the same fixed partitioner, so retries give the same numbers.
 """
 
 from __future__ import annotations
@@ -17,27 +21,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.storage import materialize
+
 # Local positions produced by monotonically_increasing_id: task index in the
 # upper 31 bits, position within the task in the lower 33 bits.
 _POSITION_BITS = 33
 
 
-def distributed_row_number(
+def range_placed(
     df: DataFrame,
     group_cols: list[str],
     order: list[Column],
-    out: str,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: 1, 2, 3 ... within each group, following ``order``."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Rows range-partitioned and sorted on (group, order), with their task and position.
+
+    ``_rn_id`` is the row's position id (task index and position in task),
+    ``_rn_task`` the task index.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    mid = F.monotonically_increasing_id()
-    placed = ordered.withColumn("_rn_id", mid).withColumn(
+    return ordered.withColumn("_rn_id", F.monotonically_increasing_id()).withColumn(
         "_rn_task", F.shiftright("_rn_id", _POSITION_BITS)
     )
+
+
+def distributed_row_number(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: 1, 2, 3 ... within each group, following ``order``."""
+    placed = materialize(range_placed(df, group_cols, order, num_partitions))
     counts = placed.groupBy(*group_cols, "_rn_task").agg(
         F.count(F.lit(1)).alias("_rn_count"), F.min("_rn_id").alias("_rn_first")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators import brand, cube, product, scope, subcategory
-from shelfscope.plans.storage import materialize
+from shelfscope.storage import materialize
 from shelfscope.sources.tables import ReportTables
 
 REQUEST_ARGS = ["client_id", "channel_id", "category", "brand", "as_of", "period_start"]

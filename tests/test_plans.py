@@ -40,7 +40,13 @@ def test_fact_scan_is_pruned_and_date_bounded(pipeline):
         assert "review" not in schema and "buybox" not in schema
 
 
-def test_window_ranking_groups_are_not_single_partition(pipeline):
-    plan = _plan(pipeline.sku_sales_rank())
-    assert "SinglePartition" not in plan
-    assert "rangepartitioning" in plan.lower()
+def test_sales_rank_spreads_a_request_over_all_tasks(pipeline):
+    from pyspark.sql import functions as F
+
+    from shelfscope.operators.product import ranked_products
+    from shelfscope.operators.ranking import range_placed
+
+    products = ranked_products(pipeline.summary)
+    placed = _plan(range_placed(products, ["sig_id"], [F.col("curr_upd").desc()]))
+    assert "rangepartitioning" in placed.lower() and "SinglePartition" not in placed
+    assert "SinglePartition" not in _plan(pipeline.sku_sales_rank())
