@@ -17,7 +17,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.scope import SLICE, fan_out
@@ -68,64 +68,161 @@ def own_rows(by_signature: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _in(flag: str, value: Column | str) -> Column:
-    v = F.col(value) if isinstance(value, str) else value
-    return F.when(F.col(flag), v)
+# A product row of a slice: the SKU with one catalog title, brand and sub-category.
+SKU_GROUP = [*SLICE, "sku", "sku_title", "brand", "sub_category"]
+
+
+def _zero_sum(c: Column) -> Column:
+    return F.coalesce(F.sum(c), F.lit(0))
+
+
+def _count_if(cond: Column) -> Column:
+    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+
+
+def _daily_measures() -> dict[str, Column]:
+    """Per product and day: the additive measures every report period sums."""
+    has_rank = F.col("bsr_2").isNotNull()
+    measures = {}
+    for s in SCORES:
+        measures[f"sum_{s}"] = _zero_sum(F.col(s))
+        measures[f"n_{s}"] = F.count(s)
+    measures.update(
+        {
+            "organic": _zero_sum(F.col("organic_impressions")),
+            "paid": _zero_sum(F.col("paid_impressions")),
+            "units": _zero_sum(F.col("upd")),
+            "units_ranked": _zero_sum(F.when(has_rank, F.col("upd"))),
+            "price_sum": _zero_sum(F.col("price")),
+            "rows": F.count(F.lit(1)),
+            "unavailable": _count_if(F.col("availability") == "unavailable"),
+            "availability_known": F.count("availability"),
+            "bb_total": F.count("buybox"),
+            "bb_authorised": _count_if(F.col("buybox").isNotNull() & F.col("bb_authorised")),
+            "ranked_rows": F.count("bsr_2"),
+            "rating_sum": _zero_sum(F.col("rating")),
+            "rating_n": F.count("rating"),
+        }
+    )
+    return measures
+
+
+def sku_profiles(facts_by_slice: DataFrame) -> DataFrame:
+    """Per product of a slice: its measures summed from its first day up to each day.
+
+    ``days`` is an array with one element per day from the product's first
+    to its last day with facts (``first_day`` .. ), each holding the
+    cumulative sums of every measure through that day, plus that day's own
+    row count and largest rating count.  Any period sum is then the
+    difference of two elements, whatever request asks for it.
+
+    Built with one daily aggregate, a running-sum window and an expansion of
+    each day up to the next one, all partitioned by product: the partitioning
+    the fact join already produced, so no further shuffle of fact rows.  A
+    window holds one product's days, never more.
+    """
+    measures = _daily_measures()
+    daily = facts_by_slice.groupBy(*SKU_GROUP, "crawl_date").agg(
+        *[expr.alias(name) for name, expr in measures.items()],
+        F.max("rating_count").alias("day_rating_count"),
+    )
+    by_day = Window.partitionBy(*SKU_GROUP).orderBy("crawl_date")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = daily.select(
+        *SKU_GROUP,
+        "crawl_date",
+        F.lead("crawl_date").over(by_day).alias("next_day"),
+        F.col("rows").alias("day_rows"),
+        "day_rating_count",
+        *[F.sum(name).over(running).alias(name) for name in measures],
+    )
+    # each day's sums hold until the day before the product's next day with facts
+    last = F.coalesce(F.date_sub("next_day", 1), F.col("crawl_date"))
+    expanded = cumulative.select(
+        "*", F.posexplode(F.sequence("crawl_date", last)).alias("_gap", "day")
+    )
+    element = F.struct(
+        F.col("day"),
+        *[F.col(name) for name in measures],
+        F.when(F.col("_gap") == 0, F.col("day_rows")).otherwise(F.lit(0)).alias("day_rows"),
+        F.when(F.col("_gap") == 0, F.col("day_rating_count")).alias("day_rating_count"),
+    )
+    return expanded.groupBy(*SKU_GROUP).agg(
+        F.min("day").alias("first_day"), F.sort_array(F.collect_list(element)).alias("days")
+    )
+
+
+class _Lookup:
+    """Element of a product's ``days`` array on a date (the last day not after it)."""
+
+    def __init__(self, day: Column) -> None:
+        self.day = day
+        self.index = F.datediff(day, F.col("first_day"))
+        last = F.size("days") - 1
+        self.element = F.element_at("days", F.least(F.greatest(self.index, F.lit(0)), last) + 1)
+        self.inside = self.index.between(F.lit(0), last)
+
+    def cumulative(self, name: str) -> Column:
+        return F.when(self.index < 0, F.lit(0)).otherwise(self.element[name])
+
+    def on_day(self, name: str) -> Column:
+        return F.when(self.inside, self.element[name])
 
 
-def _count_in(flag: str, cond: Column) -> Column:
-    return F.sum(F.when(F.col(flag) & cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+def _range_sum(start: Column, end: Column, name: str) -> Column:
+    """Sum of a measure over the days ``start`` .. ``end`` (0 for an empty range)."""
+    total = _Lookup(end).cumulative(name) - _Lookup(F.date_sub(start, 1)).cumulative(name)
+    return F.when(start > end, F.lit(0)).otherwise(total)
 
 
-def sku_summary(signatures: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
+def sku_summary(signatures: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per signature and (sku, sku_title, brand, sub_category): period sums and counts.
 
     ``signatures`` is a request context with one row per signature, whose
-    ``request_id`` names the signature (``sig_id`` in the result).
+    ``request_id`` names the signature (``sig_id`` in the result); each is
+    paired with the product profiles of its slice, and every sum is read off
+    the profile by two lookups.  Products without facts in the signature's
+    WINDOW are left out.
 
     Prefix ``cur_``/``prev_`` is the period; ``win_`` is the whole WINDOW.
     ``*_sum_<score>``/``*_n_<score>`` are sums and non-NULL counts of a score;
     ``*_rows`` counts fact rows; ``*_units_ranked`` sums units on rows with a
-    best-seller rank.  Needs ``bb_authorised`` on the facts.
+    best-seller rank.
     """
-    facts = fan_out(signatures, facts_by_slice, keep=["as_of", "period_start"])
-    aggs: list[Column] = []
-    for p, flag in (("cur", "is_cur"), ("prev", "is_prev")):
-        for s in SCORES:
-            aggs.append(F.sum(_in(flag, s)).alias(f"{p}_sum_{s}"))
-            aggs.append(_count_in(flag, F.col(s).isNotNull()).alias(f"{p}_n_{s}"))
-        aggs += [
-            F.coalesce(F.sum(_in(flag, "organic_impressions")), F.lit(0)).alias(f"{p}_organic"),
-            F.coalesce(F.sum(_in(flag, "paid_impressions")), F.lit(0)).alias(f"{p}_paid"),
-            F.coalesce(F.sum(_in(flag, "upd")), F.lit(0)).alias(f"{p}_units"),
-            F.coalesce(
-                F.sum(_in(flag, F.when(F.col("bsr_2").isNotNull(), F.col("upd")))), F.lit(0)
-            ).alias(f"{p}_units_ranked"),
-            F.sum(_in(flag, "price")).alias(f"{p}_price_sum"),
-            _count_in(flag, F.lit(True)).alias(f"{p}_rows"),
-            _count_in(flag, F.col("availability") == "unavailable").alias(f"{p}_unavailable"),
-            _count_in(flag, F.col("availability").isNotNull()).alias(f"{p}_availability_known"),
-            _count_in(flag, F.col("buybox").isNotNull()).alias(f"{p}_bb_total"),
-            _count_in(flag, F.col("buybox").isNotNull() & F.col("bb_authorised")).alias(
-                f"{p}_bb_authorised"
-            ),
-        ]
-    aggs += [
-        F.sum(F.when(F.col("bsr_2").isNotNull(), 1).otherwise(0)).cast("bigint").alias("win_ranked_rows"),
-        F.sum("rating").alias("win_rating_sum"),
-        F.count("rating").alias("win_rating_n"),
-        F.max(F.when(F.col("crawl_date") == F.col("as_of"), F.col("rating_count"))).alias(
-            "review_as_of"
+    sigs = signatures.select(
+        *SLICE,
+        F.col("request_id").alias("sig_id"),
+        "window_start",
+        "cur_start",
+        "cur_end",
+        "prev_start",
+        "prev_end",
+        "as_of",
+        "period_start",
+    )
+    pairs = profiles.join(sigs, SLICE)
+    per_period = [name for name in _daily_measures() if name not in _WINDOW_ONLY]
+    cols = []
+    for p in ("cur", "prev"):
+        start, end = F.col(f"{p}_start"), F.col(f"{p}_end")
+        cols += [_range_sum(start, end, name).alias(f"{p}_{name}") for name in per_period]
+    win_start, as_of = F.col("window_start"), F.col("as_of")
+    cols += [
+        _range_sum(win_start, as_of, name).alias(f"win_{name}") for name in (*_WINDOW_ONLY, "rows")
+    ]
+    before = F.date_sub("period_start", 1)
+    cols += [
+        _Lookup(as_of).on_day("day_rating_count").alias("review_as_of"),
+        F.when(before >= win_start, _Lookup(before).on_day("day_rating_count")).alias(
+            "review_before_period"
         ),
-        F.max(
-            F.when(F.col("crawl_date") == F.date_sub("period_start", 1), F.col("rating_count"))
-        ).alias("review_before_period"),
     ]
-    return (
-        facts.groupBy("request_id", "sku", "sku_title", "brand", "sub_category")
-        .agg(*aggs)
-        .withColumnRenamed("request_id", "sig_id")
-    )
+    summary = pairs.select("sig_id", "sku", "sku_title", "brand", "sub_category", *cols)
+    return summary.where(F.col("win_rows") > 0)
+
+
+# Measures only ever summed over the whole WINDOW.
+_WINDOW_ONLY = ("ranked_rows", "rating_sum", "rating_n")
 
 
 def sku_totals(summary: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ class ReportPipeline:
         # Read by the scorecards, the sales ranks and every product output.  A
         # single query only computes the sums it needs (columns are pruned),
         # so it is stored only when many outputs are built together.
-        built = cube.sku_summary(self._signatures, self.facts_by_slice)
+        built = cube.sku_summary(self._signatures, cube.sku_profiles(self.facts_by_slice))
         return materialize(built) if self.store_aggregates else built
 
     # ------------------------------------------------------------------

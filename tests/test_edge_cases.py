@@ -253,3 +253,24 @@ def test_report_of_a_client_listed_twice_is_refused(spark):
     t = world(spark, [fact("A", CUR_DAY, upd=1)], [product("A", "acme")], clients=[(1, "US"), (1, "GB")])
     with pytest.raises(ValueError):
         brand_report(t, 1, AS_OF, PERIOD_START, "tools", "acme", 1)
+
+
+def test_review_before_a_clipped_period_is_missing(spark):
+    # request 1 starts its current period 29 days before as_of, so the day
+    # before it lies outside its window; request 2's window does read that day
+    before = AS_OF - dt.timedelta(days=30)
+    facts = [
+        fact("A", before, upd=1, rating_count=11),
+        fact("A", AS_OF, upd=3, rating_count=20),
+        fact("A", AS_OF - dt.timedelta(days=6), upd=2, rating_count=15),
+    ]
+    requests = [
+        (1, 1, AS_OF, AS_OF - dt.timedelta(days=29), "tools", "acme", 1),
+        (2, 1, AS_OF - dt.timedelta(days=5), AS_OF - dt.timedelta(days=10), "tools", "acme", 1),
+    ]
+    p = ReportPipeline(world(spark, facts, [product("A", "acme")], requests=requests))
+    got = {r["request_id"]: (r["latest_review"], r["prev_review"]) for r in p.review_snapshot().collect()}
+    assert got[1] == (20, None)
+    assert got[2] == (None, None)
+    units = {r["request_id"]: r["curr_upd"] for r in p.sku_sales_rank().collect()}
+    assert units == {1: 5, 2: 2}
