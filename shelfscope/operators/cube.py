@@ -117,12 +117,14 @@ def sku_profiles(facts_by_slice: DataFrame) -> DataFrame:
     difference of two elements, whatever request asks for it.
 
     Built with one daily aggregate, a running-sum window and an expansion of
-    each day up to the next one, all partitioned by product: the partitioning
-    the fact join already produced, so no further shuffle of fact rows.  A
-    window holds one product's days, never more.
+    each day up to the next one, all over one partitioning by product, so
+    the fact rows are shuffled once.  A window holds one product's days,
+    never more.
     """
     measures = _daily_measures()
-    daily = facts_by_slice.groupBy(*SKU_GROUP, "crawl_date").agg(
+    # one shuffle by product serves the daily sums, the running window and the arrays
+    by_product = facts_by_slice.repartition(*SKU_GROUP)
+    daily = by_product.groupBy(*SKU_GROUP, "crawl_date").agg(
         *[expr.alias(name) for name, expr in measures.items()],
         F.max("rating_count").alias("day_rating_count"),
     )
@@ -152,37 +154,25 @@ def sku_profiles(facts_by_slice: DataFrame) -> DataFrame:
     )
 
 
-class _Lookup:
-    """Element of a product's ``days`` array on a date (the last day not after it)."""
+def _element(day: Column) -> tuple[Column, Column]:
+    """The ``days`` element holding the sums through ``day`` and its index.
 
-    def __init__(self, day: Column) -> None:
-        self.day = day
-        self.index = F.datediff(day, F.col("first_day"))
-        last = F.size("days") - 1
-        self.element = F.element_at("days", F.least(F.greatest(self.index, F.lit(0)), last) + 1)
-        self.inside = self.index.between(F.lit(0), last)
-
-    def cumulative(self, name: str) -> Column:
-        return F.when(self.index < 0, F.lit(0)).otherwise(self.element[name])
-
-    def on_day(self, name: str) -> Column:
-        return F.when(self.inside, self.element[name])
-
-
-def _range_sum(start: Column, end: Column, name: str) -> Column:
-    """Sum of a measure over the days ``start`` .. ``end`` (0 for an empty range)."""
-    total = _Lookup(end).cumulative(name) - _Lookup(F.date_sub(start, 1)).cumulative(name)
-    return F.when(start > end, F.lit(0)).otherwise(total)
+    The element is the last one not after ``day``; the index is negative
+    when ``day`` is before the product's first day.
+    """
+    index = F.datediff(day, F.col("first_day"))
+    last = F.size("days") - 1
+    return F.element_at("days", F.least(F.greatest(index, F.lit(0)), last) + 1), index
 
 
-def sku_summary(signatures: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per signature and (sku, sku_title, brand, sub_category): period sums and counts.
+def sku_summary_from_profiles(signatures: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The SKU summary read off cumulative product profiles (``sku_profiles``).
 
-    ``signatures`` is a request context with one row per signature, whose
-    ``request_id`` names the signature (``sig_id`` in the result); each is
-    paired with the product profiles of its slice, and every sum is read off
-    the profile by two lookups.  Products without facts in the signature's
-    WINDOW are left out.
+    Each signature is paired with the product profiles of its slice, and
+    every sum is read off a profile as the difference of two elements: the
+    fact rows are not repeated per signature, so the cost stays flat however
+    many signatures share a slice.  Products without facts
+    in the signature's WINDOW are left out.
 
     Prefix ``cur_``/``prev_`` is the period; ``win_`` is the whole WINDOW.
     ``*_sum_<score>``/``*_n_<score>`` are sums and non-NULL counts of a score;
@@ -200,20 +190,59 @@ def sku_summary(signatures: DataFrame, profiles: DataFrame) -> DataFrame:
         "as_of",
         "period_start",
     )
-    pairs = profiles.join(sigs, SLICE)
+    # The range ends to look up: each element is fetched once per pair.
+    ends = {
+        "cur_end": F.col("cur_end"),
+        "cur_before": F.date_sub("cur_start", 1),
+        "prev_end": F.col("prev_end"),
+        "prev_before": F.date_sub("prev_start", 1),
+        "win_end": F.col("as_of"),
+        "win_before": F.date_sub("window_start", 1),
+        "period_before": F.date_sub("period_start", 1),
+    }
+    looked_up = []
+    for name, day in ends.items():
+        element, index = _element(day)
+        looked_up += [element.alias(f"_e_{name}"), index.alias(f"_i_{name}")]
+    pairs = profiles.join(sigs, SLICE).select(
+        "sig_id",
+        "sku",
+        "sku_title",
+        "brand",
+        "sub_category",
+        "cur_start",
+        "cur_end",
+        "prev_start",
+        "prev_end",
+        "window_start",
+        "period_start",
+        F.size("days").alias("_n"),
+        *looked_up,
+    )
+
+    def through(end: str, measure: str) -> Column:
+        return F.when(F.col(f"_i_{end}") < 0, F.lit(0)).otherwise(F.col(f"_e_{end}")[measure])
+
+    def range_sum(period: str, measure: str) -> Column:
+        total = through(f"{period}_end", measure) - through(f"{period}_before", measure)
+        if period == "win":  # the window is never empty
+            return total
+        empty = F.col(f"{period}_start") > F.col(f"{period}_end")
+        return F.when(empty, F.lit(0)).otherwise(total)
+
+    def on_day(end: str, measure: str) -> Column:
+        inside = F.col(f"_i_{end}").between(F.lit(0), F.col("_n") - 1)
+        return F.when(inside, F.col(f"_e_{end}")[measure])
+
     per_period = [name for name in _daily_measures() if name not in _WINDOW_ONLY]
     cols = []
     for p in ("cur", "prev"):
-        start, end = F.col(f"{p}_start"), F.col(f"{p}_end")
-        cols += [_range_sum(start, end, name).alias(f"{p}_{name}") for name in per_period]
-    win_start, as_of = F.col("window_start"), F.col("as_of")
+        cols += [range_sum(p, name).alias(f"{p}_{name}") for name in per_period]
+    cols += [range_sum("win", name).alias(f"win_{name}") for name in (*_WINDOW_ONLY, "rows")]
+    before_in_window = F.date_sub("period_start", 1) >= F.col("window_start")
     cols += [
-        _range_sum(win_start, as_of, name).alias(f"win_{name}") for name in (*_WINDOW_ONLY, "rows")
-    ]
-    before = F.date_sub("period_start", 1)
-    cols += [
-        _Lookup(as_of).on_day("day_rating_count").alias("review_as_of"),
-        F.when(before >= win_start, _Lookup(before).on_day("day_rating_count")).alias(
+        on_day("win_end", "day_rating_count").alias("review_as_of"),
+        F.when(before_in_window, on_day("period_before", "day_rating_count")).alias(
             "review_before_period"
         ),
     ]
@@ -225,6 +254,96 @@ def sku_summary(signatures: DataFrame, profiles: DataFrame) -> DataFrame:
 _WINDOW_ONLY = ("ranked_rows", "rating_sum", "rating_n")
 
 
+def _in(flag: str, value: Column | str) -> Column:
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(F.col(flag), v)
+
+
+def _count_in(flag: str, cond: Column) -> Column:
+    return F.sum(F.when(F.col(flag) & cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+
+
+def sku_summary_by_fan_out(signatures: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
+    """The SKU summary from fact rows given to every signature whose window holds them.
+
+    Each fact row is joined to the signatures of its slice and day and the
+    sums are aggregated per signature and product: cheap when a slice has
+    few signatures, but the join output grows with signatures per slice.
+    Same columns as ``sku_summary_from_profiles``.
+    """
+    facts = fan_out(signatures, facts_by_slice, keep=["as_of", "period_start"])
+    aggs: list[Column] = []
+    for p, flag in (("cur", "is_cur"), ("prev", "is_prev")):
+        for s in SCORES:
+            aggs.append(F.sum(_in(flag, s)).alias(f"{p}_sum_{s}"))
+            aggs.append(_count_in(flag, F.col(s).isNotNull()).alias(f"{p}_n_{s}"))
+        aggs += [
+            F.coalesce(F.sum(_in(flag, "organic_impressions")), F.lit(0)).alias(f"{p}_organic"),
+            F.coalesce(F.sum(_in(flag, "paid_impressions")), F.lit(0)).alias(f"{p}_paid"),
+            F.coalesce(F.sum(_in(flag, "upd")), F.lit(0)).alias(f"{p}_units"),
+            F.coalesce(
+                F.sum(_in(flag, F.when(F.col("bsr_2").isNotNull(), F.col("upd")))), F.lit(0)
+            ).alias(f"{p}_units_ranked"),
+            F.sum(_in(flag, "price")).alias(f"{p}_price_sum"),
+            _count_in(flag, F.lit(True)).alias(f"{p}_rows"),
+            _count_in(flag, F.col("availability") == "unavailable").alias(f"{p}_unavailable"),
+            _count_in(flag, F.col("availability").isNotNull()).alias(f"{p}_availability_known"),
+            _count_in(flag, F.col("buybox").isNotNull()).alias(f"{p}_bb_total"),
+            _count_in(flag, F.col("buybox").isNotNull() & F.col("bb_authorised")).alias(
+                f"{p}_bb_authorised"
+            ),
+        ]
+    aggs += [
+        F.sum(F.when(F.col("bsr_2").isNotNull(), 1).otherwise(0)).cast("bigint").alias("win_ranked_rows"),
+        F.count(F.lit(1)).alias("win_rows"),
+        F.sum("rating").alias("win_rating_sum"),
+        F.count("rating").alias("win_rating_n"),
+        F.max(F.when(F.col("crawl_date") == F.col("as_of"), F.col("rating_count"))).alias(
+            "review_as_of"
+        ),
+        F.max(
+            F.when(F.col("crawl_date") == F.date_sub("period_start", 1), F.col("rating_count"))
+        ).alias("review_before_period"),
+    ]
+    return (
+        facts.groupBy("request_id", "sku", "sku_title", "brand", "sub_category")
+        .agg(*aggs)
+        .withColumnRenamed("request_id", "sig_id")
+    )
+
+
+# Signatures on the busiest slice above which the summary is read off
+# profiles: fanning facts out costs about 29/63 of the slice's facts per
+# signature, building profiles a few passes over the facts once.
+PROFILE_SIGNATURES = 12
+
+
+def sku_summary(signatures: DataFrame, facts_by_slice: DataFrame, method: str = "auto") -> DataFrame:
+    """Per signature and (sku, sku_title, brand, sub_category): period sums and counts.
+
+    ``signatures`` is a request context with one row per signature, whose
+    ``request_id`` names the signature (``sig_id`` in the result).  Products
+    without facts in the signature's WINDOW are left out.
+
+    Prefix ``cur_``/``prev_`` is the period; ``win_`` is the whole WINDOW.
+    ``*_sum_<score>``/``*_n_<score>`` are sums and non-NULL counts of a score;
+    ``*_rows`` counts fact rows; ``*_units_ranked`` sums units on rows with a
+    best-seller rank.  Needs ``bb_authorised`` on the facts.
+
+    ``method`` is ``"fan_out"``, ``"profiles"`` or ``"auto"``, which counts
+    the signatures of the busiest slice (one small aggregate) and takes
+    profiles above ``PROFILE_SIGNATURES``.  Both give the same rows.
+    """
+    if method == "auto":
+        busiest = signatures.groupBy(*SLICE).count().agg(F.max("count").alias("n")).first()
+        method = "profiles" if (busiest["n"] or 0) > PROFILE_SIGNATURES else "fan_out"
+    if method == "profiles":
+        return sku_summary_from_profiles(signatures, sku_profiles(facts_by_slice))
+    if method == "fan_out":
+        return sku_summary_by_fan_out(signatures, facts_by_slice)
+    raise ValueError("method must be 'auto', 'fan_out' or 'profiles'")
+
+
 def sku_totals(summary: DataFrame) -> DataFrame:
     """The SKU summary summed over titles, brands and sub-categories, per signature and sku."""
     additive = [

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions import normalise_name
-from shelfscope.sources.tables import ReportTables
+from shelfscope.sources.tables import BROADCAST_ROW_LIMIT, ReportTables
 
 LOOKBACK_DAYS = 28
 PREV_DAYS = 7
@@ -278,7 +278,12 @@ def slice_facts(
     preferred sellers.
     """
     rows = daily_rows(tables.sku_analytics, bounds if bounds is not None else date_bounds(ctx))
-    facts = rows.join(slice_catalog(ctx, tables), ["client_id", "channel_id", "sku"])
+    catalog = slice_catalog(ctx, tables)
+    # The crawl rows are the large side; the catalog of the requested slices
+    # is broadcast only when a count shows it is small.
+    if catalog.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        catalog = F.broadcast(catalog)
+    facts = rows.join(catalog, ["client_id", "channel_id", "sku"])
     if sellers is not None:
         names = sellers.select(
             "client_id", F.col("seller").alias("bb_seller"), F.lit(True).alias("bb_authorised")

@@ -39,6 +39,8 @@ class ReportPipeline:
     The window (``lookback_days``), the previous period (``prev_days``) and
     the sizes of the rival, sub-category, brand and product lists are
     options with the report's defaults (28, 7, 3, 3, 5, 5).
+    ``summary_method`` picks how per-SKU period sums are built (see
+    ``cube.sku_summary``).
     ``store_aggregates`` stores the market cube and the SKU summary once
     (see ``storage.materialize``); worth it when many outputs are built in
     one job, as for the report document.
@@ -56,6 +58,7 @@ class ReportPipeline:
         top_subcategories: int = subcategory.TOP_SUBCATEGORIES,
         top_brands: int = subcategory.TOP_BRANDS,
         top_products: int = product.TOP_PRODUCTS,
+        summary_method: str = "auto",
     ) -> None:
         self.tables = tables
         self.requests = requests if requests is not None else tables.report_requests
@@ -69,6 +72,7 @@ class ReportPipeline:
         self.k_subcategories = top_subcategories
         self.k_brands = top_brands
         self.k_products = top_products
+        self.summary_method = summary_method
         self._fanning = True
 
     # ------------------------------------------------------------------
@@ -163,7 +167,7 @@ class ReportPipeline:
         # Read by the scorecards, the sales ranks and every product output.  A
         # single query only computes the sums it needs (columns are pruned),
         # so it is stored only when many outputs are built together.
-        built = cube.sku_summary(self._signatures, cube.sku_profiles(self.facts_by_slice))
+        built = cube.sku_summary(self._signatures, self.facts_by_slice, self.summary_method)
         return materialize(built) if self.store_aggregates else built
 
     # ------------------------------------------------------------------
