@@ -72,3 +72,21 @@ def test_stopped_run_leaves_no_partial_or_duplicate_document(spark, tables, scra
     write_report_batch(tables, out, WHEN)
     again = [r.request_id for r in read_report_documents(spark, out).collect()]
     assert sorted(again) == sorted(first)
+
+
+def test_every_odd_request_gets_a_parseable_document(spark, data_dir):
+    from shelfscope.plans import queries
+
+    folder = f"{data_dir}/odd"
+    docs = queries.brand_reports(spark, folder, WHEN).collect()
+    requests = load_report_tables(spark, folder).report_requests.collect()
+    assert sorted(d.request_id for d in docs) == sorted(r.request_id for r in requests)
+    by_id = {r.request_id: r for r in requests}
+    for d in docs:
+        doc = json.loads(d.report)
+        r = by_id[d.request_id]
+        assert doc["client_id"] == r.client_id
+        assert doc["data_start_date"] == r.as_of.isoformat()
+        assert len(doc["section_1"]["sec1_ms_discreet_values"]) == 1
+        top = doc["section_3"]["top_products"] or []
+        assert len({p["sku"] for p in top}) <= 5
