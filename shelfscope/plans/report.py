@@ -15,13 +15,15 @@ plus ``channel_details``.  An array without rows is JSON ``null`` (never
 ``[]``), NULL fields are written out, and key spellings follow the
 established report format (including ``discreet`` and ``lates``).
 
-Every array is one ``groupBy(request_id)`` of a small per-request frame,
-left-joined to the requests, so a whole table of requests is one job.
+All arrays of all requests are built by one aggregate over the union of
+the section rows, so a whole table of requests is one job with a fixed
+number of shuffles.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,26 +75,38 @@ SECTIONS: dict[str, list[tuple[str, str, list[tuple[str, str]] | None]]] = {
 CHANNEL_ARRAY = ("channel_details", "channel_details", None)
 
 
-def _array(df: DataFrame, fields: list[tuple[str, str]] | None, name: str) -> DataFrame:
-    """Per request: the rows of ``df`` as a sorted array of objects."""
+def _tagged(df: DataFrame, fields: list[tuple[str, str]] | None, key: str) -> DataFrame:
+    """Rows of ``df`` as ``(request_id, key, obj)``, ``obj`` the row as a JSON object."""
     if fields is None:
         fields = [(c, c) for c in df.columns if c != "request_id"]
     obj = F.struct(*[F.col(src).alias(dst) for src, dst in fields])
-    return df.groupBy("request_id").agg(F.sort_array(F.collect_list(obj)).alias(name))
+    return df.select(
+        "request_id",
+        F.lit(key).alias("key"),
+        F.to_json(obj, {"ignoreNullFields": "false"}).alias("obj"),
+    )
 
 
 def report_documents(pipeline: ReportPipeline, generated_at: dt.datetime) -> DataFrame:
-    """``(request_id, report)``: the JSON document of every request of ``pipeline``."""
+    """``(request_id, report)``: the JSON document of every request of ``pipeline``.
+
+    The rows of all sections are tagged with their array key and unioned;
+    one aggregate collects each array (sorted, so documents are
+    reproducible), one pivot turns the arrays into columns, and one join
+    puts them under the request's header.  Arrays hold semi-structured
+    ``VARIANT`` objects, so sections of different shapes share one column.
+    """
+    entries = [entry for section in SECTIONS.values() for entry in section] + [CHANNEL_ARRAY]
     with pipeline.per_distinct_request() as p:
-        ctx = p.ctx
-        header = ctx.select("request_id", "client_id", "as_of", "period_start")
-        arrays: dict[str, DataFrame] = {}
-        for entries in [*SECTIONS.values(), [CHANNEL_ARRAY]]:
-            for key, query, fields in entries:
-                arrays[key] = _array(getattr(p, query)(), fields, key)
-    doc = header
-    for frame in arrays.values():
-        doc = doc.join(frame, "request_id", "left")
+        header = p.ctx.select("request_id", "client_id", "as_of", "period_start")
+        tagged = [_tagged(getattr(p, query)(), fields, key) for key, query, fields in entries]
+    rows = reduce(DataFrame.unionByName, tagged)
+    arrays = rows.groupBy("request_id", "key").agg(
+        F.transform(F.sort_array(F.collect_list("obj")), F.parse_json).alias("objects")
+    )
+    keys = [key for key, _, _ in entries]
+    wide = arrays.groupBy("request_id").pivot("key", keys).agg(F.first("objects"))
+    doc = header.join(wide, "request_id", "left")
 
     def section(name: str) -> Column:
         return F.struct(*[F.col(key) for key, _, _ in SECTIONS[name]])
@@ -105,7 +119,7 @@ def report_documents(pipeline: ReportPipeline, generated_at: dt.datetime) -> Dat
         section("section_1").alias("section_1"),
         section("section_2").alias("section_2"),
         section("section_3").alias("section_3"),
-        F.col("channel_details"),
+        F.col(CHANNEL_ARRAY[0]),
     )
     docs = doc.select("request_id", F.to_json(report, {"ignoreNullFields": "false"}).alias("report"))
     return pipeline.fan_out(docs)
