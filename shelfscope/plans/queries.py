@@ -213,4 +213,5 @@ def brand_reports(
 ) -> DataFrame:
     """The JSON report document of every request, without writing it anywhere."""
     when = generated_at or dt.datetime.now(dt.timezone.utc)
-    return report_documents(pipeline(spark, folder), when)
+    tables = load_report_tables(spark, folder)
+    return report_documents(ReportPipeline(tables, store_aggregates=True), when)
