@@ -147,9 +147,15 @@ def daily_rows(sku_analytics: DataFrame, bounds: tuple[date, date] | None) -> Da
     else:
         rows = rows.where(F.col("crawl_date").between(F.lit(bounds[0]), F.lit(bounds[1])))
     zero = {c: F.coalesce(F.col(c), F.lit(0).cast(rows.schema[c].dataType)) for c in ZERO_FILLED}
-    return rows.select(
-        "client_id", *[zero.get(c, F.col(c)).alias(c) for c in DAILY_COLUMNS]
-    )
+    rows = rows.select("client_id", *[zero.get(c, F.col(c)).alias(c) for c in DAILY_COLUMNS])
+    # The joins after the scan are mostly broadcast joins, so the scan's tasks
+    # do all fact-side work.  A scan of a few large files can have fewer tasks
+    # than there are cores; its rows are then spread once.  Large inputs are
+    # split into many more tasks than cores and are left as they are.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return rows
 
 
 def daily_metrics(
