@@ -74,6 +74,7 @@ class ReportPipeline:
         self.k_products = top_products
         self.summary_method = summary_method
         self._fanning = True
+        self._stored: list[DataFrame] = []
 
     # ------------------------------------------------------------------
     # request scoping
@@ -122,6 +123,21 @@ class ReportPipeline:
             "request_id", *cols
         )
 
+    def _store(self, df: DataFrame) -> DataFrame:
+        stored = materialize(df)
+        self._stored.append(stored)
+        return stored
+
+    def release(self) -> None:
+        """Drop the frames this pipeline stored in memory; its outputs are then recomputed.
+
+        Frames written as reliable checkpoints stay in the checkpoint folder,
+        which Spark's cleaner manages.
+        """
+        for df in self._stored:
+            df.unpersist()
+        self._stored.clear()
+
     @contextmanager
     def per_distinct_request(self) -> Iterator[ReportPipeline]:
         """Within this block, outputs stay keyed by distinct request (not fanned out)."""
@@ -160,7 +176,7 @@ class ReportPipeline:
     @cached_property
     def cube(self) -> DataFrame:
         built = cube.market_cube(self.ctx, self.facts_by_slice)
-        return materialize(built) if self.store_aggregates else built
+        return self._store(built) if self.store_aggregates else built
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -168,7 +184,7 @@ class ReportPipeline:
         # single query only computes the sums it needs (columns are pruned),
         # so it is stored only when many outputs are built together.
         built = cube.sku_summary(self._signatures, self.facts_by_slice, self.summary_method)
-        return materialize(built) if self.store_aggregates else built
+        return self._store(built) if self.store_aggregates else built
 
     # ------------------------------------------------------------------
     # scoping queries
@@ -361,7 +377,7 @@ class ReportPipeline:
         prefixes = product.domain_prefixes(self.ctx, self.tables.channel_country_domain_mapping)
         # At most five rows per request, read by every product output: store once.
         own_top = product.own_top_ranked(self._products, self._request_sigs, self.k_products)
-        return materialize(product.top_products(own_top, prefixes))
+        return self._store(product.top_products(own_top, prefixes))
 
     @cached_property
     def _sku_totals(self) -> DataFrame:
@@ -377,9 +393,7 @@ class ReportPipeline:
         by_signature = cube.sku_totals(
             self.summary.join(needed.select("sig_id", "sku"), ["sig_id", "sku"], "left_semi")
         )
-        return materialize(
-            needed.join(by_signature, ["sig_id", "sku"]).drop("sig_id")
-        )
+        return self._store(needed.join(by_signature, ["sig_id", "sku"]).drop("sig_id"))
 
     @cached_property
     def _competitors(self) -> DataFrame:
