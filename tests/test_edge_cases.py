@@ -38,14 +38,14 @@ def test_window_reads_only_its_29_days(spark):
 
 
 def test_rival_ranks_cover_the_whole_window(spark):
-    facts = [fact("R1", EARLY_DAY, upd=100), fact("R2", CUR_DAY, upd=10), fact("A", CUR_DAY, upd=5)]
-    t = world(spark, facts, [product("A", "acme"), product("R1", "zeta"), product("R2", "beta")])
+    facts = [fact("P1", EARLY_DAY, upd=100), fact("P2", CUR_DAY, upd=10), fact("A", CUR_DAY, upd=5)]
+    t = world(spark, facts, [product("A", "acme"), product("P1", "zeta"), product("P2", "beta")])
     got = ReportPipeline(t).top_rivals_by_units()
     assert rows(got, "brand", "ranks") == [("beta", 2), ("zeta", 1)]
 
 
 def test_dense_rank_keeps_ties(spark):
-    units = {"R1": 50, "R2": 50, "R3": 40, "R4": 30, "R5": 20}
+    units = {"P1": 50, "P2": 50, "P3": 40, "P4": 30, "P5": 20}
     facts = [fact(s, CUR_DAY, upd=u) for s, u in units.items()]
     prods = [product(s, f"brand {s.lower()}") for s in units]
     got = ReportPipeline(world(spark, facts, prods)).top_rivals_by_units()
@@ -242,7 +242,7 @@ def test_requests_sharing_slice_and_dates_match_their_single_runs(spark):
 
 
 def test_list_sizes_are_options(spark):
-    units = {"R1": 50, "R2": 40, "R3": 30, "R4": 20}
+    units = {"P1": 50, "P2": 40, "P3": 30, "P4": 20}
     facts = [fact(s, CUR_DAY, upd=u) for s, u in units.items()]
     prods = [product(s, f"brand {s.lower()}") for s in units]
     p = ReportPipeline(world(spark, facts, prods), top_rivals=2)
