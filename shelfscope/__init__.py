@@ -14,6 +14,8 @@ Layout:
 * ``operators`` - DataFrame -> DataFrame report operators, all keyed by request
 * ``plans``     - the named queries, the nested JSON report and the batch writer
 * ``streaming`` - report orders arriving as files, answered per micro-batch
+* ``storage``   - storing shared frames once (reliable checkpoint or persist)
+* ``session``   - recommended session settings for report jobs
 """
 
 __version__ = "0.1.0"
