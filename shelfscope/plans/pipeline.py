@@ -158,9 +158,30 @@ class ReportPipeline:
             .select("request_id", *cols)
         )
 
+    @cached_property
+    def _request_stats(self):
+        """One small aggregate over the requests: date bounds and the busiest slice.
+
+        ``lo``/``hi`` are the earliest window start and latest ``as_of``;
+        ``busiest`` is the most signatures any slice has.
+        """
+        per_slice = self.ctx.groupBy(*scope.SLICE).agg(
+            F.countDistinct("sig_id").alias("sigs"),
+            F.min("window_start").alias("lo"),
+            F.max("as_of").alias("hi"),
+        )
+        return per_slice.agg(
+            F.max(F.when(F.col("country").isNotNull(), F.col("sigs"))).alias("busiest"),
+            F.min("lo").alias("lo"),
+            F.max("hi").alias("hi"),
+        ).first()
+
     @cached_property
     def bounds(self) -> tuple[date, date] | None:
-        return scope.date_bounds(self.ctx)
+        stats = self._request_stats
+        if stats is None or stats["lo"] is None:
+            return None
+        return stats["lo"], stats["hi"]
 
     @cached_property
     def _sellers(self) -> DataFrame:
@@ -183,7 +204,11 @@ class ReportPipeline:
         # Read by the scorecards, the sales ranks and every product output.  A
         # single query only computes the sums it needs (columns are pruned),
         # so it is stored only when many outputs are built together.
-        built = cube.sku_summary(self._signatures, self.facts_by_slice, self.summary_method)
+        method = self.summary_method
+        if method == "auto":
+            busiest = self._request_stats["busiest"] if self._request_stats else None
+            method = "profiles" if (busiest or 0) > cube.PROFILE_SIGNATURES else "fan_out"
+        built = cube.sku_summary(self._signatures, self.facts_by_slice, method)
         return self._store(built) if self.store_aggregates else built
 
     # ------------------------------------------------------------------
