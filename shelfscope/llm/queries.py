@@ -8,11 +8,13 @@ easy to compare between runs.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import contamination, packing, quality, secrets, simhash
+from shelfscope.llm import archives, chat, contamination, extraction, packing, quality, repeats, secrets, simhash, topk
+from shelfscope.storage import checkpoint_dir
 
 #: Documents that score less are taken to be of low quality.
 LEAST_QUALITY = 0.3
@@ -70,3 +72,38 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def speaker_dialogues(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from the point of view of each of its speakers."""
+    return chat.rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = extraction.extract_main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = topk.integer_vectors(_table(spark, folder, "embeddings"))
+    found = topk.top_k(vectors, F.col("id") % 50 == 0, 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from web archives that are written to the checkpoint folder first."""
+    place = checkpoint_dir(spark)
+    if place is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    target = f"{place if '://' in place else place.replace('file:', 'file://')}/archives-{uuid.uuid4().hex}"
+    packages = archives.write_packages(_table(spark, folder, "pages"), target)
+    return archives.read_packages(packages, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the bytes removed because an earlier document has the same 50 bytes, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     """
     prints = materialize(fingerprints(docs, shingle))
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    groups = connected_components(near_links(classes, radius))
+    groups = connected_components(materialize(near_links(classes, radius)))
     labelled = classes.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
