@@ -18,9 +18,9 @@ def id_and_bytes(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(df[id_col].cast("long").alias("id"), text.alias("data"))
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    """The ids and texts of an ``id_and_bytes`` frame, a few hundred rows at a time."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[tuple[list, list[bytes]]]:
+    """The ids and texts of an ``id_and_bytes`` frame, ``rows`` at a time."""
     for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            part = batch.slice(start, SLICE_ROWS)
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
             yield part.column(0).to_pylist(), part.column(1).to_pylist()

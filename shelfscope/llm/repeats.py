@@ -2,35 +2,41 @@
 
 A byte is removed if some string of ``length`` bytes over it also starts in
 a document with a smaller id.  Such strings can start anywhere, and there
-are as many as bytes, so they are never listed one by one.  Instead:
+are as many as bytes, so they are not listed one by one.  Instead:
 
 1. The start positions of a document are grouped into runs whose strings
    share the same smallest hash of a short part, the anchor.  Equal strings
    have equal anchors, wherever they stand.  The text under a run is a
    segment, and inside a copied passage the segments are the same, too.
-2. Anchors seen only once can't match anything.  A bitmap of fixed size
-   notes those seen in several documents, and only their segments go on.
-   The bitmap only saves work: what it lets pass is compared exactly.
-3. Of equal segments, the first document keeps its bytes and the others
-   lose them.
-4. Different segments with the same anchor may still share strings, mostly
-   where a copied passage begins or ends.  The suffixes of these segments
-   are sorted; for each one, the previous and the next suffix of an earlier
-   document are its longest previous factors, and if either agrees on
-   ``length`` bytes the string is removed.  Anchors with very many different
-   segments are compared string by string instead, which Spark can spread.
+2. Of equal segments, the first document keeps its bytes and the others
+   lose them.  Only numbers are shuffled for this: anchors and digests.
+3. Different segments with the same anchor may still share strings, mostly
+   where a copied passage begins or ends.  Their texts are brought together
+   and their suffixes sorted; for each one, the previous and the next suffix
+   of an earlier document are its longest previous factors, and if either
+   agrees on ``length`` bytes, the string is removed.
+
+Bitmaps of fixed size tell the tasks which anchors matter: those seen in
+several documents, and those with different segments.  They only save work:
+what they let pass is compared exactly.  A segment that several documents of
+a batch have is sent on for the first of them only, so that a passage that a
+third of all documents share doesn't gather in one task; where very many
+different segments share an anchor, they are cut into single strings, which
+have keys of their own.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.columns import id_and_bytes, slices
@@ -40,7 +46,8 @@ PART = 16  # bytes of the parts that anchors are chosen from
 MOST_STARTS = 64  # in a segment; longer runs, of repetitive text, are split
 BITMAP_BITS = 29
 CHUNK_BITS = 20  # the bitmap is put together in chunks of this size
-CROWD = 20_000  # different segments of an anchor whose suffixes are sorted in one task
+CROWD = 20_000  # segments of an anchor whose suffixes are sorted in one task
+BATCH_DOCS = 4096
 
 
 def segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,11 +72,12 @@ def segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         cuts = [np.arange(a, b, MOST_STARTS) for a, b in zip(first, ends)]
         first = np.concatenate(cuts)
         ends = np.append(first[1:], starts)
-    return hashes[first], first, ends
+    # Smallest hashes have few leading bits set; mixed again, anchors spread evenly.
+    return hashes[first] * np.uint64(0x9E3779B97F4A7C15), first, ends
 
 
-def _repeated_anchors(source: DataFrame, length: int) -> np.ndarray:
-    """The bitmap of anchors that several documents may have, as packed bits."""
+def _repeated_anchors(source: DataFrame, length: int) -> Bitmap:
+    """The anchors that several documents may have."""
     chunks = 1 << (BITMAP_BITS - CHUNK_BITS)
 
     def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,39 +103,113 @@ def _repeated_anchors(source: DataFrame, length: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), pa.array(bits, pa.binary())], ["chunk", "bits"])
 
     parts = source.mapInArrow(noted, "chunk long, slots binary").repartition("chunk").mapInArrow(merged, "chunk long, bits binary")
-    bitmap = np.zeros((chunks, (1 << CHUNK_BITS) // 8), np.uint8)
-    for row in parts.toLocalIterator():
-        bitmap[row.chunk] = np.frombuffer(row.bits, np.uint8)
-    return bitmap.reshape(-1)
+    return _bitmap((row.chunk, np.frombuffer(row.bits, np.uint8)) for row in parts.toLocalIterator())
 
 
-def _shared_segments(source: DataFrame, length: int) -> DataFrame:
-    """Segments whose anchor may be in several documents: anchor, digest, segment, doc_id, start, stored once."""
-    bitmap = source.sparkSession.sparkContext.broadcast(_repeated_anchors(source, length))
+class Bitmap:
+    """A set of anchors by their leading bits, which may have a few more than were put in.  Travels compressed."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __reduce__(self):
+        return _unpacked, (zlib.compress(self.bits.tobytes(), 1),)
+
+    def has(self, anchors: np.ndarray) -> np.ndarray:
+        slot = anchors >> np.uint64(64 - BITMAP_BITS)
+        return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _unpacked(data: bytes) -> Bitmap:
+    return Bitmap(np.frombuffer(zlib.decompress(data), np.uint8))
+
+
+def _bitmap(parts: Iterable[tuple[int, np.ndarray]]) -> Bitmap:
+    """The whole bitmap from the packed bits of its chunks; a chunk left out is empty."""
+    bits = np.zeros((1 << (BITMAP_BITS - CHUNK_BITS), (1 << CHUNK_BITS) // 8), np.uint8)
+    for chunk, part in parts:
+        bits[chunk] = part
+    return Bitmap(bits.reshape(-1))
+
+
+def _marked(anchors: DataFrame) -> Bitmap:
+    """A bitmap of the given anchors."""
+    slot = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS)
+    parts = anchors.select(F.shiftright(slot, CHUNK_BITS).alias("chunk"), slot.bitwiseAND(F.lit((1 << CHUNK_BITS) - 1)).cast("int").alias("place"))
+    found = parts.groupBy("chunk").agg(F.collect_set("place").alias("places"))
+
+    def packed(places: list[int]) -> np.ndarray:
+        flags = np.zeros(1 << CHUNK_BITS, bool)
+        flags[places] = True
+        return np.packbits(flags, bitorder="little")
+
+    return _bitmap((row.chunk, packed(row.places)) for row in found.toLocalIterator())
+
 
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = bitmap.value
-        for ids, texts in slices(batches):
-            columns = [], [], [], [], []
-            for doc, data in zip(ids, texts):
-                anchors, first, ends = segments(data, length)
-                slot = anchors >> np.uint64(64 - BITMAP_BITS)
-                keep = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                parts = [data[a : b + length - 1] for a, b in zip(first[keep].tolist(), ends[keep].tolist())]
-                values = anchors[keep].view(np.int64), map(xxhash.xxh3_128_digest, parts), parts, [doc] * len(parts), first[keep]
-                for column, more in zip(columns, values):
-                    column.extend(more)
-            types = pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "digest", "segment", "doc_id", "start"])
-
-    found = source.mapInArrow(chosen, "anchor long, digest binary, segment binary, doc_id long, start long")
-    spark = source.sparkSession
-    place = checkpoint_dir(spark)
+def _chosen(ids: list[int], texts: list[bytes], bitmap: Bitmap, length: int):
+    """Segments whose anchors a bitmap has: anchor, digest, document's place in the batch, start and size."""
+    columns: list[list[np.ndarray]] = [[], [], [], [], []]
+    for place, data in enumerate(texts):
+        anchors, first, ends = segments(data, length)
+        keep = bitmap.has(anchors)
+        anchors, first, ends = anchors[keep], first[keep], ends[keep] + length - 1
+        digests = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), ends.tolist()))
+        values = anchors, np.fromiter(digests, np.uint64, len(anchors)), np.full(len(anchors), place), first, ends - first
+        for column, value in zip(columns, values):
+            column.append(value)
+    return [np.concatenate(c) for c in columns]
+
+
+def _first_in_batch(keys: tuple[np.ndarray, ...], docs: np.ndarray) -> np.ndarray:
+    """For each row, the smallest document of the batch whose rows have the same keys."""
+    order = np.lexsort((docs, *keys))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    first = np.empty(len(order), np.int64)
+    first[order] = docs[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return first
+
+
+def _spread(digests: np.ndarray, docs: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Keys that differ from row to row."""
+    return (digests ^ docs.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64)
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table in the checkpoint folder, so that later steps read only the columns they need."""
+    place = checkpoint_dir(df.sparkSession)
     if place is None:
-        return materialize(found)
-    path = f"{place}/segments-{uuid.uuid4().hex}"  # as a table, so that later steps read only the columns they need
-    found.write.parquet(path)
-    return spark.read.parquet(path)
+        return materialize(df)
+    path = f"{place}/segments-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _segment_keys(source: DataFrame, length: int) -> DataFrame:
+    """Segments that may matter: anchor, doc_id, start, size, first (document with the same segment), mixed and n (of its anchor)."""
+    bitmap = source.sparkSession.sparkContext.broadcast(_repeated_anchors(source, length))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in slices(batches, BATCH_DOCS):
+            anchors, digests, places, start, size = _chosen(ids, texts, bitmap.value, length)
+            docs = np.array(ids, np.int64)[places]
+            first = _first_in_batch((digests, anchors), docs)
+            # Rows answered within the batch need no meeting with others: any key will do.
+            key = np.where(first < docs, _spread(digests, docs, start), anchors)
+            columns = key.view(np.int64), digests.view(np.int64), docs, start, size, first
+            names = ["anchor", "digest", "doc_id", "start", "size", "first"]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    keys = source.mapInArrow(keyed, "anchor long, digest long, doc_id long, start long, size long, first long")
+    of_segment, of_anchor = Window.partitionBy("anchor", "digest"), Window.partitionBy("anchor")
+    return (
+        keys.repartition("anchor")
+        .withColumn("first", F.min("first").over(of_segment))
+        .withColumn("mixed", F.min("digest").over(of_anchor) != F.max("digest").over(of_anchor))
+        .withColumn("n", F.count("*").over(of_anchor))
+        .where("mixed or first < doc_id")
+        .drop("digest")
+    )
 
 
 def smaller_before(values: np.ndarray) -> np.ndarray:
@@ -165,50 +247,66 @@ def earlier_strings(parts: list[bytes], docs: np.ndarray, length: int) -> tuple[
     return which[new], start[new], runs + length - 1
 
 
-def _partly_known(firsts: DataFrame, length: int) -> DataFrame:
-    """What an earlier document has of the first copies of segments: doc_id, digest, start in the segment (at) and size."""
-    crowds = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(firsts.join(crowds, "anchor"))
+def _partly_known(source: DataFrame, keys: DataFrame, length: int) -> DataFrame:
+    """Spans that an earlier document has inside a different segment: doc_id, start, size."""
+    mixed = keys.where("mixed").select("anchor", "n")
+    share = source.sparkSession.sparkContext.broadcast
+    bitmap, crowded = share(_marked(mixed)), share(_marked(mixed.where(F.col("n") > CROWD)))
+
+    def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in slices(batches, BATCH_DOCS):
+            anchors, digests, places, start, size = _chosen(ids, texts, bitmap.value, length)
+            many = crowded.value.has(anchors)
+            if many.any():  # one row for each string, under a key of its own
+                strings = size[many] - length + 1
+                owner = np.repeat(np.flatnonzero(many), strings)
+                at = start[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
+                own = [xxhash.xxh3_64_intdigest(texts[p][a : a + length]) for p, a in zip(places[owner].tolist(), at.tolist())]
+                own = np.array(own, np.uint64)
+                cut = (own, own, places[owner], at, np.full(len(owner), length))
+                anchors, digests, places, start, size = (np.concatenate((c[~many], x)) for c, x in zip((anchors, digests, places, start, size), cut))
+            docs = np.array(ids, np.int64)[places]
+            first = _first_in_batch((digests, anchors), docs)
+            known = first < docs
+            # A string that the batch answers is a finding without a text; whole segments of the kind are known already.
+            kept = ~known | (size == length)
+            key = np.where(known, _spread(digests, docs, start), anchors).view(np.int64)
+            places = np.where(known, -1, places)
+            parts = [None if p < 0 else texts[p][a : a + n] for p, a, n in zip(*(c[kept].tolist() for c in (places, start, size)))]
+            columns = [pa.array(c[kept]) for c in (key, docs, start, size)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())], ["anchor", "doc_id", "start", "size", "segment"])
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in chain(batches, [None]):
-            rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks() if held or batch else None
-            if rows is None or not rows.num_rows:
+            rows = [b for b in (held, batch) if b is not None and b.num_rows]
+            if not rows:
                 continue
-            anchors = rows.column("anchor").to_numpy()
+            rows = pa.concat_batches(rows)
+            anchors = rows.column(0).to_numpy()
             # The last anchor may go on in the next batch.
             whole = len(anchors) if batch is None else int(np.searchsorted(anchors, anchors[-1]))
-            held = rows.slice(whole).combine_chunks().to_batches()[0] if whole < len(anchors) else None
+            held, rows = rows.slice(whole), rows.slice(0, whole)
             if not whole:
                 continue
-            rows = rows.slice(0, whole)
-            docs, digests = rows.column("doc_id").to_numpy(), rows.column("digest")
-            which, start, size = earlier_strings(rows.column("segment").to_pylist(), docs, length)
-            digests = pa.array(digests.take(pa.array(which)).to_pylist(), pa.binary())
-            columns = [pa.array(docs[which]), digests, pa.array(start), pa.array(size)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "at", "size"])
-
-    schema = "doc_id long, digest binary, at long, size long"
-    few = shared.where(F.col("n") <= CROWD).repartition("anchor").sortWithinPartitions("anchor")
-    sorted_out = few.select("anchor", "doc_id", "digest", "segment").mapInArrow(searched, schema)
-    at = F.explode(F.sequence(F.lit(0).cast("long"), (F.octet_length("segment") - length).cast("long")))
-    strings = shared.where(F.col("n") > CROWD).select("doc_id", "digest", "segment", at.alias("at"))
-    strings = strings.select("doc_id", "digest", "at", F.substring("segment", F.col("at").cast("int") + 1, F.lit(length)).alias("string"))
-    earliest = strings.groupBy("string").agg(F.min("doc_id").alias("earliest"))
-    return sorted_out.union(strings.join(earliest, "string").where("earliest < doc_id").select("doc_id", "digest", "at", F.lit(length).cast("long")))
+            answered = rows.column(4).is_null()
+            yield rows.filter(answered).select(["doc_id", "start", "size"])
+            rows = rows.filter(pc.invert(answered))
+            docs, start = rows.column(1).to_numpy(), rows.column(2).to_numpy()
+            if len(docs):
+                which, at, size = earlier_strings(rows.column(4).to_pylist(), docs, length)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (docs[which], start[which] + at, size)], ["doc_id", "start", "size"])
+
+    found = source.mapInArrow(texts_of, "anchor long, doc_id long, start long, size long, segment binary")
+    return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(searched, "doc_id long, start long, size long")
 
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """Spans of bytes to remove: doc_id, start, end; they may overlap."""
-    found = _shared_segments(id_and_bytes(docs, "doc_id", "text"), length)
-    firsts = materialize(found.groupBy("anchor", "digest").agg(F.min("doc_id").alias("doc_id"), F.first("segment").alias("segment")))
-    copies = found.select("digest", "doc_id", "start", F.octet_length("segment").alias("size"))
-    known = copies.join(firsts.select("digest", F.col("doc_id").alias("first")), "digest").where("first < doc_id")
-    partly = copies.drop("size").join(_partly_known(firsts, length), ["doc_id", "digest"])
-    return known.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")).union(
-        partly.select("doc_id", F.col("start") + F.col("at"), F.col("start") + F.col("at") + F.col("size"))
-    )
+    """Spans of bytes to remove: doc_id, start, size; they may overlap."""
+    source = id_and_bytes(docs, "doc_id", "text")
+    keys = _stored(_segment_keys(source, length))
+    known = keys.where("first < doc_id").select("doc_id", "start", "size")
+    return known.union(_partly_known(source, keys, length))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -217,7 +315,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Documents are compared as UTF-8 bytes as they are in the input; a null
     text is empty.  What remains may end inside a character.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     texts = id_and_bytes(docs, "doc_id", "text")
     joined = texts.join(spans, texts["id"] == spans["doc_id"], "left").select("id", "data", "spans")
 
@@ -226,7 +324,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             rows = []
             for doc, data, spans in zip(*(c.to_pylist() for c in batch.columns)):
                 merged: list[list[int]] = []
-                for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+                for start, end in sorted((s["start"], s["start"] + s["size"]) for s in spans or []):
                     if merged and start <= merged[-1][1]:
                         merged[-1][1] = max(merged[-1][1], end)
                     else:
