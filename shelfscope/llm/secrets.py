@@ -150,8 +150,9 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """All documents and columns, with secrets in ``text`` replaced and ``n_chars`` counted anew where that happens."""
-    found = find_secrets(docs).where(F.size("spans") > 0).select("doc_id", "spans")
+    spans = F.col("_secret_spans")
+    found = find_secrets(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_secret_spans"))
     marked = docs.join(found, "doc_id", "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("spans")))
-    kept = {"text": text, "n_chars": F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length(text))}
-    return marked.select(*(kept[c].cast(docs.schema[c].dataType).alias(c) if c in kept else marked[c] for c in docs.columns))
+    text = F.when(spans.isNull(), F.col("text")).otherwise(redacted(F.col("text"), spans))
+    kept = {"text": text, "n_chars": F.when(spans.isNull(), F.col("n_chars")).otherwise(F.length(text))}
+    return marked.select(*(kept[c].cast(docs.schema[c].dataType).alias(c) if c in kept else F.col(c) for c in docs.columns))
