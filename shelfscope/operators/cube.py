@@ -216,6 +216,7 @@ def sku_summary_from_profiles(signatures: DataFrame, profiles: DataFrame) -> Dat
         "prev_end",
         "window_start",
         "period_start",
+        F.col("as_of").alias("win_end_day"),
         F.size("days").alias("_n"),
         *looked_up,
     )
@@ -239,7 +240,7 @@ def sku_summary_from_profiles(signatures: DataFrame, profiles: DataFrame) -> Dat
     for p in ("cur", "prev"):
         cols += [range_sum(p, name).alias(f"{p}_{name}") for name in per_period]
     cols += [range_sum("win", name).alias(f"win_{name}") for name in (*_WINDOW_ONLY, "rows")]
-    before_in_window = F.date_sub("period_start", 1) >= F.col("window_start")
+    before_in_window = F.date_sub("period_start", 1).between(F.col("window_start"), F.col("win_end_day"))
     cols += [
         on_day("win_end", "day_rating_count").alias("review_as_of"),
         F.when(before_in_window, on_day("period_before", "day_rating_count")).alias(
@@ -254,71 +255,7 @@ def sku_summary_from_profiles(signatures: DataFrame, profiles: DataFrame) -> Dat
 _WINDOW_ONLY = ("ranked_rows", "rating_sum", "rating_n")
 
 
-def _in(flag: str, value: Column | str) -> Column:
-    v = F.col(value) if isinstance(value, str) else value
-    return F.when(F.col(flag), v)
-
-
-def _count_in(flag: str, cond: Column) -> Column:
-    return F.sum(F.when(F.col(flag) & cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-
-
-def sku_summary_by_fan_out(signatures: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
-    """The SKU summary from fact rows given to every signature whose window holds them.
-
-    Each fact row is joined to the signatures of its slice and day and the
-    sums are aggregated per signature and product: cheap when a slice has
-    few signatures, but the join output grows with signatures per slice.
-    Same columns as ``sku_summary_from_profiles``.
-    """
-    facts = fan_out(signatures, facts_by_slice, keep=["as_of", "period_start"])
-    aggs: list[Column] = []
-    for p, flag in (("cur", "is_cur"), ("prev", "is_prev")):
-        for s in SCORES:
-            aggs.append(F.sum(_in(flag, s)).alias(f"{p}_sum_{s}"))
-            aggs.append(_count_in(flag, F.col(s).isNotNull()).alias(f"{p}_n_{s}"))
-        aggs += [
-            F.coalesce(F.sum(_in(flag, "organic_impressions")), F.lit(0)).alias(f"{p}_organic"),
-            F.coalesce(F.sum(_in(flag, "paid_impressions")), F.lit(0)).alias(f"{p}_paid"),
-            F.coalesce(F.sum(_in(flag, "upd")), F.lit(0)).alias(f"{p}_units"),
-            F.coalesce(
-                F.sum(_in(flag, F.when(F.col("bsr_2").isNotNull(), F.col("upd")))), F.lit(0)
-            ).alias(f"{p}_units_ranked"),
-            F.sum(_in(flag, "price")).alias(f"{p}_price_sum"),
-            _count_in(flag, F.lit(True)).alias(f"{p}_rows"),
-            _count_in(flag, F.col("availability") == "unavailable").alias(f"{p}_unavailable"),
-            _count_in(flag, F.col("availability").isNotNull()).alias(f"{p}_availability_known"),
-            _count_in(flag, F.col("buybox").isNotNull()).alias(f"{p}_bb_total"),
-            _count_in(flag, F.col("buybox").isNotNull() & F.col("bb_authorised")).alias(
-                f"{p}_bb_authorised"
-            ),
-        ]
-    aggs += [
-        F.sum(F.when(F.col("bsr_2").isNotNull(), 1).otherwise(0)).cast("bigint").alias("win_ranked_rows"),
-        F.count(F.lit(1)).alias("win_rows"),
-        F.sum("rating").alias("win_rating_sum"),
-        F.count("rating").alias("win_rating_n"),
-        F.max(F.when(F.col("crawl_date") == F.col("as_of"), F.col("rating_count"))).alias(
-            "review_as_of"
-        ),
-        F.max(
-            F.when(F.col("crawl_date") == F.date_sub("period_start", 1), F.col("rating_count"))
-        ).alias("review_before_period"),
-    ]
-    return (
-        facts.groupBy("request_id", "sku", "sku_title", "brand", "sub_category")
-        .agg(*aggs)
-        .withColumnRenamed("request_id", "sig_id")
-    )
-
-
-# Signatures on the busiest slice above which the summary is read off
-# profiles: fanning facts out costs about 29/63 of the slice's facts per
-# signature, building profiles a few passes over the facts once.
-PROFILE_SIGNATURES = 12
-
-
-def sku_summary(signatures: DataFrame, facts_by_slice: DataFrame, method: str = "auto") -> DataFrame:
+def sku_summary(signatures: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
     """Per signature and (sku, sku_title, brand, sub_category): period sums and counts.
 
     ``signatures`` is a request context with one row per signature, whose
@@ -329,19 +266,8 @@ def sku_summary(signatures: DataFrame, facts_by_slice: DataFrame, method: str =
     ``*_sum_<score>``/``*_n_<score>`` are sums and non-NULL counts of a score;
     ``*_rows`` counts fact rows; ``*_units_ranked`` sums units on rows with a
     best-seller rank.  Needs ``bb_authorised`` on the facts.
-
-    ``method`` is ``"fan_out"``, ``"profiles"`` or ``"auto"``, which counts
-    the signatures of the busiest slice (one small aggregate) and takes
-    profiles above ``PROFILE_SIGNATURES``.  Both give the same rows.
     """
-    if method == "auto":
-        busiest = signatures.groupBy(*SLICE).count().agg(F.max("count").alias("n")).first()
-        method = "profiles" if (busiest["n"] or 0) > PROFILE_SIGNATURES else "fan_out"
-    if method == "profiles":
-        return sku_summary_from_profiles(signatures, sku_profiles(facts_by_slice))
-    if method == "fan_out":
-        return sku_summary_by_fan_out(signatures, facts_by_slice)
-    raise ValueError("method must be 'auto', 'fan_out' or 'profiles'")
+    return sku_summary_from_profiles(signatures, sku_profiles(facts_by_slice))
 
 
 def sku_totals(summary: DataFrame) -> DataFrame:

@@ -225,13 +225,23 @@ def relative_visibility(impressions: DataFrame, paid_baseline: str = "organic")
     )
 
 
+def json_object_keys(text: Column) -> Column:
+    """The keys of a text that is exactly one JSON object, else NULL.
+
+    Spark's own function reads the first object and ignores what follows.
+    Text that parses both as an array element and as a value is one value.
+    """
+    parses = lambda before, after: F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))).isNotNull()
+    return F.when(parses("[", "]") & parses('{"x":', "}"), F.json_object_keys(text))
+
+
 def preferred_seller_names(preferred_sellers: DataFrame) -> DataFrame:
     """Distinct normalised seller names per client, from the keys of its JSON lists.
 
     Rows that are not a JSON object give no keys and contribute nothing.
     """
     keys = preferred_sellers.select(
-        "client_id", F.explode(F.json_object_keys("seller_details")).alias("key")
+        "client_id", F.explode(json_object_keys(F.col("seller_details"))).alias("key")
     )
     return keys.select("client_id", normalise_name("key").alias("seller")).distinct()
 
@@ -282,7 +292,8 @@ def price_and_rating(top: DataFrame, totals: DataFrame) -> DataFrame:
             exact_mean("cur_price_sum", "cur_rows", 2, "decimal(15,2)"),
             F.lit(0).cast("decimal(15,2)"),
         ).alias("curr_lates_price"),
-        F.when(prev != 0, prev).alias("prev_lates_price"),
+        # No price before is NULL; a mean that only rounds to 0 is not.
+        F.when(F.col("prev_price_sum") != 0, prev).alias("prev_lates_price"),
     )
 
 

@@ -319,7 +319,7 @@ price_rating AS (
   SELECT request_id, sku,
          coalesce(""" + _mean_places("rating_tenths", "rating_n", 10, "DECIMAL(15,1)") + """, 0) AS rating,
          coalesce(""" + _mean_places("cur_cents", "cur_n", 100, "DECIMAL(15,2)") + """, 0) AS curr_lates_price,
-         nullif(""" + _mean_places("prev_cents", "prev_n", 100, "DECIMAL(15,2)") + """, 0) AS prev_lates_price
+         CASE WHEN prev_cents <> 0 THEN """ + _mean_places("prev_cents", "prev_n", 100, "DECIMAL(15,2)") + """ END AS prev_lates_price
   FROM sku_stats
 ),
 oos AS (

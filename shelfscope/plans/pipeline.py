@@ -39,8 +39,6 @@ class ReportPipeline:
     The window (``lookback_days``), the previous period (``prev_days``) and
     the sizes of the rival, sub-category, brand and product lists are
     options with the report's defaults (28, 7, 3, 3, 5, 5).
-    ``summary_method`` picks how per-SKU period sums are built (see
-    ``cube.sku_summary``).
     ``store_aggregates`` stores the market cube and the SKU summary once
     (see ``storage.materialize``); worth it when many outputs are built in
     one job, as for the report document.
@@ -58,7 +56,6 @@ class ReportPipeline:
         top_subcategories: int = subcategory.TOP_SUBCATEGORIES,
         top_brands: int = subcategory.TOP_BRANDS,
         top_products: int = product.TOP_PRODUCTS,
-        summary_method: str = "auto",
     ) -> None:
         self.tables = tables
         self.requests = requests if requests is not None else tables.report_requests
@@ -72,7 +69,6 @@ class ReportPipeline:
         self.k_subcategories = top_subcategories
         self.k_brands = top_brands
         self.k_products = top_products
-        self.summary_method = summary_method
         self._fanning = True
         self._stored: list[DataFrame] = []
 
@@ -160,21 +156,8 @@ class ReportPipeline:
 
     @cached_property
     def _request_stats(self):
-        """One small aggregate over the requests: date bounds and the busiest slice.
-
-        ``lo``/``hi`` are the earliest window start and latest ``as_of``;
-        ``busiest`` is the most signatures any slice has.
-        """
-        per_slice = self.ctx.groupBy(*scope.SLICE).agg(
-            F.countDistinct("sig_id").alias("sigs"),
-            F.min("window_start").alias("lo"),
-            F.max("as_of").alias("hi"),
-        )
-        return per_slice.agg(
-            F.max(F.when(F.col("country").isNotNull(), F.col("sigs"))).alias("busiest"),
-            F.min("lo").alias("lo"),
-            F.max("hi").alias("hi"),
-        ).first()
+        """Date bounds of all requests: earliest window start (lo) and latest ``as_of`` (hi)."""
+        return self.ctx.agg(F.min("window_start").alias("lo"), F.max("as_of").alias("hi")).first()
 
     @cached_property
     def bounds(self) -> tuple[date, date] | None:
@@ -204,11 +187,7 @@ class ReportPipeline:
         # Read by the scorecards, the sales ranks and every product output.  A
         # single query only computes the sums it needs (columns are pruned),
         # so it is stored only when many outputs are built together.
-        method = self.summary_method
-        if method == "auto":
-            busiest = self._request_stats["busiest"] if self._request_stats else None
-            method = "profiles" if (busiest or 0) > cube.PROFILE_SIGNATURES else "fan_out"
-        built = cube.sku_summary(self._signatures, self.facts_by_slice, method)
+        built = cube.sku_summary(self._signatures, self.facts_by_slice)
         return self._store(built) if self.store_aggregates else built
 
     # ------------------------------------------------------------------

@@ -274,3 +274,38 @@ def test_review_before_a_clipped_period_is_missing(spark):
     assert got[2] == (None, None)
     units = {r["request_id"]: r["curr_upd"] for r in p.sku_sales_rank().collect()}
     assert units == {1: 5, 2: 2}
+
+
+def test_previous_price_that_rounds_to_zero_is_kept_and_all_zero_prices_are_null(spark):
+    days = [PREV_DAY, PREV_DAY + dt.timedelta(days=1), PREV_DAY + dt.timedelta(days=2)]
+    facts = [fact(sku, CUR_DAY, upd=1, price=5) for sku in "AB"]
+    facts += [fact("A", day, price=price) for day, price in zip(days, ("0.01", "0", "0"))]
+    facts += [fact("B", day, price="0") for day in days]
+    p = ReportPipeline(world(spark, facts, [product("A", "acme"), product("B", "acme")]))
+    got = {r["sku"]: r["prev_lates_price"] for r in p.price_and_rating().collect()}
+    assert got == {"A": D("0.00"), "B": None}
+
+
+def test_review_before_the_period_must_lie_in_the_window(spark):
+    late = AS_OF + dt.timedelta(days=3)
+    facts = [fact("A", CUR_DAY, upd=1), fact("A", late - dt.timedelta(days=1), rating_count=95)]
+    # Other requests widen the dates that are read; they must not change this one's answer.
+    requests = [(1, 1, AS_OF, late, "tools", "acme", 1)]
+    requests += [(2 + n, 1, AS_OF + dt.timedelta(days=n), PERIOD_START, "tools", "acme", 1) for n in range(14)]
+    p = ReportPipeline(world(spark, facts, [product("A", "acme")], requests=requests))
+    assert all(r["prev_review"] is None for r in p.review_snapshot().where("request_id = 1").collect())
+    totals = p.summary.where("review_before_period is not null")
+    assert totals.count() == 0
+
+
+def test_seller_lists_that_are_not_exactly_one_json_object_are_reported(spark):
+    # Made up for the test: the last four are deliberately damaged.
+    lists = ['{"Good Shop": 1}', '{"a":1} junk', '{"c":1}}', "{'b':1}", '{"g":1}] [']
+    tables = world(spark, [], sellers=[(n, text) for n, text in enumerate(lists)])
+    p = ReportPipeline(tables)
+    assert [tuple(r) for r in p.preferred_seller_names().collect()] == [(0, "good shop")]
+    violations = validate_report_inputs(
+        tables.client_master, tables.channel_country_domain_mapping, tables.preferred_sellers, tables.report_requests
+    )
+    bad = violations.where("rule = 'bad_seller_json'").collect()
+    assert sorted(r["item"] for r in bad) == ["1", "2", "3", "4"]

@@ -43,39 +43,3 @@ def test_matches_reference(world, spark, name):
         assert close_decimals(s_rows, d_rows, Decimal("0.01")), diff(s_rows, d_rows)
     else:
         assert s_rows == d_rows, diff(s_rows, d_rows)
-
-
-# Queries whose rows come from the per-SKU summary.
-SKU_LEVEL = [
-    "sku_period_scores",
-    "brand_scorecard",
-    "subcategory_scorecard",
-    "sku_sales_rank",
-    "top_products",
-    "competitor_impressions",
-    "relative_visibility",
-    "buybox_counts",
-    "price_and_rating",
-    "out_of_stock_rate",
-    "review_snapshot",
-    "product_scorecard",
-]
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def profile_world(request, spark, data_dir):
-    folder = f"{data_dir}/{request.param}"
-    tables = load_report_tables(spark, folder)
-    return ReportPipeline(tables, summary_method="profiles"), duckdb_over(folder)
-
-
-@pytest.mark.parametrize("name", SKU_LEVEL)
-def test_profile_summary_matches_reference(profile_world, name):
-    pipeline, con = profile_world
-    s_cols, s_rows = spark_bag(getattr(pipeline, name)())
-    d_cols, d_rows = duck_bag(con, REFERENCE_SQL[name])
-    assert s_cols == d_cols
-    if name in APPROXIMATE:
-        assert close_decimals(s_rows, d_rows, Decimal("0.01")), diff(s_rows, d_rows)
-    else:
-        assert s_rows == d_rows, diff(s_rows, d_rows)
