@@ -152,7 +152,9 @@ def without_secrets(docs: DataFrame) -> DataFrame:
     """All documents and columns, with secrets in ``text`` replaced and ``n_chars`` counted anew where that happens."""
     spans = F.col("_secret_spans")
     found = find_secrets(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_secret_spans"))
-    marked = docs.join(found, "doc_id", "left")
     text = F.when(spans.isNull(), F.col("text")).otherwise(redacted(F.col("text"), spans))
-    kept = {"text": text, "n_chars": F.when(spans.isNull(), F.col("n_chars")).otherwise(F.length(text))}
+    # As the row of a generator, the new text is worked out once and not again for its length.
+    marked = docs.join(found, "doc_id", "left").select("*", F.explode(F.array(text)).alias("_clean_text"))
+    clean = F.col("_clean_text")
+    kept = {"text": clean, "n_chars": F.when(spans.isNull(), F.col("n_chars")).otherwise(F.length(clean))}
     return marked.select(*(kept[c].cast(docs.schema[c].dataType).alias(c) if c in kept else F.col(c) for c in docs.columns))
