@@ -71,7 +71,8 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    found = {"page_id": int(fields["Page-ID"]), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"]}
+    page_id = int(fields["Page-ID"]) if "Page-ID" in fields else None
+    found = {"page_id": page_id, "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"]}
     if found["record_type"] == "response":
         return found | {"payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest(), "refers_to": None}
     sizes = [int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
@@ -123,7 +124,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
 
     Of the pages with the same payload of ``LEAST_SHARED`` bytes or more,
     that with the smallest id is stored and the others refer to it.  A null
-    html is an empty payload.  A task that is run again writes a package
+    html is an empty payload; a page without an id is stored whole.  A task that is run again writes a package
     with another name; only those in the result count.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Documents handled at a time inside a task; bounds the Python objects alive at once.
 SLICE_ROWS = 256
 
 
+def text_bytes(text: Column) -> Column:
+    """A text column as UTF-8 bytes; a null text is empty."""
+    return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
+
+
 def id_and_bytes(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The id and the text as UTF-8 bytes (a null text is empty); other columns are left out."""
-    text = F.coalesce(df[text_col].cast("string"), F.lit("")).cast("binary")
-    return df.select(df[id_col].cast("long").alias("id"), text.alias("data"))
+    return df.select(df[id_col].cast("long").alias("id"), text_bytes(df[text_col]).alias("data"))
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[tuple[list, list[bytes]]]:

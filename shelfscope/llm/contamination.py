@@ -18,15 +18,19 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.columns import id_and_bytes, slices
+from shelfscope.llm.columns import id_and_bytes, slices, text_bytes
 
+#: Benchmark text whose windows are broadcast together, in bytes.
+SLICE_BYTES = 32 << 20
 _WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100))
 #: Lower-cases A-Z and turns every byte that is not part of a word into a blank.
 _TO_WORDS = bytes(b if b in _WORD_BYTES else ord(chr(b).lower()) if 65 <= b <= 90 else 32 for b in range(256))
@@ -88,6 +92,16 @@ class WindowSet:
         return np.flatnonzero(hit), items
 
 
+def window_sets(benchmark: DataFrame, window: int, item_col: str = "item_id", text_col: str = "text", slice_bytes: int = SLICE_BYTES) -> Iterator[Broadcast]:
+    """The windows of all benchmark items, broadcast in sets of about ``slice_bytes`` of text."""
+    items = benchmark.select(benchmark[item_col].cast("string").alias("item"), text_bytes(benchmark[text_col]).alias("data"))
+    total = items.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    n = max(1, math.ceil(total / slice_bytes))
+    for k in range(n):
+        rows = items.where(F.pmod(F.xxhash64("item", "data"), F.lit(n)) == k).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(WindowSet(((r.item, bytes(r.data)) for r in rows), window))
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -95,7 +109,7 @@ def find_contamination(
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
-    slice_bytes: int = 32 << 20,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Per document: doc_id, n_words, hit_words (positions from 0) and items (distinct, sorted ids as text).
 
@@ -103,24 +117,14 @@ def find_contamination(
     benchmark count once; items without an id mark words but are not listed.
     Ids of documents are taken to be unique.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(
-        benchmark[item_col].cast("string").alias("item"),
-        F.coalesce(benchmark[text_col].cast("string"), F.lit("")).cast("binary").alias("data"),
-    )
-    total = items.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    n = max(1, math.ceil(total / slice_bytes))
     source = id_and_bytes(docs, id_col, text_col)
-    found = None
-    for k in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item", "data"), F.lit(n)) == k).collect()
-        shared = spark.sparkContext.broadcast(WindowSet(((r.item, bytes(r.data)) for r in rows), window))
+    parts = []
+    for windows in window_sets(benchmark, window, item_col, text_col, slice_bytes):
 
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            windows = shared.value
+        def scan(batches: Iterator[pa.RecordBatch], shared=windows) -> Iterator[pa.RecordBatch]:
             for ids, texts in slices(batches):
                 words = [words_of(t) for t in texts]
-                hits = [windows.hits(w) for w in words]
+                hits = [shared.value.hits(w) for w in words]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids, pa.int64()),
@@ -131,18 +135,31 @@ def find_contamination(
                     ["doc_id", "n_words", "hit_words", "items"],
                 )
 
-        part = source.mapInArrow(scan, "doc_id long, n_words long, hit_words array<int>, items array<string>")
-        found = part if found is None else found.unionByName(part)
-    if n == 1:
-        return found
+        parts.append(source.mapInArrow(scan, "doc_id long, n_words long, hit_words array<int>, items array<string>"))
+    if len(parts) == 1:
+        return parts[0]
+    found = reduce(DataFrame.unionByName, parts)
     merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
     return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged("hit_words"), merged("items"))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without any benchmark window, all columns kept."""
-    bad = find_contamination(docs, benchmark, window).where(F.size("hit_words") > 0).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+    """The rows without any benchmark window, all columns kept.
+
+    Every row is judged by its own text, so repeated and missing ids change
+    nothing, and the texts are not shuffled.
+    """
+
+    def clean(windows: Broadcast) -> Column:
+        @F.arrow_udf("boolean")
+        def free(texts: pa.Array) -> pa.Array:
+            return pa.array([not len(windows.value.hits(words_of(t.as_py()))[0]) for t in texts], pa.bool_())
+
+        return free(text_bytes(docs["text"]))
+
+    for windows in window_sets(benchmark, window):
+        docs = docs.where(clean(windows))
+    return docs
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

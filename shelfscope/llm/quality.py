@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.columns import id_and_bytes, slices
+from shelfscope.llm.columns import SLICE_ROWS, id_and_bytes, slices, text_bytes
 
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE_ROWS = 4000
@@ -147,6 +147,16 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
 
 
 def without_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents that score ``least`` or more, all columns kept."""
-    low = score_quality(docs, fit_quality_model(docs, labels)).where(F.col("score") < least).select("doc_id")
-    return docs.join(low, "doc_id", "left_anti")
+    """The rows that score ``least`` or more, all columns kept.
+
+    Every row is judged by its own text, so repeated and missing ids change
+    nothing, and the texts are not shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit_quality_model(docs, labels))
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        parts = (texts.slice(at, SLICE_ROWS).to_pylist() for at in range(0, len(texts), SLICE_ROWS))
+        return pa.array([bool(s >= least) for part in parts for s in shared.value.scores(part)], pa.bool_())
+
+    return docs.where(good(text_bytes(docs["text"])))

@@ -303,7 +303,7 @@ def _partly_known(source: DataFrame, keys: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """Spans of bytes to remove: doc_id, start, size; they may overlap."""
-    source = id_and_bytes(docs, "doc_id", "text")
+    source = id_and_bytes(docs, "doc_id", "text").where("id is not null")
     keys = _stored(_segment_keys(source, length))
     known = keys.where("first < doc_id").select("doc_id", "start", "size")
     return known.union(_partly_known(source, keys, length))
@@ -313,7 +313,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, removed (maximal spans of bytes) and kept, the remaining bytes.
 
     Documents are compared as UTF-8 bytes as they are in the input; a null
-    text is empty.  What remains may end inside a character.
+    text is empty.  What remains may end inside a character.  A document
+    without an id has no place in the order: it stays whole, and others
+    lose nothing to it.  Rows with the same id are taken to be equal.
     """
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     texts = id_and_bytes(docs, "doc_id", "text")

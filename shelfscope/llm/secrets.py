@@ -100,17 +100,12 @@ def _random_part(match: Column, alphabet: str, least: float, window: int) -> Col
     )
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """Per document: doc_id, base and spans, arrays of (start, rank, end, kind) in reading order.
-
-    Positions count characters from 0, the end is exclusive.  ``base`` has
-    the findings of the three patterns, ``spans`` these and the random
-    strings outside them.  A null or empty text has none.
-    """
+def _scanned(docs: DataFrame, key: Column, text: Column, window: int) -> DataFrame:
+    """Per row: key, base and spans, as ``find_secrets`` describes them."""
+    source = docs.select(key.alias("key"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
     text = F.col("text")
-    source = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
     found = source.select(
-        "doc_id",
+        "key",
         F.filter(_matches(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["value"], ASSIGN, 1)) >= 6).alias("assign"),
         F.filter(_matches(text, ACCESS), lambda m: m["end"] - m["start"] >= 20).alias("access"),
         # Shorter runs can't pass and needn't be listed: a run of 24 or more is found whole either way.
@@ -125,10 +120,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for name, (alphabet, least) in CLASSES.items()
     }
     base = F.concat(*(_spans(F.col(kind), kind) for kind in KINDS[:3]))
-    found = found.select("doc_id", F.array_sort(base).alias("base"), F.concat(*parts.values()).alias("random"))
+    found = found.select("key", F.array_sort(base).alias("base"), F.concat(*parts.values()).alias("random"))
     within = lambda r: F.exists("base", lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"]))
     added = F.filter("random", lambda r: r.isNotNull() & ~within(r))
-    return found.select("doc_id", "base", F.array_sort(F.concat("base", _spans(added, "entropy"))).alias("spans"))
+    return found.select("key", "base", F.array_sort(F.concat("base", _spans(added, "entropy"))).alias("spans"))
+
+
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """Per document: doc_id, base and spans, arrays of (start, rank, end, kind) in reading order.
+
+    Positions count characters from 0, the end is exclusive.  ``base`` has
+    the findings of the three patterns, ``spans`` these and the random
+    strings outside them.  A null or empty text has none.
+    """
+    return _scanned(docs, docs[id_col], docs[text_col], window).withColumnRenamed("key", "doc_id")
 
 
 def spans_text(spans: Column) -> Column:
@@ -148,13 +153,15 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
 
 
-def without_secrets(docs: DataFrame) -> DataFrame:
-    """All documents and columns, with secrets in ``text`` replaced and ``n_chars`` counted anew where that happens."""
-    spans = F.col("_secret_spans")
-    found = find_secrets(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_secret_spans"))
-    text = F.when(spans.isNull(), F.col("text")).otherwise(redacted(F.col("text"), spans))
+def without_secrets(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """All rows and columns, with secrets in ``text`` replaced and ``n_chars`` counted anew where that happens.
+
+    The whole row travels with its findings, so repeated and missing ids
+    change nothing, and the texts are not shuffled.
+    """
+    row, changed = F.col("key"), F.size("spans") > 0
     # As the row of a generator, the new text is worked out once and not again for its length.
-    marked = docs.join(found, "doc_id", "left").select("*", F.explode(F.array(text)).alias("_clean_text"))
-    clean = F.col("_clean_text")
-    kept = {"text": clean, "n_chars": F.when(spans.isNull(), F.col("n_chars")).otherwise(F.length(clean))}
-    return marked.select(*(kept[c].cast(docs.schema[c].dataType).alias(c) if c in kept else F.col(c) for c in docs.columns))
+    clean = F.explode(F.array(F.when(changed, redacted(row["text"], F.col("spans"))).otherwise(row["text"])))
+    marked = _scanned(docs, F.struct(*docs.columns), docs["text"], window).select("key", changed.alias("changed"), clean.alias("clean"))
+    kept = {"text": F.col("clean"), "n_chars": F.when(F.col("changed"), F.length("clean")).otherwise(row["n_chars"] if "n_chars" in docs.columns else None)}
+    return marked.select(*(kept[c].cast(docs.schema[c].dataType).alias(c) if c in kept else row[c].alias(c) for c in docs.columns))

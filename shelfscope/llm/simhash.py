@@ -133,10 +133,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
     Every document is returned; one without near copies is its own group.
     Empty and null texts have fingerprint 0 and form a group like any other.
+    Rows without a doc_id get the group of equal fingerprints, or null.
     """
     prints = materialize(fingerprints(docs, shingle))
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    groups = connected_components(materialize(near_links(classes, radius)))
+    groups = connected_components(materialize(near_links(classes.where("node is not null"), radius)))
     labelled = classes.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
@@ -144,6 +145,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The document with the smallest doc_id of each group, all columns kept."""
+    """The document with the smallest doc_id of each group, all columns kept.
+
+    Rows with the same doc_id are one document and stay or go together; rows
+    without a doc_id stay.
+    """
     copies = near_duplicates(docs, shingle, radius).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti")

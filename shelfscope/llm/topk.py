@@ -28,11 +28,11 @@ _EXACT = 2.0**53  # integers up to here are exact in floating point
 
 
 def integer_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
-    """(id, vector): components as floor(scale * x); vectors that are null or hold null or non-finite values are left out."""
+    """(id, vector): components as floor(scale * x); vectors that are null or hold null or non-finite values are left out, as are those without an id."""
     x = F.col("vector")
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     vectors = table.select(table[id_col].cast("long").alias("id"), table[vector_col].cast("array<double>").alias("vector"))
-    return vectors.where(x.isNotNull() & F.forall(x, finite)).select("id", F.transform(x, lambda v: F.floor(v * scale)).alias("vector"))
+    return vectors.where(F.col("id").isNotNull() & x.isNotNull() & F.forall(x, finite)).select("id", F.transform(x, lambda v: F.floor(v * scale)).alias("vector"))
 
 
 def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
