@@ -18,8 +18,6 @@ large table therefore does not grow with the number of requests.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,16 +111,20 @@ def request_periods(ctx: DataFrame) -> DataFrame:
     )
 
 
-def date_bounds(ctx: DataFrame) -> tuple[date, date] | None:
-    """Earliest window start and latest ``as_of`` over all requests.
+def scan_bounds(ctx: DataFrame) -> dict[str, tuple] | None:
+    """Least and greatest client, channel and WINDOW day over all requests.
 
-    Used as literal crawl-date bounds so the scan of the fact table prunes
-    row groups and partitions; one tiny aggregate over the requests.
+    Used as literal bounds so the scan of the fact table prunes row groups
+    and partitions; one tiny aggregate over the requests.  None without
+    requests.
     """
-    row = ctx.agg(F.min("window_start").alias("lo"), F.max("as_of").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"], row["hi"]
+    ends = {"client_id": ("client_id", "client_id"), "channel_id": ("channel_id", "channel_id"), "crawl_date": ("window_start", "as_of")}
+    row = ctx.agg(
+        *[F.min(lo).alias(f"{c}_lo") for c, (lo, _) in ends.items()],
+        *[F.max(hi).alias(f"{c}_hi") for c, (_, hi) in ends.items()],
+    ).first()
+    found = {c: (row[f"{c}_lo"], row[f"{c}_hi"]) for c in ends}
+    return None if any(None in pair for pair in found.values()) else found
 
 
 def request_days(ctx: DataFrame) -> DataFrame:
@@ -139,31 +141,24 @@ def request_days(ctx: DataFrame) -> DataFrame:
     )
 
 
-def daily_rows(sku_analytics: DataFrame, bounds: tuple[date, date] | None) -> DataFrame:
-    """Crawl rows inside the overall date bounds, missing measures set to 0."""
+def daily_rows(sku_analytics: DataFrame, bounds: dict[str, tuple] | None) -> DataFrame:
+    """Crawl rows inside the overall bounds of the requests, missing measures set to 0."""
     rows = sku_analytics
     if bounds is None:
         rows = rows.where(F.lit(False))
     else:
-        rows = rows.where(F.col("crawl_date").between(F.lit(bounds[0]), F.lit(bounds[1])))
+        for column, (lo, hi) in bounds.items():
+            rows = rows.where(F.col(column).between(F.lit(lo), F.lit(hi)))
     zero = {c: F.coalesce(F.col(c), F.lit(0).cast(rows.schema[c].dataType)) for c in ZERO_FILLED}
-    rows = rows.select("client_id", *[zero.get(c, F.col(c)).alias(c) for c in DAILY_COLUMNS])
-    # The joins after the scan are mostly broadcast joins, so the scan's tasks
-    # do all fact-side work.  A scan of a few large files can have fewer tasks
-    # than there are cores; its rows are then spread once.  Large inputs are
-    # split into many more tasks than cores and are left as they are.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    return rows
+    return rows.select("client_id", *[zero.get(c, F.col(c)).alias(c) for c in DAILY_COLUMNS])
 
 
 def daily_metrics(
-    ctx: DataFrame, sku_analytics: DataFrame, bounds: tuple[date, date] | None = None
+    ctx: DataFrame, sku_analytics: DataFrame, bounds: dict[str, tuple] | None = None
 ) -> DataFrame:
     """Each request's crawl rows of its client and channel over WINDOW."""
     days = request_days(ctx).select("request_id", "client_id", "channel_id", "crawl_date")
-    rows = daily_rows(sku_analytics, bounds if bounds is not None else date_bounds(ctx))
+    rows = daily_rows(sku_analytics, bounds if bounds is not None else scan_bounds(ctx))
     return rows.join(days, ["client_id", "channel_id", "crawl_date"]).select(
         "request_id", *DAILY_COLUMNS
     )
@@ -233,14 +228,16 @@ def competitor_set(ctx: DataFrame, comp_list: DataFrame) -> DataFrame:
 
 
 def branded_catalog(ctx: DataFrame, tables: ReportTables) -> DataFrame:
-    """Each request's category catalog rows with the mapped brand attached."""
-    cat = category_catalog(ctx, tables.pfm_vcm_master)
-    bm = brand_map(ctx, tables.client_level_brand_sku_mapping)
-    return cat.join(bm, ["request_id", "channel_sku_id", "channel_id"]).select(
+    """Each request's category catalog rows with the mapped brand attached.
+
+    Catalog and brand map are joined once per slice, whatever the number of
+    requests that read it.
+    """
+    return ctx.select("request_id", *SLICE).join(slice_catalog(ctx, tables), SLICE).select(
         "request_id",
         "client_id",
         "channel_id",
-        "channel_sku_id",
+        F.col("sku").alias("channel_sku_id"),
         "sku_title",
         "category",
         "sub_category",
@@ -275,7 +272,7 @@ def slice_facts(
     ctx: DataFrame,
     tables: ReportTables,
     sellers: DataFrame | None = None,
-    bounds: tuple[date, date] | None = None,
+    bounds: dict[str, tuple] | None = None,
 ) -> DataFrame:
     """Window crawl rows joined to their slice catalog, once per slice.
 
@@ -283,7 +280,10 @@ def slice_facts(
     ``bb_authorised``: its buy-box holder, normalised, is one of the client's
     preferred sellers.
     """
-    rows = daily_rows(tables.sku_analytics, bounds if bounds is not None else date_bounds(ctx))
+    rows = daily_rows(tables.sku_analytics, bounds if bounds is not None else scan_bounds(ctx))
+    # Rows that no request asks for are left out before the catalog join.
+    asked = request_days(ctx).select("client_id", "channel_id", "crawl_date").distinct()
+    rows = rows.join(asked, ["client_id", "channel_id", "crawl_date"], "left_semi")
     catalog = slice_catalog(ctx, tables)
     # The crawl rows are the large side; the catalog of the requested slices
     # is broadcast only when a count shows it is small.

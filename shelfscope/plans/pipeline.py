@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -155,16 +154,8 @@ class ReportPipeline:
         )
 
     @cached_property
-    def _request_stats(self):
-        """Date bounds of all requests: earliest window start (lo) and latest ``as_of`` (hi)."""
-        return self.ctx.agg(F.min("window_start").alias("lo"), F.max("as_of").alias("hi")).first()
-
-    @cached_property
-    def bounds(self) -> tuple[date, date] | None:
-        stats = self._request_stats
-        if stats is None or stats["lo"] is None:
-            return None
-        return stats["lo"], stats["hi"]
+    def bounds(self) -> dict[str, tuple] | None:
+        return scope.scan_bounds(self.ctx)
 
     @cached_property
     def _sellers(self) -> DataFrame:

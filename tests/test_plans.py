@@ -16,6 +16,7 @@ def pipeline(spark, data_dir):
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -29,12 +30,13 @@ def test_no_python_and_no_cartesian_product(pipeline, name):
         assert op not in plan, f"{name} plans {op}"
 
 
-def test_fact_scan_is_pruned_and_date_bounded(pipeline):
+def test_fact_scan_is_pruned_and_bounded_by_the_requests(pipeline):
     plan = _plan(pipeline.market_share())
     scans = [line for line in plan.splitlines() if "sku_analytics" in line and "FileScan" in line]
     assert scans, plan
     for scan in scans:
-        assert "crawl_date" in scan.split("PushedFilters:")[1].split("]")[0]
+        pushed = scan.split("PushedFilters:")[1]
+        assert all(f"({column}," in pushed for column in ("crawl_date", "client_id", "channel_id")), scan
         schema = scan.split("ReadSchema:")[1]
         # only the keys and the summed measures are read, never the free text
         assert "review" not in schema and "buybox" not in schema
