@@ -181,6 +181,11 @@ class ReportPipeline:
         built = cube.sku_summary(self._signatures, self.facts_by_slice)
         return self._store(built) if self.store_aggregates else built
 
+    @cached_property
+    def _product_summary(self) -> DataFrame:
+        """The SKU summary for the product metrics, which read it twice: it is always stored."""
+        return self.summary if self.store_aggregates else self._store(self.summary)
+
     # ------------------------------------------------------------------
     # scoping queries
     # ------------------------------------------------------------------
@@ -371,7 +376,9 @@ class ReportPipeline:
     def _top(self) -> DataFrame:
         prefixes = product.domain_prefixes(self.ctx, self.tables.channel_country_domain_mapping)
         # At most five rows per request, read by every product output: store once.
-        own_top = product.own_top_ranked(self._products, self._request_sigs, self.k_products)
+        own_top = product.own_top_ranked(
+            product.ranked_products(self._product_summary), self._request_sigs, self.k_products
+        )
         return self._store(product.top_products(own_top, prefixes))
 
     @cached_property
@@ -386,7 +393,7 @@ class ReportPipeline:
             self._request_sigs.select("request_id", "sig_id"), "request_id"
         )
         by_signature = cube.sku_totals(
-            self.summary.join(needed.select("sig_id", "sku"), ["sig_id", "sku"], "left_semi")
+            self._product_summary.join(needed.select("sig_id", "sku"), ["sig_id", "sku"], "left_semi")
         )
         return self._store(needed.join(by_signature, ["sig_id", "sku"]).drop("sig_id"))
 
