@@ -126,6 +126,15 @@ def units_trend(days: DataFrame, daily: DataFrame, unit_rivals: DataFrame) -> Da
     )
 
 
+def brand_share_trend(cube: DataFrame) -> DataFrame:
+    """Per CUR day with facts: the brand's share of the category's units, 0 without own facts."""
+    own_units = F.sum(F.when(F.col("own"), F.col("units")))
+    daily = cube.where("is_cur").groupBy("request_id", "crawl_date").agg(
+        F.coalesce(own_units, F.lit(0)).alias("day_upd"), F.sum("units").alias("total_units")
+    )
+    return daily.withColumn("unit_share", pct("day_upd", "total_units"))
+
+
 def impressions_trend(days: DataFrame, daily: DataFrame, impression_rivals: DataFrame) -> DataFrame:
     """CUR daily impressions of the brand and its impression rivals beside the total."""
     return (

@@ -562,6 +562,103 @@ SELECT 'clipped_prev', CAST(request_id AS VARCHAR), 'report_requests', request_i
 FROM report_requests WHERE as_of - period_start > 21
 """
 
+BRAND_SHARE_TREND_SQL = _query(
+    """
+    SELECT request_id, crawl_date, CAST(own_units AS BIGINT) AS day_upd, CAST(units AS BIGINT) AS total_units,
+           """ + _pct("own_units", "units") + """ AS unit_share
+    FROM (SELECT request_id, crawl_date, sum(unit_per_day) AS units,
+                 coalesce(sum(unit_per_day) FILTER (WHERE own), 0) AS own_units
+          FROM fp WHERE is_cur GROUP BY ALL)
+    """
+)
+
+# Facts of all clients and days: every crawl row with every matching catalog and brand row.
+_MARKET_FACTS = """
+market_facts AS (
+  SELECT s.client_id, s.channel_id, s.sku, s.crawl_date, lower(p.category) AS category, p.sub_category,
+         trim(lower(m.brand)) AS brand, s.upd, s.revenue, s.organic_impressions, s.paid_impressions,
+         s.overall_impressions
+  FROM sku_analytics s
+  JOIN pfm_vcm_master p
+    ON p.client_id = s.client_id AND p.channel_id = s.channel_id AND p.channel_sku_id = s.sku
+  JOIN client_level_brand_sku_mapping m
+    ON m.client_id = s.client_id AND m.channel_id = s.channel_id AND m.channel_sku_id = s.sku
+  WHERE EXISTS (SELECT 1 FROM client_master c WHERE c.id = s.client_id AND lower(c.country) = lower(p.country_code))
+)
+"""
+
+MARKET_HISTORY_SQL = f"""
+WITH {_MARKET_FACTS}
+SELECT client_id, channel_id, crawl_date, category, sub_category, brand,
+       CAST(coalesce(sum(upd), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(sum(organic_impressions), 0) AS BIGINT) AS organic_impressions,
+       CAST(coalesce(sum(paid_impressions), 0) AS BIGINT) AS paid_impressions,
+       CAST(coalesce(sum(overall_impressions), 0) AS BIGINT) AS overall_impressions
+FROM market_facts GROUP BY ALL
+"""
+
+WEEKLY_REPORT_REQUESTS_SQL = f"""
+WITH {_MARKET_FACTS},
+latest AS (SELECT client_id, channel_id, max(crawl_date) AS as_of FROM sku_analytics GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY client_id, channel_id, category, brand) AS request_id, *
+FROM (
+  SELECT DISTINCT f.client_id, l.as_of, CAST(l.as_of - 6 AS DATE) AS period_start, f.category, f.brand, f.channel_id
+  FROM market_facts f JOIN latest l ON l.client_id = f.client_id AND l.channel_id = f.channel_id
+  WHERE f.crawl_date BETWEEN l.as_of - 6 AND l.as_of AND f.brand IS NOT NULL AND f.category IS NOT NULL
+    AND EXISTS (SELECT 1 FROM comp_sku_list_month_level t
+                WHERE t.client_id = f.client_id AND t.channel_id = f.channel_id AND t.asin = f.sku))
+"""
+
+UNREPORTED_PRODUCTS_SQL = """
+SELECT * FROM (
+  SELECT s.client_id, s.channel_id, s.sku,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM client_master c WHERE c.id = s.client_id) THEN 'unknown_client'
+              WHEN NOT EXISTS (SELECT 1 FROM pfm_vcm_master p WHERE p.client_id = s.client_id
+                AND p.channel_id = s.channel_id AND p.channel_sku_id = s.sku) THEN 'not_in_catalog'
+              WHEN NOT EXISTS (SELECT 1 FROM pfm_vcm_master p JOIN client_master c
+                ON c.id = p.client_id AND lower(c.country) = lower(p.country_code) WHERE p.client_id = s.client_id
+                AND p.channel_id = s.channel_id AND p.channel_sku_id = s.sku) THEN 'other_country'
+              WHEN NOT EXISTS (SELECT 1 FROM client_level_brand_sku_mapping m WHERE m.client_id = s.client_id
+                AND m.channel_id = s.channel_id AND m.channel_sku_id = s.sku) THEN 'no_brand_row' END AS reason,
+         s.first_day, s.last_day, s.units, s.revenue
+  FROM (SELECT client_id, channel_id, sku, min(crawl_date) AS first_day, max(crawl_date) AS last_day,
+               CAST(coalesce(sum(upd), 0) AS BIGINT) AS units,
+               CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS revenue
+        FROM sku_analytics GROUP BY ALL) s)
+WHERE reason IS NOT NULL
+"""
+
+UNAUTHORISED_SELLERS_SQL = f"""
+WITH authorised AS ({PREFERRED_SELLER_NAMES_SQL})
+SELECT s.client_id, s.channel_id, trim(lower(s.buybox)) AS seller, count(DISTINCT s.sku) AS products,
+       count(DISTINCT (s.sku, s.crawl_date)) AS product_days, min(s.crawl_date) AS first_day,
+       max(s.crawl_date) AS last_day, CAST(coalesce(sum(s.revenue), 0) AS DECIMAL(28,2)) AS revenue
+FROM sku_analytics s
+WHERE s.buybox IS NOT NULL
+  AND EXISTS (SELECT 1 FROM comp_sku_list_month_level t
+              WHERE t.client_id = s.client_id AND t.channel_id = s.channel_id AND t.asin = s.sku)
+  AND NOT EXISTS (SELECT 1 FROM authorised a WHERE a.client_id = s.client_id AND a.seller = trim(lower(s.buybox)))
+GROUP BY ALL
+"""
+
+COMPETITOR_PRICES_SQL = """
+WITH prices AS (
+  SELECT client_id, channel_id, sku, crawl_date, min(price) AS price
+  FROM sku_analytics WHERE price > 0 GROUP BY ALL
+)
+SELECT o.client_id, o.channel_id, o.sku, o.crawl_date, o.price, min(r.price) AS lowest_rival_price,
+       count(*) AS rivals, count(*) FILTER (WHERE r.price < o.price) AS cheaper_rivals
+FROM prices o JOIN prices r
+  ON r.client_id = o.client_id AND r.channel_id = o.channel_id AND r.crawl_date = o.crawl_date AND r.sku <> o.sku
+WHERE EXISTS (
+  SELECT 1 FROM comp_sku_list_month_level t JOIN client_master c
+    ON c.id = t.client_id AND lower(c.country) = lower(t.country_code)
+  WHERE t.client_id = o.client_id AND t.channel_id = o.channel_id AND t.asin = o.sku AND t.prod_target = r.sku
+    AND t.type <> 'S' AND t.year = year(o.crawl_date) AND t.month = month(o.crawl_date))
+GROUP BY ALL
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "request_periods": REQUEST_PERIODS_SQL,
@@ -608,4 +705,10 @@ REFERENCE_SQL: dict[str, str] = {
     "product_scorecard": PRODUCT_SCORECARD_SQL,
     "channel_details": CHANNEL_DETAILS_SQL,
     "validate_report_inputs": VALIDATE_REPORT_INPUTS_SQL,
+    "brand_share_trend": BRAND_SHARE_TREND_SQL,
+    "market_history": MARKET_HISTORY_SQL,
+    "weekly_report_requests": WEEKLY_REPORT_REQUESTS_SQL,
+    "unreported_products": UNREPORTED_PRODUCTS_SQL,
+    "unauthorised_sellers": UNAUTHORISED_SELLERS_SQL,
+    "competitor_prices": COMPETITOR_PRICES_SQL,
 }

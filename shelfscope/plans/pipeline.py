@@ -275,6 +275,9 @@ class ReportPipeline:
             brand.impressions_trend(self._days, self._daily, self._impression_rivals)
         )
 
+    def brand_share_trend(self) -> DataFrame:
+        return self.fan_out(brand.brand_share_trend(self.cube))
+
     def brand_growth(self) -> DataFrame:
         return self.fan_out(self._growth)
 

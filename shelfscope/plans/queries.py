@@ -13,11 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.operators import market
 from shelfscope.operators.product import preferred_seller_names as _seller_names
 from shelfscope.operators.validation import validate_report_inputs as _validate
 from shelfscope.plans.pipeline import ReportPipeline
 from shelfscope.plans.report import report_documents
 from shelfscope.sources.tables import load_report_tables, read_table
+from shelfscope.storage import new_folder
+from shelfscope.streaming.history import read_feed, read_market_history, start_market_history
 
 
 def pipeline(spark: SparkSession, folder: str) -> ReportPipeline:
@@ -215,3 +218,39 @@ def brand_reports(
     when = generated_at or dt.datetime.now(dt.timezone.utc)
     tables = load_report_tables(spark, folder)
     return report_documents(ReportPipeline(tables, store_aggregates=True), when)
+
+
+def brand_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The brand's share of the category's units on each day of the current period."""
+    return pipeline(spark, folder).brand_share_trend()
+
+
+def competitor_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tracked product's daily price beside those of its listed competitors."""
+    return market.competitor_prices(load_report_tables(spark, folder, with_requests=False))
+
+
+def unauthorised_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers outside the preferred lists that held the buy box of tracked products."""
+    return market.unauthorised_sellers(load_report_tables(spark, folder, with_requests=False))
+
+
+def unreported_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawled products that no report can count, with the reason."""
+    return market.unreported_products(load_report_tables(spark, folder, with_requests=False))
+
+
+def weekly_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests of the weekly report run, written as a table that the batch writer can take."""
+    planned = market.weekly_report_requests(load_report_tables(spark, folder, with_requests=False))
+    target = new_folder(spark, "weekly")
+    planned.write.parquet(f"{target}/report_requests.parquet")
+    return read_table(spark, target, "report_requests")
+
+
+def market_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every client's daily market totals over all history, from the crawl feed read as a stream."""
+    out = new_folder(spark, "market-history")
+    feed = read_feed(spark, f"{folder}/{{sku_analytics}}.parquet")
+    start_market_history(feed, load_report_tables(spark, folder, with_requests=False), out).awaitTermination()
+    return read_market_history(spark, out)

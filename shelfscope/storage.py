@@ -11,6 +11,8 @@ and a lost block is recomputed from its lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for a new folder that all executors share.
+
+    It lies in the checkpoint folder or, without one, in the SQL warehouse.
+    """
+    place = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{place}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a frame that reads the stored result."""
     if checkpoint_dir(df.sparkSession) is not None:
