@@ -61,57 +61,14 @@ def sku_sales_rank(products: DataFrame) -> DataFrame:
     )
 
 
-def _order_key(prefix: str = "") -> Column:
-    """Tie-break key (sku, title, brand), ascending with NULL first, as one struct."""
-    parts = []
-    for c in ("sku", "sku_title", "brand"):
-        col = F.col(f"{prefix}{c}")
-        parts += [col.isNotNull(), F.coalesce(col, F.lit(""))]
-    return F.struct(*parts)
-
-
-def own_top_ranked(products: DataFrame, requests: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
-    """The brand's k best products with their CUR and PREV sales ranks.
-
-    Equals the own rows of ``sku_sales_rank`` with the k lowest CUR ranks,
-    without ranking the whole category: the k products are picked with a
-    group-limited row number (limited per task before the shuffle), and each
-    rank is 1 plus the number of the request's products that sort ahead.
-    That join gives every product at most k partners.
+def own_top_ranked(ranks: DataFrame, requests: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+    """The brand's k best products by CUR rank, out of the ranks of its whole category.
+
+    ``ranks`` is a ``sku_sales_rank``, shared by all brands of a signature.
     """
-    own = own_rows(products, requests)
-    w = Window.partitionBy("request_id").orderBy(F.col("curr_upd").desc(), *_tie_break())
-    top = own.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
-    t = top.select(
-        "request_id",
-        "sig_id",
-        "sku_title",
-        "brand",
-        "sku",
-        F.col("curr_upd").alias("t_cur"),
-        F.col("prev_upd").alias("t_prev"),
-        _order_key().alias("t_key"),
-    )
-    p = products.select(
-        "sig_id",
-        F.col("curr_upd").alias("p_cur"),
-        F.col("prev_upd").alias("p_prev"),
-        _order_key().alias("p_key"),
-    )
-    ahead_cur = (F.col("p_cur") > F.col("t_cur")) | (
-        (F.col("p_cur") == F.col("t_cur")) & (F.col("p_key") < F.col("t_key"))
-    )
-    ahead_prev = (F.col("p_prev") > F.col("t_prev")) | (
-        (F.col("p_prev") == F.col("t_prev")) & (F.col("p_key") < F.col("t_key"))
-    )
-    return (
-        t.join(p, "sig_id")
-        .groupBy("request_id", "sku_title", "brand", "sku")
-        .agg(
-            (F.sum(F.when(ahead_cur, 1).otherwise(0)) + 1).cast("bigint").alias("curr_bsr"),
-            (F.sum(F.when(ahead_prev, 1).otherwise(0)) + 1).cast("bigint").alias("prev_bsr"),
-        )
-    )
+    w = Window.partitionBy("request_id").orderBy("curr_bsr")
+    best = own_rows(ranks, requests).withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
+    return best.select("request_id", "sku_title", "brand", "sku", "curr_bsr", "prev_bsr")
 
 
 def domain_prefixes(ctx: DataFrame, domains: DataFrame) -> DataFrame:

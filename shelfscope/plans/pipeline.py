@@ -126,8 +126,9 @@ class ReportPipeline:
     def release(self) -> None:
         """Drop the frames this pipeline stored in memory; its outputs are then recomputed.
 
-        Frames written as reliable checkpoints stay in the checkpoint folder,
-        which Spark's cleaner manages.
+        Frames written as reliable checkpoints are deleted by Spark's cleaner
+        once nothing refers to them, if the session turns that on
+        (``report_session`` does).
         """
         for df in self._stored:
             df.unpersist()
@@ -163,10 +164,7 @@ class ReportPipeline:
 
     @cached_property
     def facts_by_slice(self) -> DataFrame:
-        sellers = self._sellers
-        if self.tables.is_small("preferred_sellers"):
-            sellers = F.broadcast(sellers)
-        return scope.slice_facts(self.ctx, self.tables, sellers, self.bounds)
+        return scope.slice_facts(self.ctx, self.tables, self._sellers, self.bounds)
 
     @cached_property
     def cube(self) -> DataFrame:
@@ -181,6 +179,15 @@ class ReportPipeline:
         built = cube.sku_summary(self._signatures, self.facts_by_slice)
         return self._store(built) if self.store_aggregates else built
 
+    @cached_property
+    def _own_summary(self) -> DataFrame:
+        """The SKU summary of the requested brands: the stored one, else built from their facts only."""
+        if self.store_aggregates:
+            return self.summary
+        asked = self.ctx.select(*scope.SLICE, F.col("req_brand").alias("brand")).distinct()
+        own_facts = self.facts_by_slice.join(asked, [*scope.SLICE, "brand"], "left_semi")
+        return cube.sku_summary(self._signatures, own_facts)
+
     @cached_property
     def _product_summary(self) -> DataFrame:
         """The SKU summary for the product metrics, which read it twice: it is always stored."""
@@ -247,7 +254,7 @@ class ReportPipeline:
 
     @cached_property
     def _scores(self) -> DataFrame:
-        return brand.own_sku_scores(self.summary, self._request_sigs)
+        return brand.own_sku_scores(self._own_summary, self._request_sigs)
 
     def market_share(self) -> DataFrame:
         return self.fan_out(brand.market_share(self.ctx, self._totals))
@@ -379,9 +386,8 @@ class ReportPipeline:
     def _top(self) -> DataFrame:
         prefixes = product.domain_prefixes(self.ctx, self.tables.channel_country_domain_mapping)
         # At most five rows per request, read by every product output: store once.
-        own_top = product.own_top_ranked(
-            product.ranked_products(self._product_summary), self._request_sigs, self.k_products
-        )
+        ranks = product.sku_sales_rank(product.ranked_products(self._product_summary))
+        own_top = product.own_top_ranked(ranks, self._request_sigs, self.k_products)
         return self._store(product.top_products(own_top, prefixes))
 
     @cached_property

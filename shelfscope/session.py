@@ -11,6 +11,7 @@ The settings matter at scale, not on a laptop:
   partition size (for example 4000 for ~500 GB), and let AQE coalesce down.
 * ``spark.sql.files.maxPartitionBytes`` sizes scan tasks; 128 MB keeps the
   wide crawl rows of one task well inside executor memory.
+* Checkpoints of shared frames are deleted once nothing refers to them.
 * Timestamps are handled in UTC.
 """
 
@@ -24,6 +25,7 @@ REPORT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -9,17 +9,13 @@ turning into NULLs deep inside a report.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.sources.schemas import TABLE_SCHEMAS
 
-# Lookup tables up to this many rows are broadcast; larger ones are joined
-# with a shuffle like any other table.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
@@ -51,11 +47,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class ReportTables:
-    """The nine report inputs as DataFrames.
-
-    ``is_small(name)`` tells whether a lookup table may be broadcast: its row
-    count, taken once, is within ``BROADCAST_ROW_LIMIT``.
-    """
+    """The nine report inputs as DataFrames."""
 
     sku_analytics: DataFrame
     pfm_vcm_master: DataFrame
@@ -66,28 +58,9 @@ class ReportTables:
     channel_country_domain_mapping: DataFrame
     preferred_sellers: DataFrame
     report_requests: DataFrame | None = None
-    _small: dict[str, bool] = field(default_factory=dict, repr=False)
-
-    def is_small(self, name: str) -> bool:
-        """Whether table ``name`` has at most ``BROADCAST_ROW_LIMIT`` rows (counted once)."""
-        if name not in self._small:
-            df = getattr(self, name)
-            self._small[name] = df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-        return self._small[name]
 
     def with_requests(self, requests: DataFrame) -> ReportTables:
-        return ReportTables(
-            self.sku_analytics,
-            self.pfm_vcm_master,
-            self.client_level_brand_sku_mapping,
-            self.comp_sku_list_month_level,
-            self.client_master,
-            self.channel_master,
-            self.channel_country_domain_mapping,
-            self.preferred_sellers,
-            requests,
-            self._small,
-        )
+        return replace(self, report_requests=requests)
 
 
 def load_report_tables(spark: SparkSession, folder: str, with_requests: bool = True) -> ReportTables:
@@ -99,7 +72,6 @@ def load_report_tables(spark: SparkSession, folder: str, with_requests: bool = T
 
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT",
     "ReportTables",
     "SchemaMismatch",
     "check_schema",

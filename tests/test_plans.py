@@ -52,3 +52,8 @@ def test_sales_rank_spreads_a_request_over_all_tasks(pipeline):
     placed = _plan(range_placed(products, ["sig_id"], [F.col("curr_upd").desc()]))
     assert "rangepartitioning" in placed.lower() and "SinglePartition" not in placed
     assert "SinglePartition" not in _plan(pipeline.sku_sales_rank())
+
+
+def test_scorecards_sum_only_the_requested_brands(pipeline):
+    asked = [line for line in _plan(pipeline.brand_scorecard()).splitlines() if "LeftSemi" in line]
+    assert any("brand" in line for line in asked)
