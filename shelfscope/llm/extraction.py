@@ -32,17 +32,22 @@ STOP_WORDS = frozenset(
 HIDDEN = frozenset("head script style template noscript iframe svg select option button textarea object canvas audio video title".split())
 #: Elements around menus, notes and forms.
 FRAME = frozenset("nav footer aside form dialog menu".split())
-#: Words in class, id or role that mark such parts.
-FRAME_WORDS = frozenset(
+#: Whole names in class, id or role that mark such parts.
+FRAME_NAMES = frozenset(
     "ad ads advert advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent notice alert popup modal "
     "newsletter subscribe menu nav navbar navigation breadcrumb breadcrumbs sidebar footer header masthead comment comments disqus "
-    "share sharing social related recommended widget toolbar login signup search pagination pager contentinfo complementary".split()
+    "share sharing social related recommended widget toolbar login signup search pagination pager contentinfo complementary "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper banner-ad cookie-banner cookie-bar cookie-consent cookie-notice comment-body "
+    "comment-form comment-list comments-area main-menu main-nav main-navigation nav-menu newsletter-signup post-navigation related-articles "
+    "related-posts share-buttons sidebar-primary sidebar-secondary site-footer site-header site-nav site-navigation social-links "
+    "social-share top-bar widget-area".split()
 )
+#: What a head can hold; any other element, and text, starts the body.
+HEAD_PARTS = frozenset("title meta link base style script noscript template".split())
 #: Elements that can hold blocks, and those that end one.
 HOLDERS = frozenset("article main section div header ul ol dl table figure fieldset details center".split()) | FRAME | HIDDEN
 BREAKS = HOLDERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption caption body".split())
 VOID = frozenset("br hr img input meta link source wbr area base col embed track".split())
-_NAME_PARTS = re.compile(r"[^a-z]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 LONG = 140  # characters from which stop words decide alone
@@ -58,6 +63,7 @@ class Block:
     link_chars: int
     framed: bool
     in_article: bool
+    enclosed: bool  # its article lies inside a frame
 
 
 class _Blocks(HTMLParser):
@@ -71,15 +77,30 @@ class _Blocks(HTMLParser):
 
     def state(self):
         """What the open holders say about text here."""
-        kinds = {kind for _, kind in self.open}
-        self.hidden, self.framed, self.in_article = "hidden" in kinds, "frame" in kinds, "article" in kinds
+        kinds = [kind for _, kind in self.open]
+        self.hidden, self.in_article = "hidden" in kinds, "article" in kinds
+        # An article ends the frames around it, but not those inside it.
+        start = len(kinds) - kinds[::-1].index("article") if self.in_article else 0
+        self.framed = "frame" in kinds[start:]
+        self.enclosed = "frame" in kinds[:start] and all(tag != "main" for tag, _ in self.open)
 
     def end_block(self):
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, self.link_chars, self.framed, self.in_article))
+            self.blocks.append(Block(text, self.link_chars, self.framed, self.in_article, self.enclosed))
         self.parts, self.link_chars = [], 0
 
+    def end_head(self):
+        """Leave the head, whose end tag is optional, and what is still open in it."""
+        self.end_block()
+        del self.open[[tag for tag, _ in self.open].index("head") :]
+        self.state()
+
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag, attrs):
+        if self.in_head() and tag not in HEAD_PARTS or tag == "body" and any(name == "head" for name, _ in self.open):
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag in BREAKS:
@@ -89,10 +110,16 @@ class _Blocks(HTMLParser):
             self.links = 1
         if tag not in HOLDERS or tag in VOID:
             return
-        names = {part for key, value in attrs if key in ("class", "id", "role") and value for part in _NAME_PARTS.split(value.lower())}
-        kind = "hidden" if tag in HIDDEN else "article" if tag in ("article", "main") else "frame" if tag in FRAME or names & FRAME_WORDS else ""
-        if tag == "header" and not self.in_article:
-            kind = "frame"
+        names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().replace("_", "-").split()}
+        if self.in_article:
+            names.discard("header")  # the article's own, with its title
+        named = bool(names & FRAME_NAMES)
+        if tag in HIDDEN:
+            kind = "hidden"
+        elif tag == "main" or tag == "article" and not named:
+            kind = "article"
+        else:
+            kind = "frame" if named or tag in FRAME or tag == "header" and not self.in_article else ""
         self.open.append((tag, kind))
         self.state()
 
@@ -111,6 +138,8 @@ class _Blocks(HTMLParser):
             self.state()
 
     def handle_data(self, data):
+        if self.in_head() and data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             self.link_chars += len(data.strip()) * self.links
@@ -143,6 +172,10 @@ def _first_pass(block: Block, marked: bool) -> bool | None:
 def main_text(html: str) -> str:
     """The blocks of main text, joined by one space; empty if there are none."""
     blocks = blocks_of(html)
+    # Beside an article that stands free, those in frames are teasers or comments.
+    if any(b.in_article and not b.framed and not b.enclosed for b in blocks):
+        for b in blocks:
+            b.framed |= b.enclosed
     marked = any(b.in_article and not b.framed for b in blocks)
     first = [_first_pass(b, marked) for b in blocks]
     # The nearest decided label on either side, and how far away it is.
