@@ -4,8 +4,12 @@ A page is cut into blocks at block-level tags.  The first pass classifies a
 block by its length, the density of stop words and the share of its text
 inside links; menus, footers, adverts, comments and the like are known by
 their tags and class names.  Short blocks often can't be decided: the second
-pass gives them the label of the nearest decided blocks.  Where a page marks
-its article, blocks outside it never count and plain text inside it does.
+pass gives them the label of the nearest decided blocks.
+
+Article elements are a hint, no more: where they hold most of a page's text,
+a block inside them needs fewer stop words and one outside more text, and
+undecided blocks look for neighbours on their own side of the article's edge.
+Text in a language whose stop words are not known is judged by length.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he her his if in is it its not of on or she that the their they this to was we "
     "were which will with you "
@@ -26,7 +30,10 @@ STOP_WORDS = frozenset(
     "sur un une vous "
     "aber als am auch auf aus bei das dem den der die ein eine einer er es für hat ich im ist mit nach nicht noch oder sich sie sind und "
     "von war wie wir zu zum zur "
-    "al como con del el ella era esta fue ha las lo los más no para pero por su sus todo y ya".split()
+    "al como con del el ella era esta fue ha las lo los más no para pero por su sus todo y ya "
+    "alla che ci come da della di gli ho i nel non per più sono una uno "
+    "ao com da do dos e em foi mais mas na nas no nos não o os pela pelo são um uma "
+    "dat de een het hij ik met naar niet ook op te van voor wordt ze zijn".split()
 )
 #: Elements whose text is never shown.
 HIDDEN = frozenset("head script style template noscript iframe svg select option button textarea object canvas audio video title".split())
@@ -48,7 +55,12 @@ HEAD_PARTS = frozenset("title meta link base style script noscript template".spl
 HOLDERS = frozenset("article main section div header ul ol dl table figure fieldset details center".split()) | FRAME | HIDDEN
 BREAKS = HOLDERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption caption body".split())
 VOID = frozenset("br hr img input meta link source wbr area base col embed track".split())
+#: Blocks that are no running text, so that their stop words say nothing.
+LABELS = frozenset("h1 h2 h3 h4 h5 h6 pre dt th td caption figcaption".split())
 _LETTERS = re.compile(r"[^\W\d_]+")
+_LATIN = re.compile(r"[A-Za-z\u00C0-\u024F\u1E00-\u1EFF]")
+#: Characters of scripts written without blanks, which say about as much as three Latin letters.
+_DENSE_SCRIPT = re.compile(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uAC00-\uD7AF]")
 
 LONG = 140  # characters from which stop words decide alone
 SHORT = 50  # below this a block without links is left to the second pass
@@ -64,6 +76,14 @@ class Block:
     framed: bool
     in_article: bool
     enclosed: bool  # its article lies inside a frame
+    label: bool  # a heading, cell or the like
+
+    def __post_init__(self):
+        self.size = len(self.text) if self.text.isascii() else len(self.text) + 2 * len(_DENSE_SCRIPT.findall(self.text))
+        self.linked = self.link_chars > MOST_LINKS * len(self.text)
+        words = _LETTERS.findall(self.text.lower())
+        self.words, self.stops = len(words), sum(w in STOP_WORDS for w in words)
+        self.latin = 2 * len(_LATIN.findall(self.text)) >= sum(map(len, words))
 
 
 class _Blocks(HTMLParser):
@@ -73,6 +93,7 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, str]] = []  # holders around the current place: tag and kind
         self.parts: list[str] = []
         self.links = self.link_chars = 0
+        self.label = False
         self.state()
 
     def state(self):
@@ -86,7 +107,7 @@ class _Blocks(HTMLParser):
 
     def end_block(self):
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, self.link_chars, self.framed, self.in_article, self.enclosed))
+            self.blocks.append(Block(text, self.link_chars, self.framed, self.in_article, self.enclosed, self.label))
         self.parts, self.link_chars = [], 0
 
     def end_head(self):
@@ -105,7 +126,7 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in BREAKS:
             self.end_block()
-            self.links = 0
+            self.links, self.label = 0, tag in LABELS
         elif tag == "a":
             self.links = 1
         if tag not in HOLDERS or tag in VOID:
@@ -132,6 +153,7 @@ class _Blocks(HTMLParser):
             self.links = 0
         if tag in BREAKS:
             self.end_block()
+            self.label = False
         if any(tag == name for name, _ in self.open):
             while self.open.pop()[0] != tag:
                 pass
@@ -154,40 +176,59 @@ def blocks_of(html: str) -> list[Block]:
     return parser.blocks
 
 
-def _first_pass(block: Block, marked: bool) -> bool | None:
-    """Whether a block is main text; None if that is for its neighbours to say."""
-    if block.framed or marked and not block.in_article or block.link_chars > MOST_LINKS * len(block.text):
+def _first_pass(block: Block, led: bool, known: bool) -> bool | None:
+    """Whether a block is main text; None if that is for its neighbours to say.
+
+    ``led``: articles hold most of the page's text.  ``known``: the page is in
+    a language whose stop words are known.
+    """
+    inside = led and block.in_article
+    if block.framed or block.linked:
         return False
-    if marked:
-        return True
-    if len(block.text) < SHORT:
-        return False if block.link_chars else None
-    words = _LETTERS.findall(block.text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    if density >= DENSE or density >= SPARSE and len(block.text) >= LONG:
+    if block.size < SHORT or block.label:
+        return False if block.link_chars and not inside else None
+    least = LONG if led and not inside else SHORT
+    if not (known and block.latin):
+        return True if block.size >= least else None
+    density = block.stops / max(1, block.words)
+    if density >= DENSE and block.size >= least or density >= SPARSE and (inside or block.size >= LONG):
         return True
-    return None if density >= SPARSE else False
+    # Inside an article, a sentence with a stop word or a text with some is left to its neighbours.
+    weak = inside and (density >= SPARSE / 2 or block.stops > 0 and block.size < LONG)
+    return None if density >= SPARSE or weak else False
 
 
-def main_text(html: str) -> str:
-    """The blocks of main text, joined by one space; empty if there are none."""
-    blocks = blocks_of(html)
-    # Beside an article that stands free, those in frames are teasers or comments.
-    if any(b.in_article and not b.framed and not b.enclosed for b in blocks):
-        for b in blocks:
-            b.framed |= b.enclosed
-    marked = any(b.in_article and not b.framed for b in blocks)
-    first = [_first_pass(b, marked) for b in blocks]
-    # The nearest decided label on either side, and how far away it is.
+def _second_pass(first: list[bool | None], default: bool) -> list[bool]:
+    """Labels for all: those of the nearest decided blocks, main text if two are as near; ``default`` if none is decided."""
     sides = []
     for order in (range(len(first)), range(len(first) - 1, -1, -1)):
-        label, at, seen = False, None, {}
+        label, at, seen = default, None, {}
         for i in order:
             if first[i] is not None:
                 label, at = first[i], i
             seen[i] = (abs(i - at) if at is not None else len(first) + 1, not label, label)
         sides.append(seen)
-    return " ".join(b.text for i, b in enumerate(blocks) if min(sides[0][i], sides[1][i])[2])
+    return [min(sides[0][i], sides[1][i])[2] for i in range(len(first))]
+
+
+def main_text(html: str) -> str:
+    """The blocks of main text, joined by one space; empty if there are none."""
+    blocks = blocks_of(html)
+    # Beside an article that stands free, those in frames are teasers or comments.
+    if any(b.in_article and not b.framed and not b.enclosed for b in blocks):
+        for b in blocks:
+            b.framed |= b.enclosed
+    free = [b for b in blocks if not b.framed and not b.linked]
+    led = 2 * sum(b.size for b in free if b.in_article) > sum(b.size for b in free)
+    latin = [b for b in free if b.latin]
+    known = sum(b.stops for b in latin) >= SPARSE * sum(b.words for b in latin)
+    kept = set()
+    for inside in (True, False):
+        # A share bar inside an article says nothing about the lines next to it.
+        side = [b for b in blocks if (led and b.in_article) == inside and not (inside and b.framed)]
+        labels = _second_pass([_first_pass(b, led, known) for b in side], inside)
+        kept |= {id(b) for b, label in zip(side, labels) if label}
+    return " ".join(b.text for b in blocks if id(b) in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
