@@ -4,10 +4,10 @@ Three patterns name the base findings: values assigned to a password-like
 name, access key ids, and long runs of hexadecimal digits.  The scan adds
 strings that look random: a window slides over every long unbroken string,
 and where the Shannon entropy of its characters is high for the string's
-character class (hexadecimal or general), the windows are reported as one
-span.  The entropy is kept up to date from the counts of the character that
+character class (hexadecimal, letters of one case with digits as in base32,
+or general), the windows are reported as one span.  The entropy is kept up to date from the counts of the character that
 enters and the one that leaves.  An allow-list suppresses added spans that
-are known to be harmless, such as UUIDs and plain words.
+consist of nothing but harmless parts, such as UUIDs and plain words.
 """
 
 from __future__ import annotations
@@ -24,14 +24,20 @@ HEX = "[0-9a-f]+"
 
 #: Strings that may be secrets by their length and characters.
 CANDIDATE = "[A-Za-z0-9+/=_-]{20,}"
+#: Those with letters of one case, also inside longer strings joined by punctuation.
+ONE_CASE = "(?<![A-Za-z0-9])(?:[a-z0-9]{20,}+|[A-Z0-9]{20,}+)(?![A-Za-z0-9])"
 WINDOW = 20
-#: Character class: its alphabet and the entropy, in bits a character, from which a window counts.
-CLASSES = {"hex": ("0123456789abcdef", 3.0), "general": ("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/=_-", 3.9)}
-#: Harmless strings: UUIDs, words without digits (also joined by - _ /), dates and times, placeholders.
+#: Character class: its alphabet (without capitals if case says nothing) and the entropy, in bits a character, from
+#: which a window counts.  At least 98 % of random strings of 20 characters of the class have it.
+CLASSES = {
+    "hex": ("0123456789abcdef", 2.9),
+    "one case": ("abcdefghijklmnopqrstuvwxyz0123456789", 3.3),
+    "general": ("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/=_-", 3.5),
+}
+#: Harmless parts between punctuation: UUIDs, numbers, times, and words, also run together LikeThis or with a short number.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    r"|^([A-Z]?[a-z]+|[A-Z]+)([-_/+=]+([A-Z]?[a-z]+|[A-Z]+))*[-_/+=]*$"
-    r"|^\d{4}-\d\d-\d\d|(?i)example|placeholder|x{8}|^([0-9]+[-_/]?)+$"
+    r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|\d++(?:T\d*+Z?)?"
+    r"|[A-Z]*+[a-z]*+(?:[A-Z]++[a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2}|[^A-Za-z]|$)){0,40}+[A-Z]*+\d{0,4}+)(?![A-Za-z0-9])"
 )
 
 
@@ -61,13 +67,18 @@ def _spans(found: Column, kind: str) -> Column:
     )
 
 
+def _harmless(value: Column) -> Column:
+    """Whether nothing but harmless parts and punctuation makes up a string."""
+    return ~F.regexp_replace(value, ALLOWED, "").rlike("[A-Za-z0-9]")
+
+
 def _random_part(match: Column, alphabet: str, least: float, window: int) -> Column:
     """The span from the first to the last window of ``match`` whose entropy is ``least`` or more, or null.
 
     With counts c of the characters in a window of w, the entropy is
     log2(w) - sum(c log2 c) / w; ``bits`` is that sum.
     """
-    chars = F.split(match["value"], "")
+    chars = F.split(F.lower(match["value"]) if alphabet.islower() else match["value"], "")
     # Terms c log2 c for counts 0 to w, so that a step only looks them up.
     terms = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)))
     at_most = window * (math.log2(window) - least)
@@ -96,7 +107,8 @@ def _random_part(match: Column, alphabet: str, least: float, window: int) -> Col
     return F.aggregate(
         F.sequence(F.lit(1), F.length(match["value"])), start, step,
         lambda s: F.when(s["first"].isNotNull(), F.struct(
-            (match["start"] + s["first"] - window).alias("start"), (match["start"] + s["last"]).alias("end"), F.lit("").alias("value"))),
+            (match["start"] + s["first"] - window).alias("start"), (match["start"] + s["last"]).alias("end"),
+            F.substring(match["value"], s["first"] - window + 1, s["last"] - s["first"] + window).alias("value"))),
     )
 
 
@@ -110,19 +122,19 @@ def _scanned(docs: DataFrame, key: Column, text: Column, window: int) -> DataFra
         F.filter(_matches(text, ACCESS), lambda m: m["end"] - m["start"] >= 20).alias("access"),
         # Shorter runs can't pass and needn't be listed: a run of 24 or more is found whole either way.
         _matches(text, "(?<![0-9a-f])[0-9a-f]{24,}").alias("hex"),
-        F.filter(_matches(text, CANDIDATE), lambda m: ~m["value"].rlike(ALLOWED)).alias("candidates"),
+        F.filter(_matches(text, ONE_CASE), lambda m: ~_harmless(m["value"])).alias("one_case"),
+        F.filter(_matches(text, CANDIDATE), lambda m: ~m["value"].rlike("^([a-z0-9]+|[A-Z0-9]+)$") & ~_harmless(m["value"])).alias("general"),
     )
-    parts = {
-        name: F.transform(
-            F.filter("candidates", lambda m: m["value"].rlike("^[0-9a-f]+$") == F.lit(name == "hex")),
-            lambda m: _random_part(m, alphabet, least, window),
-        )
-        for name, (alphabet, least) in CLASSES.items()
-    }
+    is_hex = lambda m: m["value"].rlike("^([0-9a-f]+|[0-9A-F]+)$")
+    candidates = {"hex": F.filter("one_case", is_hex), "one case": F.filter("one_case", lambda m: ~is_hex(m)), "general": F.col("general")}
+    parts = {name: F.transform(candidates[name], lambda m: _random_part(m, *CLASSES[name], window)) for name in CLASSES}
     base = F.concat(*(_spans(F.col(kind), kind) for kind in KINDS[:3]))
     found = found.select("key", F.array_sort(base).alias("base"), F.concat(*parts.values()).alias("random"))
-    within = lambda r: F.exists("base", lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"]))
-    added = F.filter("random", lambda r: r.isNotNull() & ~within(r))
+    found = found.select("key", "base", F.filter("random", lambda r: r.isNotNull() & ~_harmless(r["value"])).alias("random"))
+    inside = lambda r, s: (s["start"] <= r["start"]) & (r["end"] <= s["end"])
+    # A string of one case can lie in a longer random one, which then stands for both.
+    longer = lambda r, s: inside(r, s) & (s["end"] - s["start"] > r["end"] - r["start"])
+    added = F.array_distinct(F.filter("random", lambda r: ~F.exists("base", lambda b: inside(r, b)) & ~F.exists("random", lambda s: longer(r, s))))
     return found.select("key", "base", F.array_sort(F.concat("base", _spans(added, "entropy"))).alias("spans"))
 
 
