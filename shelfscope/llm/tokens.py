@@ -3,7 +3,9 @@
 Words repeat, and a tokenizer that drops white space treats each blank-
 separated word alone.  Such words are encoded once per task process and
 looked up afterwards, which is several times faster than encoding whole
-texts and gives the same ids.
+texts and gives the same ids.  Punctuation at a word's end is encoded apart,
+unless the word holds one of the tokenizer's added tokens, such as
+<|endoftext|>, which must stay whole.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ class TextEncoder:
         self.known: dict[bytes, bytes] = {}
         one = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = one(_PROBE) == [i for word in _PROBE.split() for i in one(word)]
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Added tokens are looked for before words are split, some of them after lower-casing.
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.I)
+        self.by_word &= not any(len(t.split()) != 1 or t != t.strip() for t in added)
         self.letters = self._letters() if self.by_word else {}
         self.plain = re.compile(f"[{''.join(map(chr, self.letters))}]+") if self.letters else re.compile(r"(?!)")
 
@@ -49,7 +55,7 @@ class TextEncoder:
         rest = []
         for word in words:
             text = word.decode()
-            if self.plain.fullmatch(text):
+            if self.plain.fullmatch(text) and not self.added.search(text):
                 ids = [t.id for t in self.tokenizer.model.tokenize(text.translate(self.letters))]
                 self.known[word] = np.array(ids, "<u4").tobytes()
             else:
@@ -67,7 +73,7 @@ class TextEncoder:
         split = [t.split() for t in texts]
         known = self.known
         new = {word for words in split for word in words if word not in known}
-        tails = {word: m.groups() for word in new if (m := _TAIL.match(word))}
+        tails = {word: m.groups() for word in new if (m := _TAIL.match(word)) and not self.added.search(word.decode())}
         parts = {part for pair in tails.values() for part in pair if part not in known}
         self._encode(list((new - tails.keys()) | parts))
         for word, (stem, tail) in tails.items():
