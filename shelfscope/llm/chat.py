@@ -3,7 +3,8 @@
 A conversation among several speakers gives one dialogue per speaker: that
 speaker is the assistant, the others are users called by their names, and
 only the assistant's words are trained on.  Instructions of the system go to
-all.  Long conversations are cut into segments of a bounded number of turns.
+all.  Long conversations are cut into segments of a bounded number of turns;
+each later segment starts with the instructions given before it.
 """
 
 from __future__ import annotations
@@ -31,9 +32,14 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     0: the assistant's words with their end marker.  Turns follow their
     number, then role and text; a null turn comes first, a null role is the
     speaker "unknown", a null text is empty, repeated turns stay.  A
-    conversation with the system alone gives no rows.
+    conversation with the system alone gives no rows, and neither do turns
+    without a conv_id, which belong to no conversation.
+
+    A segment has ``segment_turns`` turns of its own.  Before them stand the
+    system's turns of all earlier segments, untrained, each text once, where
+    it was last given.
     """
-    clean = turns.select(
+    clean = turns.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
@@ -41,6 +47,16 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     segments = placed.groupBy("conv_id", F.floor((F.col("position") - 1) / segment_turns).alias("segment")).agg(
         F.array_sort(F.collect_list(F.struct("position", "role", "text"))).alias("turns")
     )
+    system = placed.where("role = 'system'").groupBy("conv_id", F.floor((F.col("position") - 1) / segment_turns).alias("given"), "role", "text")
+    system = system.agg(F.max("position").alias("position"))
+    earlier = (
+        segments.select("conv_id", "segment").join(system, "conv_id").where("given < segment")
+        .groupBy("conv_id", "segment", "role", "text").agg(F.max("position").alias("position"))
+        .groupBy("conv_id", "segment").agg(F.array_sort(F.collect_list(F.struct("position", "role", "text"))).alias("earlier"))
+    )
+    segments = segments.join(earlier, ["conv_id", "segment"], "left").select(
+        "conv_id", "segment", F.when(F.col("earlier").isNull(), F.col("turns")).otherwise(F.concat("earlier", "turns")).alias("turns")
+    )
     speakers = placed.where("role != 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
 
     def step(state: Column, turn: Column) -> Column:
