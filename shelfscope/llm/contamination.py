@@ -8,8 +8,9 @@ hash hit is verified word by word, and every document word inside an
 occurrence is hit.
 
 A benchmark is small next to a corpus, but nothing guarantees it: its size
-is summed first, and a benchmark over ``slice_bytes`` is broadcast and
-scanned in several slices of about that size, whose hits are merged.
+is summed first, and a benchmark over ``slice_bytes`` is broadcast in several
+slices of about that size.  Each row meets all of them in turn and gathers its
+hits, so the rows are the same however many slices there are.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.columns import id_and_bytes, slices, text_bytes
+from shelfscope.llm.columns import SLICE_ROWS, id_and_bytes, text_bytes
 
 #: Benchmark text whose windows are broadcast together, in bytes.
 SLICE_BYTES = 32 << 20
@@ -115,32 +115,30 @@ def find_contamination(
 
     A null or empty text has no words and no hits.  Items repeated in the
     benchmark count once; items without an id mark words but are not listed.
-    Ids of documents are taken to be unique.
+    Every row is judged by its own text and returned, whatever its id.
     """
-    source = id_and_bytes(docs, id_col, text_col)
-    parts = []
-    for windows in window_sets(benchmark, window, item_col, text_col, slice_bytes):
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=windows) -> Iterator[pa.RecordBatch]:
-            for ids, texts in slices(batches):
-                words = [words_of(t) for t in texts]
-                hits = [shared.value.hits(w) for w in words]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids, pa.int64()),
-                        pa.array([len(w) for w in words], pa.int64()),
-                        pa.array([h for h, _ in hits], pa.list_(pa.int32())),
-                        pa.array([sorted(i for i in x if i is not None) for _, x in hits], pa.list_(pa.string())),
-                    ],
-                    ["doc_id", "n_words", "hit_words", "items"],
-                )
-
-        parts.append(source.mapInArrow(scan, "doc_id long, n_words long, hit_words array<int>, items array<string>"))
-    if len(parts) == 1:
-        return parts[0]
-    found = reduce(DataFrame.unionByName, parts)
-    merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged("hit_words"), merged("items"))
+    names, types = ["doc_id", "n_words", "hit_words", "items"], [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string())]
+    schema = "doc_id long, n_words long, hit_words array<int>, items array<string>"
+    found = id_and_bytes(docs, id_col, text_col)
+    sets = list(window_sets(benchmark, window, item_col, text_col, slice_bytes))
+    for k, windows in enumerate(sets):
+
+        def scan(batches: Iterator[pa.RecordBatch], shared=windows, first=k == 0, last=k == len(sets) - 1) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in (batch.slice(start, SLICE_ROWS) for start in range(0, batch.num_rows, SLICE_ROWS)):
+                    ids, texts, *before = (c.to_pylist() for c in part.columns)
+                    words = [words_of(t) for t in texts]
+                    hits = [shared.value.hits(w) for w in words]
+                    at, items = [h for h, _ in hits], [sorted(i for i in x if i is not None) for _, x in hits]
+                    if not first:
+                        at = [np.union1d(np.array(a, np.int64), b) for a, b in zip(before[1], at)]
+                        items = [sorted({*a, *b}) for a, b in zip(before[2], items)]
+                    columns = [pa.array(c, t) for c, t in zip((ids, [len(w) for w in words], at, items), types)]
+                    # The text goes on to the next slice only.
+                    yield pa.RecordBatch.from_arrays(columns if last else [columns[0], part.column(1), *columns[1:]], names if last else [names[0], "data", *names[1:]])
+
+        found = found.mapInArrow(scan, schema if k == len(sets) - 1 else schema.replace("doc_id long,", "doc_id long, data binary,"))
+    return found
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
