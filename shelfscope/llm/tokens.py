@@ -35,6 +35,7 @@ class TextEncoder:
         self.by_word &= not any(len(t.split()) != 1 or t != t.strip() for t in added)
         self.letters = self._letters() if self.by_word else {}
         self.plain = re.compile(f"[{''.join(map(chr, self.letters))}]+") if self.letters else re.compile(r"(?!)")
+        self.plain_added = any(map(self.plain.fullmatch, added))
 
     def _letters(self) -> dict[int, str]:
         """Latin letters that the tokenizer maps one by one before merging, with their images."""
@@ -55,7 +56,7 @@ class TextEncoder:
         rest = []
         for word in words:
             text = word.decode()
-            if self.plain.fullmatch(text) and not self.added.search(text):
+            if self.plain.fullmatch(text) and not (self.plain_added and self.added.search(text)):
                 ids = [t.id for t in self.tokenizer.model.tokenize(text.translate(self.letters))]
                 self.known[word] = np.array(ids, "<u4").tobytes()
             else:
