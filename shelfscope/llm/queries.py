@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import archives, chat, contamination, extraction, packing, quality, repeats, secrets, simhash, topk
+from shelfscope.llm import alignment, archives, chat, contamination, extraction, packing, quality, repeats, secrets, simhash, topk
 from shelfscope.storage import checkpoint_dir
 
 #: Documents that score less are taken to be of low quality.
@@ -24,9 +24,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    """The tokenizer file used when none is named, from the folder in TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The tokenizer file used when none is named."""
+    return _tokenizer("word_bpe_49k.json")
 
 
 def _hex64(value: str) -> F.Column:
@@ -107,3 +112,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of two tokenizers match, and how common their links are in all documents."""
+    found = alignment.align_tokenizers(_table(spark, folder, "documents"), *map(_tokenizer, ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    support = alignment.with_link_support(found.withColumn("groups_sha256", digest).drop("groups"))
+    return support.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
