@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import alignment, archives, chat, contamination, extraction, packing, quality, repeats, secrets, simhash, topk
+from shelfscope.llm import alignment, archives, chat, contamination, extraction, licences, packing, quality, repeats, secrets, simhash, topk
 from shelfscope.storage import checkpoint_dir
 
 #: Documents that score less are taken to be of low quality.
@@ -120,3 +120,16 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     support = alignment.with_link_support(found.withColumn("groups_sha256", digest).drop("groups"))
     return support.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where licences are named, and the labels of all names and notices in it."""
+    found = licences.find_licences(_table(spark, folder, "documents"))
+    labels = lambda column: F.array_join(F.array_sort(F.array_distinct(column)), ",")
+    everything = F.concat("names", "notices")
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start").alias("first_word"), F.array_max("names.start").alias("last_word"),
+        labels(F.col("names.label")).alias("base_labels"), labels(everything["label"]).alias("labels"),
+        F.coalesce(F.array_max(everything["share"]), F.lit(0.0)).alias("score"),
+    )
