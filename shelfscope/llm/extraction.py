@@ -9,14 +9,18 @@ pass gives them the label of the nearest decided blocks.
 Article elements are a hint, no more: where they hold most of a page's text,
 a block inside them needs fewer stop words and one outside more text, and
 undecided blocks look for neighbours on their own side of the article's edge.
+There, a block without stop words, such as a table row, is left to its
+neighbours too, unless it sells something.
 Text in a language whose stop words are not known is judged by length.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,6 +61,14 @@ BREAKS = HOLDERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote p
 VOID = frozenset("br hr img input meta link source wbr area base col embed track".split())
 #: Blocks that are no running text, so that their stop words say nothing.
 LABELS = frozenset("h1 h2 h3 h4 h5 h6 pre dt th td caption figcaption".split())
+#: Words of advertisements in the languages above; a block with few stop words and two of them is one.
+SALES_WORDS = frozenset(
+    "buy cheap cheapest click coupon deal deals discount free offer offers order price prices sale save shipping shop subscribe today worldwide "
+    "achetez gratuit livraison promo promotion remise soldes "
+    "angebot angebote bestellen gratis günstig kaufen kostenlos rabatt versand "
+    "barato compra compre descuento envío oferta ofertas rebajas "
+    "acquista offerta sconto spedizione desconto frete aanbieding bestel korting verzending".split()
+)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _LATIN = re.compile(r"[A-Za-z\u00C0-\u024F\u1E00-\u1EFF]")
 #: Characters of scripts written without blanks, which say about as much as three Latin letters.
@@ -83,44 +95,68 @@ class Block:
         self.linked = self.link_chars > MOST_LINKS * len(self.text)
         words = _LETTERS.findall(self.text.lower())
         self.words, self.stops = len(words), sum(w in STOP_WORDS for w in words)
+        self.sells = len(SALES_WORDS.intersection(words)) > 1
         self.latin = 2 * len(_LATIN.findall(self.text)) >= sum(map(len, words))
 
 
+class Place(NamedTuple):
+    """What the open elements say about text at a place."""
+
+    hidden: bool = False
+    in_article: bool = False
+    framed: bool = False  # in a frame inside the innermost article, if there is one
+    any_frame: bool = False
+    article_framed: bool = False
+    in_main: bool = False
+
+    def inside(self, tag: str, kind: str) -> Place:
+        """The place inside a further element."""
+        article, frame = kind == "article", kind == "frame"
+        return Place(
+            self.hidden or kind == "hidden", self.in_article or article, frame or self.framed and not article, self.any_frame or frame,
+            self.any_frame if article else self.article_framed, self.in_main or tag == "main",
+        )
+
+
 class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []  # holders around the current place: tag and kind
+        self.open: list[tuple[str, Place]] = []  # holders around the current place
+        self.count: Counter[str] = Counter()  # how many of them have each tag
         self.parts: list[str] = []
         self.links = self.link_chars = 0
         self.label = False
-        self.state()
 
-    def state(self):
-        """What the open holders say about text here."""
-        kinds = [kind for _, kind in self.open]
-        self.hidden, self.in_article = "hidden" in kinds, "article" in kinds
-        # An article ends the frames around it, but not those inside it.
-        start = len(kinds) - kinds[::-1].index("article") if self.in_article else 0
-        self.framed = "frame" in kinds[start:]
-        self.enclosed = "frame" in kinds[:start] and all(tag != "main" for tag, _ in self.open)
+    @property
+    def place(self) -> Place:
+        return self.open[-1][1] if self.open else Place()
+
+    def close_holder(self, tag: str):
+        """Leave the innermost element ``tag`` and all that is open in it."""
+        while self.count[tag]:
+            name = self.open.pop()[0]
+            self.count[name] -= 1
+            if name == tag:
+                return
 
     def end_block(self):
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, self.link_chars, self.framed, self.in_article, self.enclosed, self.label))
+            at = self.place
+            self.blocks.append(Block(text, self.link_chars, at.framed, at.in_article, at.article_framed and not at.in_main, self.label))
         self.parts, self.link_chars = [], 0
 
     def end_head(self):
         """Leave the head, whose end tag is optional, and what is still open in it."""
         self.end_block()
-        del self.open[[tag for tag, _ in self.open].index("head") :]
-        self.state()
+        while self.count["head"]:
+            self.close_holder("head")
 
     def in_head(self) -> bool:
         return bool(self.open) and self.open[-1][0] == "head"
 
     def handle_starttag(self, tag, attrs):
-        if self.in_head() and tag not in HEAD_PARTS or tag == "body" and any(name == "head" for name, _ in self.open):
+        if self.in_head() and tag not in HEAD_PARTS or tag == "body" and self.count["head"]:
             self.end_head()
         if tag == "br":
             self.parts.append(" ")
@@ -132,7 +168,8 @@ class _Blocks(HTMLParser):
         if tag not in HOLDERS or tag in VOID:
             return
         names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().replace("_", "-").split()}
-        if self.in_article:
+        in_article = self.place.in_article
+        if in_article:
             names.discard("header")  # the article's own, with its title
         named = bool(names & FRAME_NAMES)
         if tag in HIDDEN:
@@ -140,9 +177,9 @@ class _Blocks(HTMLParser):
         elif tag == "main" or tag == "article" and not named:
             kind = "article"
         else:
-            kind = "frame" if named or tag in FRAME or tag == "header" and not self.in_article else ""
-        self.open.append((tag, kind))
-        self.state()
+            kind = "frame" if named or tag in FRAME or tag == "header" and not in_article else ""
+        self.open.append((tag, self.place.inside(tag, kind)))
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag == "br" or tag in VOID:
@@ -154,15 +191,12 @@ class _Blocks(HTMLParser):
         if tag in BREAKS:
             self.end_block()
             self.label = False
-        if any(tag == name for name, _ in self.open):
-            while self.open.pop()[0] != tag:
-                pass
-            self.state()
+        self.close_holder(tag)
 
     def handle_data(self, data):
         if self.in_head() and data.strip():
             self.end_head()
-        if not self.hidden:
+        if not self.place.hidden:
             self.parts.append(data)
             self.link_chars += len(data.strip()) * self.links
 
@@ -193,9 +227,7 @@ def _first_pass(block: Block, led: bool, known: bool) -> bool | None:
     density = block.stops / max(1, block.words)
     if density >= DENSE and block.size >= least or density >= SPARSE and (inside or block.size >= LONG):
         return True
-    # Inside an article, a sentence with a stop word or a text with some is left to its neighbours.
-    weak = inside and (density >= SPARSE / 2 or block.stops > 0 and block.size < LONG)
-    return None if density >= SPARSE or weak else False
+    return None if density >= SPARSE or inside and not block.sells else False
 
 
 def _second_pass(first: list[bool | None], default: bool) -> list[bool]:
