@@ -45,7 +45,7 @@ class _Buckets(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= _KNOWN_WORDS:
             self.clear()
-        shape = _RUN.sub(rb"\1", word.translate(_SHAPE)[:64])
+        shape = _RUN.sub(rb"\1", word.translate(_SHAPE))
         found = self[word] = (zlib.crc32(word.lower()) % _WORD_BUCKETS) * _SHAPE_BUCKETS + zlib.crc32(shape) % _SHAPE_BUCKETS
         return found
 
@@ -92,12 +92,12 @@ class NeighbourModel:
     neighbours: int
 
     @classmethod
-    def fit(cls, texts: list[bytes], labels: list[int], latent: int = LATENT, neighbours: int = NEIGHBOURS):
-        counts = np.array([terms(t) for t in texts], np.float32).reshape(-1, DIMENSIONS)
-        weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    def fit(cls, counts: np.ndarray, labels: list[int], latent: int = LATENT, neighbours: int = NEIGHBOURS):
+        """Fit on the term counts of labelled documents, one row each."""
+        weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         rows = _unit(counts * weights)
         # Truncated decomposition by power iteration from a fixed start.
-        start = np.random.default_rng(0).standard_normal((DIMENSIONS, min(latent, max(1, len(texts)))), np.float32)
+        start = np.random.default_rng(0).standard_normal((DIMENSIONS, min(latent, max(1, len(counts)))), np.float32)
         axes = np.linalg.qr(start)[0]
         for _ in range(6):
             axes = np.linalg.qr(rows.T @ (rows @ axes))[0]
@@ -125,13 +125,25 @@ def held_out(doc_id) -> F.Column:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> NeighbourModel:
-    """Fit on at most ``sample_rows`` labelled documents outside the held-out fifth, chosen by a hash of their ids."""
+    """Fit on at most ``sample_rows`` labelled documents outside the held-out fifth, chosen by a hash of their ids.
+
+    Only their term counts, of a fixed size each, reach the driver.
+    """
     usable = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     texts = id_and_bytes(docs, "doc_id", "text")
-    rows = texts.join(F.broadcast(chosen), texts["id"] == chosen["doc_id"]).select("id", "data", "quality").collect()
-    rows.sort(key=lambda r: (r.id, r.quality))
-    return NeighbourModel.fit([bytes(r.data) for r in rows], [int(r.quality) for r in rows])
+
+
+    @F.arrow_udf("binary")
+    def counted(data: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(terms(t.as_py()).tobytes()) for t in data], pa.binary())
+
+    found = texts.join(F.broadcast(chosen), texts["id"] == chosen["doc_id"])
+    # Repeated rows of an id count once, so that the sample stays within its bound.
+    rows = found.select("id", "quality", counted("data").alias("counts")).groupBy("id").agg(F.min(F.struct("quality", "counts")).alias("row"))
+    rows = sorted(rows.collect(), key=lambda r: r.id)
+    counts = np.frombuffer(b"".join(zlib.decompress(r.row.counts) for r in rows), np.float32).reshape(-1, DIMENSIONS)
+    return NeighbourModel.fit(counts, [int(r.row.quality) for r in rows])
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:

@@ -5,8 +5,9 @@ name, access key ids, and long runs of hexadecimal digits.  The scan adds
 strings that look random: a window slides over every long unbroken string,
 and where the Shannon entropy of its characters is high for the string's
 character class (hexadecimal, letters of one case with digits as in base32,
-or general), the windows are reported as one span.  The entropy is kept up to date from the counts of the character that
-enters and the one that leaves.  An allow-list suppresses added spans that
+or general), the windows are reported as one span.  The entropy is kept up to
+date from the counts of the character that enters and the one that leaves, so
+the time grows in proportion to the string.  An allow-list suppresses added spans that
 consist of nothing but harmless parts, such as UUIDs and plain words.
 """
 
@@ -27,6 +28,7 @@ CANDIDATE = "[A-Za-z0-9+/=_-]{20,}"
 #: Those with letters of one case, also inside longer strings joined by punctuation.
 ONE_CASE = "(?<![A-Za-z0-9])(?:[a-z0-9]{20,}+|[A-Z0-9]{20,}+)(?![A-Za-z0-9])"
 WINDOW = 20
+_UNIT = 1 << 32  # units of a bit
 #: Character class: its alphabet (without capitals if case says nothing) and the entropy, in bits a character, from
 #: which a window counts.  At least 98 % of random strings of 20 characters of the class have it.
 CLASSES = {
@@ -34,10 +36,14 @@ CLASSES = {
     "one case": ("abcdefghijklmnopqrstuvwxyz0123456789", 3.3),
     "general": ("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/=_-", 3.5),
 }
-#: Harmless parts between punctuation: UUIDs, numbers, times, and words, also run together LikeThis or with a short number.
+#: What is removed in turn to see whether a string is harmless.  UUIDs go first.  Where words run together LikeThis, a
+#: mark is set between them, and words after a mark go, if they are long enough for one.  Then numbers, times and words
+#: go, also those with an abbreviation or a short number at their end.
 ALLOWED = (
-    r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|\d++(?:T\d*+Z?)?"
-    r"|[A-Z]*+[a-z]*+(?:[A-Z]++[a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2}|[^A-Za-z]|$)){0,40}+[A-Z]*+\d{0,4}+)(?![A-Za-z0-9])"
+    ("(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])", ""),
+    ("(?<=[a-z])(?=[A-Z])", "~"),
+    ("~(?:[A-Z]++[a-z]{2,}+|[A-Z][a-z](?=~[A-Z][a-z]{2}|[^A-Za-z~]|$))", ""),
+    (r"(?<![A-Za-z0-9~])(?:\d++(?:T\d*+Z?)?|[A-Z]*+[a-z]*+(?:~[A-Z]++)?\d{0,4}+)(?![A-Za-z0-9~])", ""),
 )
 
 
@@ -69,43 +75,52 @@ def _spans(found: Column, kind: str) -> Column:
 
 def _harmless(value: Column) -> Column:
     """Whether nothing but harmless parts and punctuation makes up a string."""
-    return ~F.regexp_replace(value, ALLOWED, "").rlike("[A-Za-z0-9]")
+    for pattern, mark in ALLOWED:
+        value = F.regexp_replace(value, pattern, mark)
+    return ~value.rlike("[A-Za-z0-9]")
 
 
 def _random_part(match: Column, alphabet: str, least: float, window: int) -> Column:
     """The span from the first to the last window of ``match`` whose entropy is ``least`` or more, or null.
 
     With counts c of the characters in a window of w, the entropy is
-    log2(w) - sum(c log2 c) / w; ``bits`` is that sum.
+    log2(w) - sum(c log2 c) / w; ``bits`` is that sum, in whole units so that
+    it stays exact along strings of any length.  The counts are the characters
+    of a short text, one for each of the alphabet, so that a step replaces two
+    of them.
     """
-    chars = F.split(F.lower(match["value"]) if alphabet.islower() else match["value"], "")
+    value = F.lower(match["value"]) if alphabet.islower() else match["value"]
+    entering = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(alphabet), c) + 1)
+    leaving = F.concat(F.array_repeat(F.lit(0), window), entering)
+    moves = F.zip_with(entering, F.slice(leaving, 1, F.length(value)), lambda new, old: F.struct(new.alias("new"), old.alias("old")))
     # Terms c log2 c for counts 0 to w, so that a step only looks them up.
-    terms = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)))
-    at_most = window * (math.log2(window) - least)
+    terms = F.array(*(F.lit(round(_UNIT * c * math.log2(c)) if c else 0).cast("long") for c in range(window + 1)))
+    at_most = round(_UNIT * window * (math.log2(window) - least)) + window
+    zero = ord("0")
     start = F.struct(
-        F.array_repeat(F.lit(0), len(alphabet) + 1).alias("counts"), F.lit(0.0).alias("bits"),
+        F.lit("0" * (len(alphabet) + 1)).alias("counts"), F.lit(0).cast("long").alias("bits"), F.lit(0).alias("at"),
         F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"),
     )
-    index = lambda c: F.instr(F.lit(alphabet), c)
-
-    def step(state: Column, i: Column) -> Column:
-        new = index(F.element_at(chars, i))
-        old = F.when(i > window, index(F.element_at(chars, F.greatest(i - window, F.lit(1))))).otherwise(F.lit(-1))
-        change = lambda count, k: count + F.when(k == new, 1).otherwise(0) - F.when(k == old, 1).otherwise(0)
-        term = lambda count: F.element_at(terms, count + 1)
-        count_in, count_out = F.element_at(state["counts"], new + 1), F.element_at(state["counts"], F.greatest(old, F.lit(0)) + 1)
-        bits = state["bits"] + F.when(new == old, 0.0).otherwise(
-            term(count_in + 1) - term(count_in) + F.when(old >= 0, term(count_out - 1) - term(count_out)).otherwise(0.0)
-        )
-        high = (i >= window) & (bits <= F.lit(at_most + 1e-9))
+
+    def step(state: Column, move: Column) -> Column:
+        new, old, at = move["new"], move["old"], state["at"] + 1
+        count = lambda k: F.ascii(F.substring(state["counts"], k, F.lit(1))) - zero
+        term = lambda n: F.element_at(terms, n + 1)
+        put = lambda counts, k, n: F.overlay(counts, F.char(n + zero), k, F.lit(1))
+        more = put(state["counts"], new, count(new) + 1)
+        gain = term(count(new) + 1) - term(count(new))
+        loss = F.when(old > 0, term(count(old)) - term(count(old) - 1)).otherwise(0)
+        bits = state["bits"] + F.when(new == old, 0).otherwise(gain - loss)
+        high = (at >= window) & (bits <= at_most)
         return F.struct(
-            F.transform(state["counts"], change).alias("counts"), bits.alias("bits"),
-            F.when(high, F.coalesce(state["first"], i)).otherwise(state["first"]).alias("first"),
-            F.when(high, i).otherwise(state["last"]).alias("last"),
+            F.when(new == old, state["counts"]).when(old > 0, put(more, old, count(old) - 1)).otherwise(more).alias("counts"),
+            bits.alias("bits"), at.alias("at"),
+            F.when(high, F.coalesce(state["first"], at)).otherwise(state["first"]).alias("first"),
+            F.when(high, at).otherwise(state["last"]).alias("last"),
         )
 
     return F.aggregate(
-        F.sequence(F.lit(1), F.length(match["value"])), start, step,
+        moves, start, step,
         lambda s: F.when(s["first"].isNotNull(), F.struct(
             (match["start"] + s["first"] - window).alias("start"), (match["start"] + s["last"]).alias("end"),
             F.substring(match["value"], s["first"] - window + 1, s["last"] - s["first"] + window).alias("value"))),
