@@ -186,10 +186,13 @@ def json_object_keys(text: Column) -> Column:
     """The keys of a text that is exactly one JSON object, else NULL.
 
     Spark's own function reads the first object and ignores what follows.
-    Text that parses both as an array element and as a value is one value.
+    Text that parses both as an array element and as a value is one value;
+    only its syntax is checked, so an object may repeat a key.
     """
-    parses = lambda before, after: F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))).isNotNull()
-    return F.when(parses("[", "]") & parses('{"x":', "}"), F.json_object_keys(text))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict), 0)
+    value = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x string", strict)["x"]
+    return F.when(element.isNotNull() & value.isNotNull(), F.json_object_keys(text))
 
 
 def preferred_seller_names(preferred_sellers: DataFrame) -> DataFrame:

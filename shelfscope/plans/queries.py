@@ -17,11 +17,17 @@ from shelfscope.operators import market
 from shelfscope.operators.product import preferred_seller_names as _seller_names
 from shelfscope.operators.validation import validate_report_inputs as _validate
 from shelfscope.plans.pipeline import ReportPipeline
+from shelfscope.plans.batch import build_report_batch
+from shelfscope.plans.report import brand_report as _brand_report
+from shelfscope.plans.report import report_document_cells as _document_cells
 from shelfscope.plans.report import report_documents
 from shelfscope.sources.tables import load_report_tables, read_table
 from shelfscope.storage import new_folder
 from shelfscope.streaming.history import read_feed, read_market_history, start_market_history
 
+#: Fixed, so that repeated runs give the same documents.
+FIRST_REPORT_AT = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
+
 
 def pipeline(spark: SparkSession, folder: str) -> ReportPipeline:
     """A report pipeline over the inputs and requests stored under ``folder``."""
@@ -220,6 +226,24 @@ def brand_reports(
     return report_documents(ReportPipeline(tables, store_aggregates=True), when)
 
 
+def brand_report(spark: SparkSession, folder: str, generated_at: dt.datetime = FIRST_REPORT_AT) -> DataFrame:
+    """The report document of the request with the smallest id."""
+    tables = load_report_tables(spark, folder)
+    first = tables.report_requests.orderBy("request_id").first()
+    args = (first[c] for c in ("client_id", "as_of", "period_start", "category", "brand", "channel_id"))
+    return _brand_report(tables, *args, generated_at)
+
+
+def brand_report_batch(spark: SparkSession, folder: str, generated_at: dt.datetime = FIRST_REPORT_AT) -> DataFrame:
+    """The report document of every request, written restartably to a new folder in the checkpoint folder."""
+    return build_report_batch(spark, folder, new_folder(spark, "brand-reports"), generated_at)
+
+
+def report_document_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The report documents of all requests, with one row per value."""
+    return _document_cells(brand_reports(spark, folder))
+
+
 def brand_share_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The brand's share of the category's units on each day of the current period."""
     return pipeline(spark, folder).brand_share_trend()

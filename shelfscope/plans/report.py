@@ -28,6 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.documents import document_cells
 from shelfscope.plans.pipeline import ReportPipeline
 from shelfscope.sources.tables import ReportTables
 
@@ -74,6 +75,30 @@ SECTIONS: dict[str, list[tuple[str, str, list[tuple[str, str]] | None]]] = {
 }
 CHANNEL_ARRAY = ("channel_details", "channel_details", None)
 
+#: The keys that identify the objects of an array, in the order that tells them apart.
+ARRAY_KEYS = {
+    "sec1_ms_top_brand_ranks": ["brand"],
+    "sec1_ms_date_wise_brands": ["crawl_date", "brand"],
+    "sec1_sov_top_brand_ranks": ["brand"],
+    "sec1_sov_date_wise_brands": ["crawl_date", "brand"],
+    "category_waterfall_data": ["brand"],
+    "subcat_waterfall_data": ["sub_category"],
+    "section2_subcat_firstbox": ["name"],
+    "section2_subcat_firstbox_datechart": ["sub_category", "crawl_date"],
+    "sec2_brand_wise_rank": ["sub_category", "brand"],
+    "dq_sub_cat": ["sub_category"],
+    "top_products": ["curr_bsr", "curr_org_impr", "prev_org_impr", "curr_paid_impr", "prev_paid_impr"],
+}
+
+
+def report_document_cells(documents: DataFrame) -> DataFrame:
+    """Report documents (request_id, report) with one row per value, to compare them exactly.
+
+    The time of generation is left out, since it differs between runs.
+    """
+    cells = document_cells(documents, "request_id", "report", ARRAY_KEYS)
+    return cells.where((F.col("path") != "") | (F.col("field") != "report_generated_at"))
+
 
 def _tagged(df: DataFrame, fields: list[tuple[str, str]] | None, key: str) -> DataFrame:
     """Rows of ``df`` as ``(request_id, key, obj)``, ``obj`` the row as a JSON object."""

@@ -30,11 +30,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path for a new folder that all executors share.
-
-    It lies in the checkpoint folder or, without one, in the SQL warehouse.
-    """
-    place = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """A path for a new folder that all executors share, in the checkpoint folder."""
+    place = checkpoint_dir(spark)
+    if place is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{place}/{name}-{uuid.uuid4().hex}"
 
 

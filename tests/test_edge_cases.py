@@ -10,6 +10,7 @@ import pytest
 
 from shelfscope.plans.pipeline import ReportPipeline
 from shelfscope.plans.report import brand_report
+from shelfscope.operators.product import preferred_seller_names
 from shelfscope.operators.validation import validate_report_inputs
 from tests.builders import (
     AS_OF,
@@ -309,3 +310,12 @@ def test_seller_lists_that_are_not_exactly_one_json_object_are_reported(spark):
     )
     bad = violations.where("rule = 'bad_seller_json'").collect()
     assert sorted(r["item"] for r in bad) == ["1", "2", "3", "4"]
+
+
+def test_seller_lists_may_repeat_a_key(spark):
+    # made-up seller lists, the last ones no JSON objects
+    lists = ['{"Amazon":1,"Amazon":2,"Bob":3}', '{"Eve":1} {"Mal":2}', "{'Ann':1}", '{"Tim":1', '["Sue"]', '{"Una":1}]']
+    t = world(spark, [], [], sellers=[(n + 1, text) for n, text in enumerate(lists)])
+    assert rows(preferred_seller_names(t.preferred_sellers), "client_id", "seller") == [(1, "amazon"), (1, "bob")]
+    found = validate_report_inputs(t.client_master, t.channel_country_domain_mapping, t.preferred_sellers, t.report_requests)
+    assert {r.item for r in found.collect() if r.rule == "bad_seller_json"} == {"2", "3", "4", "5", "6"}

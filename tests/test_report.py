@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from shelfscope.plans import batch
 from shelfscope.plans.batch import read_report_documents, write_report_batch
 from shelfscope.plans.report import SECTIONS, brand_report
 from shelfscope.sources import load_report_tables
@@ -90,3 +91,26 @@ def test_every_odd_request_gets_a_parseable_document(spark, data_dir):
         assert len(doc["section_1"]["sec1_ms_discreet_values"]) == 1
         top = doc["section_3"]["top_products"] or []
         assert len({p["sku"] for p in top}) <= 5
+
+
+def test_stopped_run_keeps_its_finished_parts(monkeypatch, spark, tables, scratch):
+    out = os.path.join(scratch, "parts")
+    build, built = batch.report_documents, []
+
+    def stopping(pipeline, when):
+        if len(built) == 2:
+            raise RuntimeError("stopped for the test")
+        built.append({r.request_id for r in pipeline.requests.collect()})
+        return build(pipeline, when)
+
+    monkeypatch.setattr(batch, "report_documents", stopping)
+    with pytest.raises(RuntimeError):
+        write_report_batch(tables, out, WHEN, part_requests=2)
+    kept = {r.request_id: r.report for r in read_report_documents(spark, out).collect()}
+    assert set(kept) == built[0] | built[1] and len(kept) == len(built[0]) + len(built[1])
+
+    monkeypatch.setattr(batch, "report_documents", lambda pipeline, when: built.append({r.request_id for r in pipeline.requests.collect()}) or build(pipeline, when))
+    found = {r.request_id: r.report for r in write_report_batch(tables, out, WHEN).collect()}
+    everything = {r.request_id for r in tables.report_requests.collect()}
+    assert built[2] == everything - set(kept) and set(found) == everything
+    assert all(found[i] == report for i, report in kept.items())
