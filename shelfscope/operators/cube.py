@@ -20,19 +20,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.operators.days import SCORES
 from shelfscope.operators.scope import SLICE, fan_out
 
-SCORES = ["dq_score", "visibility_score", "availability_score", "buyability_score", "pricing_score"]
 
-
-def market_cube(ctx: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
+def market_cube(ctx: DataFrame, days_by_slice: DataFrame) -> DataFrame:
     """Per request, brand, sub-category and day: units, revenue and impressions.
 
     ``own`` marks the request's own brand (exact, case-sensitive match of the
     argument against the normalised fact brand; a NULL brand is never own).
     """
-    daily = facts_by_slice.groupBy(*SLICE, "brand", "sub_category", "crawl_date").agg(
-        F.sum("upd").alias("units"),
+    daily = days_by_slice.groupBy(*SLICE, "brand", "sub_category", "crawl_date").agg(
+        F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
         F.sum("organic_impressions").alias("organic"),
         F.sum("paid_impressions").alias("paid"),
@@ -72,42 +71,29 @@ def own_rows(by_signature: DataFrame, requests: DataFrame) -> DataFrame:
 SKU_GROUP = [*SLICE, "sku", "sku_title", "brand", "sub_category"]
 
 
-def _zero_sum(c: Column) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0))
-
-
-def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-
-
 def _daily_measures() -> dict[str, Column]:
-    """Per product and day: the additive measures every report period sums."""
-    has_rank = F.col("bsr_2").isNotNull()
-    measures = {}
+    """Per product and day: the additive measures every report period sums, by the columns that hold them."""
+    columns = {
+        "organic": "organic_impressions",
+        "paid": "paid_impressions",
+        "units": "units",
+        "units_ranked": "ranked_units",
+        "price_sum": "price_total",
+        "rows": "crawl_rows",
+        "unavailable": "unavailable_rows",
+        "availability_known": "availability_rows",
+        "bb_total": "held_rows",
+        "bb_authorised": "authorised_rows",
+        "ranked_rows": "ranked_rows",
+        "rating_sum": "rating_total",
+        "rating_n": "rating_rows",
+    }
     for s in SCORES:
-        measures[f"sum_{s}"] = _zero_sum(F.col(s))
-        measures[f"n_{s}"] = F.count(s)
-    measures.update(
-        {
-            "organic": _zero_sum(F.col("organic_impressions")),
-            "paid": _zero_sum(F.col("paid_impressions")),
-            "units": _zero_sum(F.col("upd")),
-            "units_ranked": _zero_sum(F.when(has_rank, F.col("upd"))),
-            "price_sum": _zero_sum(F.col("price")),
-            "rows": F.count(F.lit(1)),
-            "unavailable": _count_if(F.col("availability") == "unavailable"),
-            "availability_known": F.count("availability"),
-            "bb_total": F.count("buybox"),
-            "bb_authorised": _count_if(F.col("buybox").isNotNull() & F.col("bb_authorised")),
-            "ranked_rows": F.count("bsr_2"),
-            "rating_sum": _zero_sum(F.col("rating")),
-            "rating_n": F.count("rating"),
-        }
-    )
-    return measures
+        columns |= {f"sum_{s}": f"{s}_total", f"n_{s}": f"{s}_rows"}
+    return {name: F.sum(column) for name, column in columns.items()}
 
 
-def sku_profiles(facts_by_slice: DataFrame) -> DataFrame:
+def sku_profiles(days_by_slice: DataFrame) -> DataFrame:
     """Per product of a slice: its measures summed from its first day up to each day.
 
     ``days`` is an array with one element per day from the product's first
@@ -123,7 +109,7 @@ def sku_profiles(facts_by_slice: DataFrame) -> DataFrame:
     """
     measures = _daily_measures()
     # one shuffle by product serves the daily sums, the running window and the arrays
-    by_product = facts_by_slice.repartition(*SKU_GROUP)
+    by_product = days_by_slice.repartition(*SKU_GROUP)
     daily = by_product.groupBy(*SKU_GROUP, "crawl_date").agg(
         *[expr.alias(name) for name, expr in measures.items()],
         F.max("rating_count").alias("day_rating_count"),
@@ -255,7 +241,7 @@ def sku_summary_from_profiles(signatures: DataFrame, profiles: DataFrame) -> Dat
 _WINDOW_ONLY = ("ranked_rows", "rating_sum", "rating_n")
 
 
-def sku_summary(signatures: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
+def sku_summary(signatures: DataFrame, days_by_slice: DataFrame) -> DataFrame:
     """Per signature and (sku, sku_title, brand, sub_category): period sums and counts.
 
     ``signatures`` is a request context with one row per signature, whose
@@ -265,9 +251,9 @@ def sku_summary(signatures: DataFrame, facts_by_slice: DataFrame) -> DataFrame:
     Prefix ``cur_``/``prev_`` is the period; ``win_`` is the whole WINDOW.
     ``*_sum_<score>``/``*_n_<score>`` are sums and non-NULL counts of a score;
     ``*_rows`` counts fact rows; ``*_units_ranked`` sums units on rows with a
-    best-seller rank.  Needs ``bb_authorised`` on the facts.
+    best-seller rank.  ``days_by_slice`` is a ``scope.slice_days``.
     """
-    return sku_summary_from_profiles(signatures, sku_profiles(facts_by_slice))
+    return sku_summary_from_profiles(signatures, sku_profiles(days_by_slice))
 
 
 def sku_totals(summary: DataFrame) -> DataFrame:

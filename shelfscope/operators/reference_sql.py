@@ -712,3 +712,36 @@ REFERENCE_SQL: dict[str, str] = {
     "unauthorised_sellers": UNAUTHORISED_SELLERS_SQL,
     "competitor_prices": COMPETITOR_PRICES_SQL,
 }
+
+PRODUCT_DAY_HISTORY_SQL = """
+WITH held AS (
+  SELECT client_id, channel_id, sku, crawl_date, trim(lower(buybox), ' ') AS seller, count(*) AS held
+  FROM sku_analytics WHERE buybox IS NOT NULL GROUP BY ALL
+), lists AS (
+  SELECT client_id, channel_id, sku, crawl_date, string_agg(seller || '=' || held, ';' ORDER BY encode(seller)) AS sellers
+  FROM held GROUP BY ALL
+), days AS (
+  SELECT client_id, channel_id, sku, crawl_date,
+    count(*) AS crawl_rows,
+    coalesce(sum(upd), 0)::BIGINT AS units,
+    coalesce(sum(revenue), 0)::DECIMAL(28,2) AS revenue,
+    coalesce(sum(price), 0)::DECIMAL(28,2) AS price_total,
+    coalesce(sum(organic_impressions), 0)::BIGINT AS organic_impressions,
+    coalesce(sum(paid_impressions), 0)::BIGINT AS paid_impressions,
+    coalesce(sum(overall_impressions), 0)::BIGINT AS overall_impressions,
+    coalesce(sum(dq_score), 0)::DECIMAL(19,2) AS dq_score_total, count(dq_score) AS dq_score_rows,
+    coalesce(sum(visibility_score), 0)::DECIMAL(19,2) AS visibility_score_total, count(visibility_score) AS visibility_score_rows,
+    coalesce(sum(availability_score), 0)::DECIMAL(19,2) AS availability_score_total, count(availability_score) AS availability_score_rows,
+    coalesce(sum(buyability_score), 0)::DECIMAL(19,2) AS buyability_score_total, count(buyability_score) AS buyability_score_rows,
+    coalesce(sum(pricing_score), 0)::DECIMAL(19,2) AS pricing_score_total, count(pricing_score) AS pricing_score_rows,
+    coalesce(sum(rating), 0)::DECIMAL(13,1) AS rating_total, count(rating) AS rating_rows,
+    count(bsr_2) AS ranked_rows,
+    coalesce(sum(upd) FILTER (bsr_2 IS NOT NULL), 0)::BIGINT AS ranked_units,
+    coalesce(max(rating_count), 0) AS rating_count,
+    count(availability) AS availability_rows,
+    count(*) FILTER (availability = 'unavailable') AS unavailable_rows
+  FROM sku_analytics GROUP BY ALL
+)
+SELECT days.*, coalesce(sellers, '') AS sellers
+FROM days LEFT JOIN lists USING (client_id, channel_id, sku, crawl_date)
+"""

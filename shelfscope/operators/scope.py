@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions import normalise_name
+from shelfscope.operators.days import crawl_days
 from shelfscope.sources.tables import ReportTables
 
 LOOKBACK_DAYS = 28
@@ -141,14 +142,18 @@ def request_days(ctx: DataFrame) -> DataFrame:
     )
 
 
+def _within(rows: DataFrame, bounds: dict[str, tuple] | None) -> DataFrame:
+    """Rows inside the overall bounds of the requests."""
+    if bounds is None:
+        return rows.where(F.lit(False))
+    for column, (lo, hi) in bounds.items():
+        rows = rows.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+    return rows
+
+
 def daily_rows(sku_analytics: DataFrame, bounds: dict[str, tuple] | None) -> DataFrame:
     """Crawl rows inside the overall bounds of the requests, missing measures set to 0."""
-    rows = sku_analytics
-    if bounds is None:
-        rows = rows.where(F.lit(False))
-    else:
-        for column, (lo, hi) in bounds.items():
-            rows = rows.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+    rows = _within(sku_analytics, bounds)
     zero = {c: F.coalesce(F.col(c), F.lit(0).cast(rows.schema[c].dataType)) for c in ZERO_FILLED}
     return rows.select("client_id", *[zero.get(c, F.col(c)).alias(c) for c in DAILY_COLUMNS])
 
@@ -268,6 +273,38 @@ def slice_catalog(ctx: DataFrame, tables: ReportTables) -> DataFrame:
     return cat.join(bm, ["client_id", "channel_id", "sku"])
 
 
+def _with_catalog(rows: DataFrame, ctx: DataFrame, tables: ReportTables) -> DataFrame:
+    """Rows of products and days that some request asks for, with the catalog rows of their slice."""
+    # Rows that no request asks for are left out before the catalog join.
+    asked = request_days(ctx).select("client_id", "channel_id", "crawl_date").distinct()
+    rows = rows.join(asked, ["client_id", "channel_id", "crawl_date"], "left_semi")
+    return rows.join(slice_catalog(ctx, tables), ["client_id", "channel_id", "sku"])
+
+
+def slice_days(
+    ctx: DataFrame, tables: ReportTables, sellers: DataFrame, bounds: dict[str, tuple] | None = None
+) -> DataFrame:
+    """Products' days (``operators.days``) joined to their slice catalog, once per slice.
+
+    They come from the stored product history if the inputs have one, and
+    else from the crawl rows.  ``held_rows`` counts the rows with a buy-box
+    holder, ``authorised_rows`` those whose holder is in ``sellers``
+    (``client_id, seller``).
+    """
+    days = tables.product_days if tables.product_days is not None else crawl_days(tables.sku_analytics)
+    days = _within(days, bounds if bounds is not None else scan_bounds(ctx))
+    names = sellers.groupBy("client_id").agg(F.collect_set("seller").alias("preferred"))
+    held = lambda entries: F.aggregate(entries, F.lit(0).cast("bigint"), lambda total, s: total + s["held"])
+    authorised = F.filter("sellers", lambda s: F.array_contains("preferred", s["seller"]))
+    days = (
+        days.join(names, "client_id", "left")
+        .withColumn("held_rows", held(F.col("sellers")))
+        .withColumn("authorised_rows", held(authorised))
+        .drop("sellers", "preferred")
+    )
+    return _with_catalog(days, ctx, tables)
+
+
 def slice_facts(
     ctx: DataFrame,
     tables: ReportTables,
@@ -281,10 +318,7 @@ def slice_facts(
     preferred sellers.
     """
     rows = daily_rows(tables.sku_analytics, bounds if bounds is not None else scan_bounds(ctx))
-    # Rows that no request asks for are left out before the catalog join.
-    asked = request_days(ctx).select("client_id", "channel_id", "crawl_date").distinct()
-    rows = rows.join(asked, ["client_id", "channel_id", "crawl_date"], "left_semi")
-    facts = rows.join(slice_catalog(ctx, tables), ["client_id", "channel_id", "sku"])
+    facts = _with_catalog(rows, ctx, tables)
     if sellers is not None:
         names = sellers.select(
             "client_id", F.col("seller").alias("bb_seller"), F.lit(True).alias("bb_authorised")

@@ -166,9 +166,15 @@ class ReportPipeline:
     def facts_by_slice(self) -> DataFrame:
         return scope.slice_facts(self.ctx, self.tables, self._sellers, self.bounds)
 
+    @cached_property
+    def days_by_slice(self) -> DataFrame:
+        # The market cube and the SKU summary both read it: stored, it is joined and scanned once.
+        built = scope.slice_days(self.ctx, self.tables, self._sellers, self.bounds)
+        return self._store(built) if self.store_aggregates else built
+
     @cached_property
     def cube(self) -> DataFrame:
-        built = cube.market_cube(self.ctx, self.facts_by_slice)
+        built = cube.market_cube(self.ctx, self.days_by_slice)
         return self._store(built) if self.store_aggregates else built
 
     @cached_property
@@ -176,7 +182,7 @@ class ReportPipeline:
         # Read by the scorecards, the sales ranks and every product output.  A
         # single query only computes the sums it needs (columns are pruned),
         # so it is stored only when many outputs are built together.
-        built = cube.sku_summary(self._signatures, self.facts_by_slice)
+        built = cube.sku_summary(self._signatures, self.days_by_slice)
         return self._store(built) if self.store_aggregates else built
 
     @cached_property
@@ -185,8 +191,8 @@ class ReportPipeline:
         if self.store_aggregates:
             return self.summary
         asked = self.ctx.select(*scope.SLICE, F.col("req_brand").alias("brand")).distinct()
-        own_facts = self.facts_by_slice.join(asked, [*scope.SLICE, "brand"], "left_semi")
-        return cube.sku_summary(self._signatures, own_facts)
+        own_days = self.days_by_slice.join(asked, [*scope.SLICE, "brand"], "left_semi")
+        return cube.sku_summary(self._signatures, own_days)
 
     @cached_property
     def _product_summary(self) -> DataFrame:

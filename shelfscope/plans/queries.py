@@ -23,7 +23,7 @@ from shelfscope.plans.report import report_document_cells as _document_cells
 from shelfscope.plans.report import report_documents
 from shelfscope.sources.tables import load_report_tables, read_table
 from shelfscope.storage import new_folder
-from shelfscope.streaming.history import read_feed, read_market_history, start_market_history
+from shelfscope.streaming.history import read_feed, read_market_history, read_product_history, start_market_history, start_product_history
 
 #: Fixed, so that repeated runs give the same documents.
 FIRST_REPORT_AT = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
@@ -278,3 +278,10 @@ def market_history(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_feed(spark, f"{folder}/{{sku_analytics}}.parquet")
     start_market_history(feed, load_report_tables(spark, folder, with_requests=False), out).awaitTermination()
     return read_market_history(spark, out)
+
+
+def product_day_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's daily sums over all history, from the crawl feed read as a stream."""
+    out = new_folder(spark, "product-history")
+    start_product_history(read_feed(spark, f"{folder}/{{sku_analytics}}.parquet"), out).awaitTermination()
+    return read_product_history(spark, out)

@@ -47,7 +47,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class ReportTables:
-    """The nine report inputs as DataFrames."""
+    """The nine report inputs as DataFrames.
+
+    With ``product_days`` (a product history, see ``streaming.history``), the
+    reports' sums are taken from it and not from ``sku_analytics``.
+    """
 
     sku_analytics: DataFrame
     pfm_vcm_master: DataFrame
@@ -58,6 +62,7 @@ class ReportTables:
     channel_country_domain_mapping: DataFrame
     preferred_sellers: DataFrame
     report_requests: DataFrame | None = None
+    product_days: DataFrame | None = None
 
     def with_requests(self, requests: DataFrame) -> ReportTables:
         return replace(self, report_requests=requests)

@@ -1,30 +1,31 @@
-"""Keep the daily market totals of all history up to date from the crawl feed.
-
-Layout of the output folder::
-
-    <out>/totals/run=<run id>/   the totals of one micro-batch
-    <out>/commits/               batch_id, run (one row per finished micro-batch)
-    <out>/checkpoint/            which feed files belong to which micro-batch
-
-A micro-batch is summed, written to a folder of its own and only then
-committed.  One that is replayed after a stop is skipped if it was committed
-and written anew if not; readers ignore what was never committed.  So no crawl row
-is lost or counted twice, and a late row is added under its own day.
+"""Keep daily sums of all history up to date from the crawl feed.
+
+*Market history* has every client's daily totals by category, sub-category
+and brand.  *Product history* has every product's days, which reports can read
+in place of raw crawl rows (``ReportTables.product_days``).  Both add the crawl
+rows that a stream has not delivered yet to a stored table (``store``), where
+no row is lost or counted twice after a stop and a late row is added under
+its own day.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfscope.operators.days import PRODUCT_DAYS, crawl_days, merge_days
 from shelfscope.operators.market import MARKET, MEASURES, MONEY_SUM, client_catalog, market_totals
 from shelfscope.sources.schemas import SKU_ANALYTICS
 from shelfscope.sources.tables import ReportTables
+from shelfscope.streaming.store import SummedHistory
 
-COMMIT_SCHEMA = "batch_id long, run string"
+MARKET_DAYS = (
+    "client_id int, channel_id int, crawl_date date, category string, sub_category string, brand string, "
+    "units bigint, revenue decimal(28,2), organic_impressions bigint, paid_impressions bigint, overall_impressions bigint"
+)
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,28 +36,40 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
+def _merge_totals(totals: DataFrame) -> DataFrame:
+    merged = totals.groupBy(*MARKET).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return merged.withColumn("revenue", F.col("revenue").cast(MONEY_SUM))
+
+
+def _market_store(spark: SparkSession, out_dir: str) -> SummedHistory:
+    return SummedHistory(spark, out_dir, MARKET_DAYS, _merge_totals)
+
+
+def _product_store(spark: SparkSession, out_dir: str) -> SummedHistory:
+    return SummedHistory(spark, out_dir, PRODUCT_DAYS, merge_days)
+
+
+def _start(feed: DataFrame, store: SummedHistory, summed: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Add everything that ``feed`` has not delivered yet to ``store``, then stop."""
+    writer = feed.writeStream.foreachBatch(lambda batch, batch_id: store.add(summed(batch), batch_id))
+    return writer.option("checkpointLocation", f"{store.out_dir}/checkpoint").trigger(availableNow=True).start()
+
+
 def start_market_history(feed: DataFrame, tables: ReportTables, out_dir: str) -> StreamingQuery:
-    """Add all crawl rows that ``feed`` has not delivered yet to the totals in ``out_dir``, then stop."""
-    spark = feed.sparkSession
-    # An empty first entry, so that the commits can be read from the start.
-    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(f"{out_dir}/commits")
+    """Add all crawl rows that ``feed`` has not delivered yet to the market totals in ``out_dir``, then stop."""
+    return _start(feed, _market_store(feed.sparkSession, out_dir), lambda rows: market_totals(rows, client_catalog(tables)))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{out_dir}/commits")
-        if not commits.where(F.col("batch_id") == batch_id).isEmpty():
-            return
-        run = uuid.uuid4().hex
-        market_totals(batch, client_catalog(tables)).write.parquet(f"{out_dir}/totals/run={run}")
-        done = spark.createDataFrame([(batch_id, run)], COMMIT_SCHEMA).coalesce(1)
-        done.write.mode("append").parquet(f"{out_dir}/commits")
 
-    writer = feed.writeStream.foreachBatch(add).option("checkpointLocation", f"{out_dir}/checkpoint")
-    return writer.trigger(availableNow=True).start()
+def start_product_history(feed: DataFrame, out_dir: str) -> StreamingQuery:
+    """Add all crawl rows that ``feed`` has not delivered yet to the products' days in ``out_dir``, then stop."""
+    return _start(feed, _product_store(feed.sparkSession, out_dir), lambda rows: merge_days(crawl_days(rows)))
 
 
 def read_market_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The totals of all committed micro-batches, one row per day and market."""
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{out_dir}/commits")
-    parts = spark.read.parquet(f"{out_dir}/totals").withColumn("run", F.col("run").cast("string"))
-    totals = parts.join(commits, "run", "left_semi").groupBy(*MARKET).agg(*[F.sum(m).alias(m) for m in MEASURES])
-    return totals.withColumn("revenue", F.col("revenue").cast(MONEY_SUM))
+    """The market totals, one row per day and market."""
+    return _market_store(spark, out_dir).read()
+
+
+def read_product_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The products' days, one row per product and day."""
+    return _product_store(spark, out_dir).read()

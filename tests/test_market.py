@@ -132,8 +132,8 @@ def test_history_counts_each_crawl_row_once_across_restarts(spark, scratch):
         start_market_history(read_feed(spark, f"{feed}/*"), t, out).awaitTermination()
 
     deliver("first", t.sku_analytics)
-    # a run that was stopped before its commit leaves totals that nobody reads
-    market.market_totals(t.sku_analytics, market.client_catalog(t)).write.parquet(f"{out}/totals/run=stopped")
+    # a run that was stopped before its manifest leaves totals that nobody reads
+    market.market_totals(t.sku_analytics, market.client_catalog(t)).write.partitionBy("crawl_date").parquet(f"{out}/rows/run=stopped")
     late = t.sku_analytics.where("upd = 2")
     deliver("late", late)
     expected = rows(market.market_totals(t.sku_analytics.union(late), market.client_catalog(t)))
