@@ -48,9 +48,9 @@ def _levels(arity: int) -> int:
 
 
 def build_trees(nodes: DataFrame, arity: int) -> list[DataFrame]:
-    """Hash the nodes (tree, at, n, digest) of each tree; ``at`` counts from 0 to ``n`` - 1.
+    """Hash the nodes (tree, at, digest) of each tree, which ``at`` counts from 0.
 
-    Returns one frame of bundles per storey, the leaves' first: tree, at, n,
+    Returns one frame of bundles per storey, the leaves' first: tree, at,
     digest, height and records.  The last has one bundle per tree, whose
     digest is the tree's.
     """
@@ -58,38 +58,38 @@ def build_trees(nodes: DataFrame, arity: int) -> list[DataFrame]:
     width = arity**levels
 
     @F.arrow_udf(_BUNDLE_TYPE)
-    def bundled(digests: pa.Array, sizes: pa.Array) -> pa.Array:
+    def bundled(digests: pa.Array, places: pa.Array) -> pa.Array:
         found = []
-        for row, n in zip(digests.to_pylist(), sizes.to_pylist()):
+        for row, at in zip(digests.to_pylist(), places.to_pylist()):
             records, height = [], 0
-            # All bundles of a tree have the same height, also a last one with few leaves.
-            while n > 1 and height < levels:
+            # A last bundle with few leaves is as high as the others; only a tree's sole bundle may be lower.
+            while height < levels and (at > 0 or len(row) > 1):
                 runs = [row[i : i + arity] for i in range(0, len(row), arity)]
                 row = [hashlib.sha256("".join(run).encode()).hexdigest() for run in runs]
                 records += [{"digest": digest, "children": run} for digest, run in zip(row, runs)]
-                n, height = -(-n // arity), height + 1
+                height += 1
             found.append({"digest": row[0], "height": height, "records": records})
         text = pa.string()
         record = pa.struct([("digest", text), ("children", pa.list_(text))])
         return pa.array(found, pa.struct([("digest", text), ("height", pa.int32()), ("records", pa.list_(record))]))
 
-    most = nodes.agg(F.max("n")).first()[0] or 1
+    last = nodes.agg(F.max("at")).first()[0] or 0
     storeys = []
-    while not storeys or most > 1:
+    while not storeys or last > 0:
         place = F.floor(F.col("at") / width).alias("at")
-        groups = nodes.groupBy("tree", place, "n").agg(F.array_sort(F.collect_list(F.struct("at", "digest"))).alias("nodes"))
-        bundles = groups.select("tree", "at", F.ceil(F.col("n") / width).alias("n"), bundled("nodes.digest", "n").alias("top"))
-        storeys.append(materialize(bundles.select("tree", "at", "n", "top.*")))
-        nodes, most = storeys[-1], -(-most // width)
+        groups = nodes.groupBy("tree", place).agg(F.array_sort(F.collect_list(F.struct("at", "digest"))).alias("nodes"))
+        storeys.append(materialize(groups.select("tree", "at", bundled("nodes.digest", "at").alias("top")).select("tree", "at", "top.*")))
+        nodes, last = storeys[-1], last // width
     return storeys
 
 
-def paths_down(storeys: list[DataFrame], requests: DataFrame, arity: int) -> DataFrame:
-    """The way to each requested leaf (tree, at, request) from its tree's digest.
+def paths_down(storeys: list[DataFrame], start: DataFrame, requests: DataFrame, arity: int) -> DataFrame:
+    """Go down from each tree's digest to each requested leaf (tree, at, request).
 
-    Returns tree, request, ``top`` (the tree's digest), ``digest`` (the leaf
-    that the way ends at) and ``path``: for each level from the leaf up, the
-    siblings before and after the node, joined.
+    ``start`` has one row per tree: tree, digest, ``path`` (the way that led
+    to it) and ``known``, which is handed on.  Returns known, request,
+    ``digest`` (the leaf that the way ends at) and ``path``, to which every
+    level added the siblings before and after the node, joined.
     """
     width = arity ** _levels(arity)
 
@@ -110,8 +110,7 @@ def paths_down(storeys: list[DataFrame], requests: DataFrame, arity: int) -> Dat
         step = pa.struct([("before", pa.string()), ("after", pa.string())])
         return pa.array(found, pa.list_(pa.struct([("digest", pa.string()), ("steps", pa.list_(step))])))
 
-    none = F.array().cast(_STEPS)
-    reached = storeys[-1].select("tree", "at", "digest", F.col("digest").alias("top"), none.alias("path"))
+    reached = start.withColumn("at", F.lit(0).cast("long"))
     for storey in reversed(range(len(storeys))):
         below = F.floor(F.col("at") / width**storey)
         asked = requests.select("tree", below.alias("below"), *(["request"] if storey == 0 else []))
@@ -122,20 +121,19 @@ def paths_down(storeys: list[DataFrame], requests: DataFrame, arity: int) -> Dat
         # Equal bundles are stored once and serve every place that refers to them.
         records = storeys[storey].select("digest", "height", "records").dropDuplicates(["digest"])
         ways = descended("digest", "height", "records", "asked.slot").alias("ways")
-        found = reached.join(asked, ["tree", "at"]).join(records, "digest").select("tree", "top", "path", "asked", ways)
-        found = found.select("tree", "top", "path", F.explode(F.arrays_zip("asked", "ways")).alias("one"))
+        found = reached.join(asked, ["tree", "at"]).join(records, "digest").select("tree", "known", "path", "asked", ways)
+        found = found.select("tree", "known", "path", F.explode(F.arrays_zip("asked", "ways")).alias("one"))
         reached = found.select(
-            "tree", "top", F.col("one.asked.below").alias("at"), F.col("one.ways.digest").alias("digest"),
+            "tree", "known", F.col("one.asked.below").alias("at"), F.col("one.ways.digest").alias("digest"),
             F.concat("path", "one.ways.steps").alias("path"), *(["one.asked.request"] if storey == 0 else []),
         )
-    return reached.select("tree", "request", "top", "digest", F.reverse("path").alias("path"))
+    return reached.select("known", "request", "digest", "path")
 
 
 def _numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
-    """The nodes of each tree with their place ``at`` and the tree's size ``n``."""
+    """The nodes with their place ``at`` in their tree."""
     placed = distributed_row_number(nodes, ["tree"], [F.col(c).asc_nulls_first() for c in order], "number")
-    placed = materialize(placed.withColumn("at", F.col("number") - 1))
-    return placed.join(placed.groupBy("tree").agg(F.count("*").alias("n")), "tree")
+    return materialize(placed.withColumn("at", F.col("number") - 1))
 
 
 def prove_rows(rows: DataFrame, arity: int = 2) -> DataFrame:
@@ -156,16 +154,16 @@ def prove_rows(rows: DataFrame, arity: int = 2) -> DataFrame:
         rows.select(F.coalesce(F.concat(F.lit("="), F.col("part").cast("string")), F.lit("")).alias("tree"), "key", "leaf", "present")
     )
     nodes = _numbered(rows.withColumn("digest", F.col("leaf")), ["key", "leaf", "present"])
-    trees = build_trees(nodes.select("tree", "at", "n", "digest"), arity)
-    parts = trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("part"), "digest")
-    parts = _numbered(parts, ["part"])
-    above = paths_down(build_trees(parts, arity), parts.select("tree", "at", F.struct("part").alias("request")), arity)
-    above = above.select(F.col("request.part").alias("tree"), F.col("top").alias("root"), F.col("path").alias("above"))
-
-    found = paths_down(trees, nodes.select("tree", "at", F.struct("key", "present").alias("request")), arity)
-    found = found.join(above, "tree").select(
-        "request.key", F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root", F.concat("path", "above").alias("path"), "request.present"
-    )
+    trees = build_trees(nodes.select("tree", "at", "digest"), arity)
+    parts = _numbered(trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("part"), "digest"), ["part"])
+    top = build_trees(parts.select("tree", "at", "digest"), arity)
+
+    root = top[-1].select("tree", "digest", F.array().cast(_STEPS).alias("path"), F.col("digest").alias("known"))
+    found = paths_down(top, root, parts.select("tree", "at", F.struct("part").alias("request")), arity)
+    known = F.struct(F.col("digest").alias("subroot"), F.col("known").alias("root")).alias("known")
+    found = materialize(found.select(F.col("request.part").alias("tree"), "digest", "path", known))
+    found = paths_down(trees, found, nodes.select("tree", "at", F.struct("key", "present").alias("request")), arity)
+    found = found.select("request.key", F.col("digest").alias("leaf"), "known.*", F.reverse("path").alias("path"), "request.present")
     folded = F.aggregate("path", F.col("present"), lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
     return found.withColumn("folded_root", folded).withColumn("verified", F.col("folded_root") == F.col("root")).drop("present")
 
