@@ -2,7 +2,8 @@
 
 Each module holds one operator and works on DataFrames: ``packing``,
 ``chat``, ``simhash``, ``secrets``, ``extraction``, ``repeats``, ``topk``,
-``quality``, ``contamination`` and ``archives``.  ``queries`` applies each
+``quality``, ``contamination``, ``archives``, ``alignment``, ``licences`` and
+``manifest``.  ``queries`` applies each
 operator to a folder of tables.  Nothing else in the library imports this
 subpackage.
 """
