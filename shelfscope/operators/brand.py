@@ -1,7 +1,7 @@
 """Brand section: shares, rivals, daily trends, growth waterfall, scorecard.
 
-All functions read the market cube or the SKU summary (``cube`` module) and
-return one frame keyed by ``request_id``.  Aggregates that must exist for
+All functions read the market cube, its period sums per request or the SKU
+summary (``cube`` module) and return one frame keyed by ``request_id``.  Aggregates that must exist for
 every request (shares, residual, scorecard) are left-joined from the request
 context, because grouping by request drops requests without facts.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import pct, weighted_mean, weighted_term
 from shelfscope.operators.cube import SCORES, own_rows
+from shelfscope.operators.scope import SLICE, fan_out
 
 TOP_RIVALS = 3
 
@@ -21,18 +22,12 @@ def _sum_if(cond: Column, value: str) -> Column:
     return F.sum(F.when(cond, F.col(value)))
 
 
-def period_totals(cube: DataFrame) -> DataFrame:
+def period_totals(market: DataFrame) -> DataFrame:
     """Per request: own and all-brand revenue, units and impressions per period."""
-    cur, prev, own = F.col("is_cur"), F.col("is_prev"), F.col("own")
     aggs = []
-    for measure in ("revenue", "units", "paid", "organic"):
-        aggs += [
-            _sum_if(cur & own, measure).alias(f"own_cur_{measure}"),
-            _sum_if(cur, measure).alias(f"all_cur_{measure}"),
-            _sum_if(prev & own, measure).alias(f"own_prev_{measure}"),
-            _sum_if(prev, measure).alias(f"all_prev_{measure}"),
-        ]
-    return cube.groupBy("request_id").agg(*aggs)
+    for column in (f"{p}_{m}" for m in ("revenue", "units", "paid", "organic") for p in ("cur", "prev")):
+        aggs += [_sum_if(F.col("own"), column).alias(f"own_{column}"), F.sum(column).alias(f"all_{column}")]
+    return market.groupBy("request_id").agg(*aggs)
 
 
 def _per_request(ctx: DataFrame, totals: DataFrame) -> DataFrame:
@@ -70,16 +65,16 @@ def category_volume_share(ctx: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def top_rivals(cube: DataFrame, measure: str, k: int = TOP_RIVALS) -> DataFrame:
+def top_rivals(market: DataFrame, measure: str, k: int = TOP_RIVALS) -> DataFrame:
     """Other brands dense-ranked by ``measure`` over the whole WINDOW, ranks 1..k.
 
     Brands per request are bounded by the brand catalogue, so the ranking
     window holds one small group per request.
     """
     totals = (
-        cube.where(F.col("brand").isNotNull() & (F.col("brand") != F.col("req_brand")))
+        market.where(F.col("brand").isNotNull() & (F.col("brand") != F.col("req_brand")))
         .groupBy("request_id", "brand")
-        .agg(F.sum(measure).alias("total"))
+        .agg(F.sum(f"win_{measure}").alias("total"))
     )
     w = Window.partitionBy("request_id").orderBy(F.col("total").desc())
     return (
@@ -89,22 +84,24 @@ def top_rivals(cube: DataFrame, measure: str, k: int = TOP_RIVALS) -> DataFrame:
     )
 
 
-def brand_days(cube: DataFrame) -> DataFrame:
+def brand_days(ctx: DataFrame, cube: DataFrame) -> DataFrame:
     """Per request, day and brand: units and overall impressions (internal form)."""
-    return cube.groupBy(
-        "request_id", "req_brand", "req_category", "crawl_date", "is_cur", "is_prev", "brand"
-    ).agg(F.sum("units").alias("day_upd"), F.sum("overall").alias("day_impressions"))
+    daily = cube.groupBy(*SLICE, "crawl_date", "brand").agg(
+        F.sum("units").alias("day_upd"), F.sum("overall").alias("day_impressions")
+    )
+    return fan_out(ctx, daily, keep=["req_category"]).drop(*SLICE)
 
 
 def brand_daily_totals(days: DataFrame) -> DataFrame:
     return days.select("request_id", "crawl_date", "brand", "day_upd", "day_impressions")
 
 
-def category_daily_totals(cube: DataFrame) -> DataFrame:
+def category_daily_totals(ctx: DataFrame, cube: DataFrame) -> DataFrame:
     """Per request and day: units and overall impressions of all brands."""
-    return cube.groupBy("request_id", "crawl_date").agg(
+    daily = cube.groupBy(*SLICE, "crawl_date").agg(
         F.sum("units").alias("total_units"), F.sum("overall").alias("total_impressions")
     )
+    return fan_out(ctx, daily).select("request_id", "crawl_date", "total_units", "total_impressions")
 
 
 def _listed(days: DataFrame, rivals: DataFrame) -> DataFrame:
@@ -126,11 +123,11 @@ def units_trend(days: DataFrame, daily: DataFrame, unit_rivals: DataFrame) -> Da
     )
 
 
-def brand_share_trend(cube: DataFrame) -> DataFrame:
+def brand_share_trend(days: DataFrame) -> DataFrame:
     """Per CUR day with facts: the brand's share of the category's units, 0 without own facts."""
-    own_units = F.sum(F.when(F.col("own"), F.col("units")))
-    daily = cube.where("is_cur").groupBy("request_id", "crawl_date").agg(
-        F.coalesce(own_units, F.lit(0)).alias("day_upd"), F.sum("units").alias("total_units")
+    own_units = _sum_if(F.col("brand") == F.col("req_brand"), "day_upd")
+    daily = days.where("is_cur").groupBy("request_id", "crawl_date").agg(
+        F.coalesce(own_units, F.lit(0)).alias("day_upd"), F.sum("day_upd").alias("total_units")
     )
     return daily.withColumn("unit_share", pct("day_upd", "total_units"))
 

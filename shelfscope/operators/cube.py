@@ -1,9 +1,10 @@
 """The two shared aggregates every report section derives from.
 
-*Market cube* - per request, brand, sub-category and day: units, revenue and
-the three impression sums.  It is aggregated per slice and day first (the
-fact rows collapse to a few brands and sub-categories), and only then fanned
-out to requests, so its size is set by brands x sub-categories x days.
+*Market cube* - per slice, brand, sub-category and day: units, revenue and
+the three impression sums.  Every request of a slice reads the same cube, so
+its size is set by brands x sub-categories x days, however many requests
+there are.  *Market periods* are its sums over the periods of a signature;
+the own brand is applied when requests look them up.
 
 *SKU summary* - per period signature and (sku, title, brand, sub-category):
 period sums and non-NULL counts of every measure the brand and product
@@ -24,35 +25,43 @@ from shelfscope.operators.days import SCORES
 from shelfscope.operators.scope import SLICE, fan_out
 
 
-def market_cube(ctx: DataFrame, days_by_slice: DataFrame) -> DataFrame:
-    """Per request, brand, sub-category and day: units, revenue and impressions.
-
-    ``own`` marks the request's own brand (exact, case-sensitive match of the
-    argument against the normalised fact brand; a NULL brand is never own).
-    """
-    daily = days_by_slice.groupBy(*SLICE, "brand", "sub_category", "crawl_date").agg(
+def market_cube(days_by_slice: DataFrame) -> DataFrame:
+    """Per slice, brand, sub-category and day: units, revenue and impressions."""
+    return days_by_slice.groupBy(*SLICE, "brand", "sub_category", "crawl_date").agg(
         F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
         F.sum("organic_impressions").alias("organic"),
         F.sum("paid_impressions").alias("paid"),
         F.sum("overall_impressions").alias("overall"),
     )
-    return fan_out(ctx, daily, keep=["req_category"]).select(
-        "request_id",
-        "req_brand",
-        "req_category",
-        "brand",
-        "sub_category",
-        "crawl_date",
-        "is_cur",
-        "is_prev",
-        F.coalesce(F.col("brand") == F.col("req_brand"), F.lit(False)).alias("own"),
-        "units",
-        "revenue",
-        "organic",
-        "paid",
-        "overall",
-    )
+
+
+def market_periods(signatures: DataFrame, cube: DataFrame) -> DataFrame:
+    """Per signature, brand and sub-category with facts in the WINDOW: sums of the market cube.
+
+    Prefix ``cur_``/``prev_`` is the period, ``win_`` the whole WINDOW;
+    ``cur_days`` counts the days with facts in the current period.
+    ``signatures`` is a request context with one row per signature, whose
+    ``request_id`` names the signature (``sig_id`` in the result).
+    """
+    sums = [F.sum(F.when(F.col("is_cur"), F.lit(1)).otherwise(0)).alias("cur_days")]
+    for measure in ("units", "revenue", "organic", "paid"):
+        sums += [
+            F.sum(F.when(F.col(f"is_{p}"), F.col(measure))).alias(f"{p}_{measure}") for p in ("cur", "prev")
+        ]
+    sums += [F.sum(measure).alias(f"win_{measure}") for measure in ("units", "overall")]
+    days = fan_out(signatures, cube).withColumnRenamed("request_id", "sig_id")
+    return days.groupBy("sig_id", "brand", "sub_category").agg(*sums)
+
+
+def request_market(periods: DataFrame, requests: DataFrame) -> DataFrame:
+    """The market periods of each request's signature, with ``own`` marking the request's brand.
+
+    ``requests`` holds ``request_id, sig_id, req_brand``; the match is exact
+    and case-sensitive, and a NULL brand is never own.
+    """
+    own = F.coalesce(F.col("brand") == F.col("req_brand"), F.lit(False))
+    return periods.join(requests.select("request_id", "sig_id", "req_brand"), "sig_id").withColumn("own", own)
 
 
 def own_rows(by_signature: DataFrame, requests: DataFrame) -> DataFrame:

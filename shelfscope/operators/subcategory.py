@@ -12,23 +12,20 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import pct
 from shelfscope.operators.brand import scorecard_columns, scorecard_terms
+from shelfscope.operators.scope import SLICE, fan_out
 
 TOP_SUBCATEGORIES = 3
 TOP_BRANDS = 5
 
 
-def subcategory_totals(cube: DataFrame) -> DataFrame:
+def subcategory_totals(market: DataFrame) -> DataFrame:
     """Per request and sub-category: own and all-brand units per period."""
-    cur, prev, own = F.col("is_cur"), F.col("is_prev"), F.col("own")
-
-    def s(cond):
-        return F.sum(F.when(cond, F.col("units")))
-
-    return cube.groupBy("request_id", "sub_category").agg(
-        s(cur & own).alias("own_cur"),
-        s(cur).alias("all_cur"),
-        s(prev & own).alias("own_prev"),
-        s(prev).alias("all_prev"),
+    own = F.col("own")
+    return market.groupBy("request_id", "sub_category").agg(
+        F.sum(F.when(own, F.col("cur_units"))).alias("own_cur"),
+        F.sum("cur_units").alias("all_cur"),
+        F.sum(F.when(own, F.col("prev_units"))).alias("own_prev"),
+        F.sum("prev_units").alias("all_prev"),
     )
 
 
@@ -52,20 +49,19 @@ def top_subcategories(totals: DataFrame, k: int = TOP_SUBCATEGORIES) -> DataFram
     return scored.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
 
 
-def _in_top(cube: DataFrame, top: DataFrame) -> DataFrame:
-    return cube.join(
+def _in_top(rows: DataFrame, top: DataFrame) -> DataFrame:
+    return rows.join(
         top.where(F.col("sub_category").isNotNull()).select("request_id", "sub_category"),
         ["request_id", "sub_category"],
         "left_semi",
     )
 
 
-def subcategory_daily_units(cube: DataFrame, top: DataFrame) -> DataFrame:
+def subcategory_daily_units(ctx: DataFrame, cube: DataFrame, top: DataFrame) -> DataFrame:
     """CUR daily units of all brands in each top sub-category."""
-    return (
-        _in_top(cube.where("is_cur"), top)
-        .groupBy("request_id", "crawl_date", "sub_category")
-        .agg(F.sum("units").alias("day_upd"))
+    daily = cube.groupBy(*SLICE, "crawl_date", "sub_category").agg(F.sum("units").alias("day_upd"))
+    return _in_top(fan_out(ctx, daily).where("is_cur"), top).select(
+        "request_id", "crawl_date", "sub_category", "day_upd"
     )
 
 
@@ -76,12 +72,10 @@ def subcategory_volume(daily_units: DataFrame) -> DataFrame:
     )
 
 
-def subcategory_brand_volume(cube: DataFrame, top: DataFrame) -> DataFrame:
+def subcategory_brand_volume(market: DataFrame, top: DataFrame) -> DataFrame:
     """CUR units per brand within each top sub-category (NULL brand included)."""
-    return (
-        _in_top(cube.where("is_cur"), top)
-        .groupBy("request_id", "brand", "sub_category")
-        .agg(F.sum("units").alias("brand_vol"))
+    return _in_top(market.where("cur_days > 0"), top).select(
+        "request_id", "brand", "sub_category", F.col("cur_units").alias("brand_vol")
     )
 
 

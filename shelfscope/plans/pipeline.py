@@ -174,9 +174,15 @@ class ReportPipeline:
 
     @cached_property
     def cube(self) -> DataFrame:
-        built = cube.market_cube(self.ctx, self.days_by_slice)
+        built = cube.market_cube(self.days_by_slice)
         return self._store(built) if self.store_aggregates else built
 
+    @cached_property
+    def _market(self) -> DataFrame:
+        """The market's period sums as each distinct request sees them."""
+        periods = cube.market_periods(self._signatures, self.cube)
+        return cube.request_market(self._store(periods) if self.store_aggregates else periods, self._request_sigs)
+
     @cached_property
     def summary(self) -> DataFrame:
         # Read by the scorecards, the sales ranks and every product output.  A
@@ -232,23 +238,23 @@ class ReportPipeline:
     # ------------------------------------------------------------------
     @cached_property
     def _totals(self) -> DataFrame:
-        return brand.period_totals(self.cube)
+        return brand.period_totals(self._market)
 
     @cached_property
     def _days(self) -> DataFrame:
-        return brand.brand_days(self.cube)
+        return brand.brand_days(self.ctx, self.cube)
 
     @cached_property
     def _daily(self) -> DataFrame:
-        return brand.category_daily_totals(self.cube)
+        return brand.category_daily_totals(self.ctx, self.cube)
 
     @cached_property
     def _unit_rivals(self) -> DataFrame:
-        return brand.top_rivals(self.cube, "units", self.k_rivals)
+        return brand.top_rivals(self._market, "units", self.k_rivals)
 
     @cached_property
     def _impression_rivals(self) -> DataFrame:
-        return brand.top_rivals(self.cube, "overall", self.k_rivals)
+        return brand.top_rivals(self._market, "overall", self.k_rivals)
 
     @cached_property
     def _growth(self) -> DataFrame:
@@ -289,7 +295,7 @@ class ReportPipeline:
         )
 
     def brand_share_trend(self) -> DataFrame:
-        return self.fan_out(brand.brand_share_trend(self.cube))
+        return self.fan_out(brand.brand_share_trend(self._days))
 
     def brand_growth(self) -> DataFrame:
         return self.fan_out(self._growth)
@@ -311,7 +317,7 @@ class ReportPipeline:
     # ------------------------------------------------------------------
     @cached_property
     def _subcat_totals(self) -> DataFrame:
-        return subcategory.subcategory_totals(self.cube)
+        return subcategory.subcategory_totals(self._market)
 
     @cached_property
     def _top_subcats(self) -> DataFrame:
@@ -319,7 +325,7 @@ class ReportPipeline:
 
     @cached_property
     def _subcat_daily(self) -> DataFrame:
-        return subcategory.subcategory_daily_units(self.cube, self._top_subcats)
+        return subcategory.subcategory_daily_units(self.ctx, self.cube, self._top_subcats)
 
     @cached_property
     def _subcat_volume(self) -> DataFrame:
@@ -327,7 +333,7 @@ class ReportPipeline:
 
     @cached_property
     def _subcat_brand_volume(self) -> DataFrame:
-        return subcategory.subcategory_brand_volume(self.cube, self._top_subcats)
+        return subcategory.subcategory_brand_volume(self._market, self._top_subcats)
 
     @cached_property
     def _subcat_brand_share(self) -> DataFrame:

@@ -57,3 +57,11 @@ def test_sales_rank_spreads_a_request_over_all_tasks(pipeline):
 def test_scorecards_sum_only_the_requested_brands(pipeline):
     asked = [line for line in _plan(pipeline.brand_scorecard()).splitlines() if "LeftSemi" in line]
     assert any("brand" in line for line in asked)
+
+
+def test_all_requests_of_a_slice_share_one_market_cube(pipeline):
+    from shelfscope.operators.scope import SLICE
+
+    keys = [*SLICE, "brand", "sub_category", "crawl_date"]
+    assert set(pipeline.cube.columns) == {*keys, "units", "revenue", "organic", "paid", "overall"}
+    assert pipeline.cube.groupBy(*keys).count().where("count > 1").isEmpty()
