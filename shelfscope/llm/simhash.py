@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.columns import id_and_bytes, slices
+from shelfscope.llm.columns import id_and_bytes, slices, text_bytes
 from shelfscope.llm.components import connected_components
 from shelfscope.storage import materialize
 
@@ -145,10 +145,40 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The document with the smallest doc_id of each group, all columns kept.
+    """One row of each group of near copies, all columns kept: that with the smallest doc_id.
 
-    Rows with the same doc_id are one document and stay or go together; rows
-    without a doc_id stay.
+    Every row is judged by its own text.  Where several rows share the
+    smallest doc_id of their group, or no row of a group has an id, one of
+    them stays.
     """
-    copies = near_duplicates(docs, shingle, radius).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    prints = materialize(fingerprints(docs, shingle))
+    nodes = materialize(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct())
+    groups = connected_components(materialize(near_links(nodes, radius)))
+    labels = materialize(
+        nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("_group"))
+    )
+    repeated = prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated"))
+    first = prints.join(labels, "fingerprint").groupBy("_group").agg(F.min("doc_id").alias("doc_id"))
+    first = materialize(
+        first.join(repeated, "doc_id", "left").select("_group", "doc_id", F.expr("doc_id is null or repeated is not null").alias("shared"))
+    )
+    kept = docs.join(first.where("not shared").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    shared = first.where("shared")
+    if shared.isEmpty():
+        return kept
+
+    @F.arrow_udf("long")
+    def own_print(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
+
+    rows = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    rows = rows.select(
+        F.col("doc_id").alias("_id"), own_print(text_bytes(F.col("text"))).alias("fingerprint"),
+        F.struct(*docs.columns).alias("_row"), F.xxhash64(*docs.columns).alias("_order"),
+    )
+    # Copies are reduced within each task, so that even a very large group shuffles few rows.
+    rows = rows.groupBy("fingerprint", "_id").agg(F.min_by("_row", "_order").alias("_row"), F.min("_order").alias("_order"))
+    wanted = shared.select("_group", F.col("doc_id").alias("_first"))
+    rows = rows.join(labels, "fingerprint").join(wanted, "_group").where("_id <=> _first")
+    chosen = rows.groupBy("_group").agg(F.min_by("_row", "_order").alias("_row"))
+    return kept.unionByName(chosen.select("_row.*"))
