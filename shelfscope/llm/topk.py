@@ -89,7 +89,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     shards = materialize(gathered(source, SHARD_ROWS, "shard"))
     last = shards.agg(F.max("shard")).first()[0] or 0
     tiles = gathered(source.where(is_query), TILE_QUERIES, "tile").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    meetings = tiles.join(shards, ["length", "shard"]).select("tile_rows", "shard_rows")
+    # A merge join, since a broadcast would gather a copy of every tile for every shard on the driver.
+    meetings = tiles.hint("merge").join(shards, ["length", "shard"]).select("tile_rows", "shard_rows")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
