@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import pct, weighted_mean, weighted_term
-from shelfscope.operators.cube import SCORES, own_rows
+from shelfscope.operators.cube import SCORED, SCORES, catalog_products, sku_summary
 from shelfscope.operators.scope import SLICE, fan_out
 
 TOP_RIVALS = 3
@@ -195,14 +195,18 @@ def brand_waterfall(growth: DataFrame, residual: DataFrame) -> DataFrame:
     )
 
 
-def own_sku_scores(summary: DataFrame, requests: DataFrame) -> DataFrame:
-    """Own-brand rows of the SKU summary per request and (sku, sub_category), as sums."""
-    cols = []
-    for p in ("cur", "prev"):
-        for s in SCORES:
-            cols += [F.sum(f"{p}_sum_{s}").alias(f"{p}_sum_{s}"), F.sum(f"{p}_n_{s}").alias(f"{p}_n_{s}")]
-        cols += [F.sum(f"{p}_organic").alias(f"{p}_organic"), F.sum(f"{p}_paid").alias(f"{p}_paid")]
-    return own_rows(summary, requests).groupBy("request_id", "sku", "sub_category").agg(*cols)
+def own_sku_scores(
+    ctx: DataFrame, days: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """Sums of scores and impressions per request, sku and sub-category of the request's own brand.
+
+    Only products of a requested brand are summed.  ``days`` are
+    ``scope.product_days``, ``catalog`` is a ``scope.slice_catalog``.
+    """
+    own = ctx.withColumn("brand", F.col("req_brand"))
+    keys = [*SLICE, "brand"]
+    products = catalog_products(catalog.join(own.select(*keys).distinct(), keys, "left_semi"), ["brand", "sub_category"])
+    return sku_summary(own, days, products, SCORED, keys).withColumnRenamed("sig_id", "request_id")
 
 
 # Output names of the per-SKU means, in the order the columns are listed.
@@ -255,23 +259,24 @@ SCORECARD = [
 ]
 
 
-def scorecard_terms(scores: DataFrame, keys: list[str]) -> DataFrame:
-    """Sums of weighted-mean terms and weights per ``keys`` (organic impressions weigh)."""
+def scorecard_terms(scores: DataFrame) -> DataFrame:
+    """Per request and sub-category: sums of weighted-mean terms and weights (organic impressions weigh)."""
     aggs = [F.sum(f"{p}_organic").alias(f"w_{p}") for p in ("cur", "prev")]
     for name, p, s in SCORECARD:
         aggs.append(
             F.sum(weighted_term(f"{p}_sum_{s}", f"{p}_n_{s}", f"{p}_organic")).alias(f"t_{name}")
         )
-    return scores.groupBy(*keys).agg(*aggs)
+    return scores.groupBy("request_id", "sub_category").agg(*aggs)
 
 
 def scorecard_columns() -> list[Column]:
     return [weighted_mean(f"t_{name}", f"w_{p}").alias(name) for name, p, _ in SCORECARD]
 
 
-def brand_scorecard(ctx: DataFrame, scores: DataFrame) -> DataFrame:
+def brand_scorecard(ctx: DataFrame, subcategory_terms: DataFrame) -> DataFrame:
     """Own listing scores per period, weighted by each SKU's organic impressions."""
-    terms = scorecard_terms(scores, ["request_id"])
+    sums = [F.sum(c).alias(c) for c in subcategory_terms.columns if c not in ("request_id", "sub_category")]
+    terms = subcategory_terms.groupBy("request_id").agg(*sums)
     return (
         ctx.select("request_id")
         .join(terms, "request_id", "left")

@@ -10,10 +10,9 @@ the own brand is applied when requests look them up.
 period sums and non-NULL counts of every measure the brand and product
 sections need.  A signature is a request without its brand argument (slice
 and dates): requests for different brands of one category and period share
-the same per-SKU sums, so the summary is built once per signature and the
-brand is applied when requests are joined to it.  Means are kept as sum and
-count so they can be re-aggregated exactly when a SKU has several catalog
-rows.
+the same sums.  There are as many rows as pairs of signatures and products,
+so the summary is never stored or shuffled whole: each section asks for the
+products and measures it needs.  Means are kept as sum and count.
 """
 
 from __future__ import annotations
@@ -22,17 +21,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.days import SCORES
-from shelfscope.operators.scope import SLICE, fan_out
+from shelfscope.operators.scope import SLICE, fan_out, spread_join
 
 
-def market_cube(days_by_slice: DataFrame) -> DataFrame:
-    """Per slice, brand, sub-category and day: units, revenue and impressions."""
-    return days_by_slice.groupBy(*SLICE, "brand", "sub_category", "crawl_date").agg(
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("organic_impressions").alias("organic"),
-        F.sum("paid_impressions").alias("paid"),
-        F.sum("overall_impressions").alias("overall"),
+def market_cube(days: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per slice, brand, sub-category and day: units, revenue and impressions.
+
+    ``days`` are ``scope.product_days``, ``catalog`` is a ``scope.slice_catalog``.
+    """
+    measures = {"units": "units", "revenue": "revenue"}
+    measures |= {name: f"{name}_impressions" for name in ("organic", "paid", "overall")}
+    by_slice = days.join(catalog, PRODUCT)
+    return by_slice.groupBy(*SLICE, "brand", "sub_category", "crawl_date").agg(
+        *[F.sum(column).alias(name) for name, column in measures.items()]
     )
 
 
@@ -76,8 +77,15 @@ def own_rows(by_signature: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-# A product row of a slice: the SKU with one catalog title, brand and sub-category.
-SKU_GROUP = [*SLICE, "sku", "sku_title", "brand", "sub_category"]
+PRODUCT = ["client_id", "channel_id", "sku"]
+
+
+def catalog_products(catalog: DataFrame, by: list[str]) -> DataFrame:
+    """The products of each slice by ``sku`` and the columns ``by``; ``copies`` counts their catalog rows.
+
+    A product's facts count once for each of these rows.
+    """
+    return catalog.groupBy(*SLICE, "sku", *by).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _daily_measures() -> dict[str, Column]:
@@ -102,36 +110,40 @@ def _daily_measures() -> dict[str, Column]:
     return {name: F.sum(column) for name, column in columns.items()}
 
 
-def sku_profiles(days_by_slice: DataFrame) -> DataFrame:
-    """Per product of a slice: its measures summed from its first day up to each day.
+# What the sales ranks and the listing scores need of a product's days.
+RANKED = ["units_ranked", "ranked_rows"]
+SCORED = ["organic", "paid", *[f"{part}_{s}" for s in SCORES for part in ("sum", "n")]]
+
+
+def sku_profiles(days: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """Per product: its measures summed from its first day up to each day.
 
     ``days`` is an array with one element per day from the product's first
     to its last day with facts (``first_day`` .. ), each holding the
-    cumulative sums of every measure through that day, plus that day's own
-    row count and largest rating count.  Any period sum is then the
+    cumulative sums of every measure (or of those named) through that day,
+    plus that day's own largest rating count.  Any period sum is then the
     difference of two elements, whatever request asks for it.
 
     Built with one daily aggregate, a running-sum window and an expansion of
     each day up to the next one, all over one partitioning by product, so
-    the fact rows are shuffled once.  A window holds one product's days,
-    never more.
+    the fact rows are shuffled once, without their catalog texts.  A window
+    holds one product's days, never more.
     """
-    measures = _daily_measures()
+    sums = {name: total for name, total in _daily_measures().items() if measures is None or name in (*measures, "rows")}
+    counts = ["day_rating_count"] if measures is None else []
     # one shuffle by product serves the daily sums, the running window and the arrays
-    by_product = days_by_slice.repartition(*SKU_GROUP)
-    daily = by_product.groupBy(*SKU_GROUP, "crawl_date").agg(
-        *[expr.alias(name) for name, expr in measures.items()],
-        F.max("rating_count").alias("day_rating_count"),
+    daily = days.repartition(*PRODUCT).groupBy(*PRODUCT, "crawl_date").agg(
+        *[total.alias(name) for name, total in sums.items()],
+        *[F.max("rating_count").alias(name) for name in counts],
     )
-    by_day = Window.partitionBy(*SKU_GROUP).orderBy("crawl_date")
+    by_day = Window.partitionBy(*PRODUCT).orderBy("crawl_date")
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = daily.select(
-        *SKU_GROUP,
+        *PRODUCT,
         "crawl_date",
         F.lead("crawl_date").over(by_day).alias("next_day"),
-        F.col("rows").alias("day_rows"),
-        "day_rating_count",
-        *[F.sum(name).over(running).alias(name) for name in measures],
+        *counts,
+        *[F.sum(name).over(running).alias(name) for name in sums],
     )
     # each day's sums hold until the day before the product's next day with facts
     last = F.coalesce(F.date_sub("next_day", 1), F.col("crawl_date"))
@@ -140,11 +152,10 @@ def sku_profiles(days_by_slice: DataFrame) -> DataFrame:
     )
     element = F.struct(
         F.col("day"),
-        *[F.col(name) for name in measures],
-        F.when(F.col("_gap") == 0, F.col("day_rows")).otherwise(F.lit(0)).alias("day_rows"),
-        F.when(F.col("_gap") == 0, F.col("day_rating_count")).alias("day_rating_count"),
+        *[F.col(name) for name in sums],
+        *[F.when(F.col("_gap") == 0, F.col(name)).alias(name) for name in counts],
     )
-    return expanded.groupBy(*SKU_GROUP).agg(
+    return expanded.groupBy(*PRODUCT).agg(
         F.min("day").alias("first_day"), F.sort_array(F.collect_list(element)).alias("days")
     )
 
@@ -160,31 +171,33 @@ def _element(day: Column) -> tuple[Column, Column]:
     return F.element_at("days", F.least(F.greatest(index, F.lit(0)), last) + 1), index
 
 
-def sku_summary_from_profiles(signatures: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The SKU summary read off cumulative product profiles (``sku_profiles``).
+def sku_summary(
+    signatures: DataFrame,
+    days: DataFrame,
+    products: DataFrame,
+    measures: list[str] | None = None,
+    keys: list[str] = SLICE,
+) -> DataFrame:
+    """Per signature and product: period sums and counts, read off cumulative profiles (``sku_profiles``).
 
-    Each signature is paired with the product profiles of its slice, and
-    every sum is read off a profile as the difference of two elements: the
-    fact rows are not repeated per signature, so the cost stays flat however
-    many signatures share a slice.  Products without facts
-    in the signature's WINDOW are left out.
+    ``signatures`` is a request context with one row per signature, whose
+    ``request_id`` names the signature (``sig_id`` in the result).  Each is
+    paired with the ``products`` (``catalog_products``) that share its
+    ``keys``, and every sum is the difference of two elements of a profile:
+    neither fact rows nor results are shuffled per signature.  ``days`` are
+    ``scope.product_days``.  Products without facts in the signature's
+    WINDOW are left out.
 
     Prefix ``cur_``/``prev_`` is the period; ``win_`` is the whole WINDOW.
     ``*_sum_<score>``/``*_n_<score>`` are sums and non-NULL counts of a score;
     ``*_rows`` counts fact rows; ``*_units_ranked`` sums units on rows with a
-    best-seller rank.
+    best-seller rank.  ``measures`` names those that are needed (all).
     """
-    sigs = signatures.select(
-        *SLICE,
-        F.col("request_id").alias("sig_id"),
-        "window_start",
-        "cur_start",
-        "cur_end",
-        "prev_start",
-        "prev_end",
-        "as_of",
-        "period_start",
-    )
+    needed = products.select(*PRODUCT).distinct()
+    profiles = sku_profiles(days.join(needed, PRODUCT, "left_semi"), measures).join(products, PRODUCT)
+    described = [c for c in products.columns if c not in (*SLICE, "copies")]
+    dates = ["window_start", "cur_start", "cur_end", "prev_start", "prev_end", "as_of", "period_start"]
+    sigs = signatures.select(*keys, F.col("request_id").alias("sig_id"), *dates)
     # The range ends to look up: each element is fetched once per pair.
     ends = {
         "cur_end": F.col("cur_end"),
@@ -199,28 +212,15 @@ def sku_summary_from_profiles(signatures: DataFrame, profiles: DataFrame) -> Dat
     for name, day in ends.items():
         element, index = _element(day)
         looked_up += [element.alias(f"_e_{name}"), index.alias(f"_i_{name}")]
-    pairs = profiles.join(sigs, SLICE).select(
-        "sig_id",
-        "sku",
-        "sku_title",
-        "brand",
-        "sub_category",
-        "cur_start",
-        "cur_end",
-        "prev_start",
-        "prev_end",
-        "window_start",
-        "period_start",
-        F.col("as_of").alias("win_end_day"),
-        F.size("days").alias("_n"),
-        *looked_up,
+    pairs = spread_join(profiles, sigs, keys).select(
+        "sig_id", *described, "copies", *dates, F.size("days").alias("_n"), *looked_up
     )
 
     def through(end: str, measure: str) -> Column:
         return F.when(F.col(f"_i_{end}") < 0, F.lit(0)).otherwise(F.col(f"_e_{end}")[measure])
 
     def range_sum(period: str, measure: str) -> Column:
-        total = through(f"{period}_end", measure) - through(f"{period}_before", measure)
+        total = (through(f"{period}_end", measure) - through(f"{period}_before", measure)) * F.col("copies")
         if period == "win":  # the window is never empty
             return total
         empty = F.col(f"{period}_start") > F.col(f"{period}_end")
@@ -230,51 +230,21 @@ def sku_summary_from_profiles(signatures: DataFrame, profiles: DataFrame) -> Dat
         inside = F.col(f"_i_{end}").between(F.lit(0), F.col("_n") - 1)
         return F.when(inside, F.col(f"_e_{end}")[measure])
 
-    per_period = [name for name in _daily_measures() if name not in _WINDOW_ONLY]
+    summed = [name for name in _daily_measures() if measures is None or name in (*measures, "rows")]
     cols = []
     for p in ("cur", "prev"):
-        cols += [range_sum(p, name).alias(f"{p}_{name}") for name in per_period]
-    cols += [range_sum("win", name).alias(f"win_{name}") for name in (*_WINDOW_ONLY, "rows")]
-    before_in_window = F.date_sub("period_start", 1).between(F.col("window_start"), F.col("win_end_day"))
-    cols += [
-        on_day("win_end", "day_rating_count").alias("review_as_of"),
-        F.when(before_in_window, on_day("period_before", "day_rating_count")).alias(
-            "review_before_period"
-        ),
-    ]
-    summary = pairs.select("sig_id", "sku", "sku_title", "brand", "sub_category", *cols)
-    return summary.where(F.col("win_rows") > 0)
+        cols += [range_sum(p, name).alias(f"{p}_{name}") for name in summed if name not in _WINDOW_ONLY]
+    cols += [range_sum("win", name).alias(f"win_{name}") for name in summed if name in (*_WINDOW_ONLY, "rows")]
+    if measures is None:
+        before_in_window = F.date_sub("period_start", 1).between(F.col("window_start"), F.col("as_of"))
+        cols += [
+            on_day("win_end", "day_rating_count").alias("review_as_of"),
+            F.when(before_in_window, on_day("period_before", "day_rating_count")).alias(
+                "review_before_period"
+            ),
+        ]
+    return pairs.select("sig_id", *described, *cols).where(F.col("win_rows") > 0)
 
 
 # Measures only ever summed over the whole WINDOW.
 _WINDOW_ONLY = ("ranked_rows", "rating_sum", "rating_n")
-
-
-def sku_summary(signatures: DataFrame, days_by_slice: DataFrame) -> DataFrame:
-    """Per signature and (sku, sku_title, brand, sub_category): period sums and counts.
-
-    ``signatures`` is a request context with one row per signature, whose
-    ``request_id`` names the signature (``sig_id`` in the result).  Products
-    without facts in the signature's WINDOW are left out.
-
-    Prefix ``cur_``/``prev_`` is the period; ``win_`` is the whole WINDOW.
-    ``*_sum_<score>``/``*_n_<score>`` are sums and non-NULL counts of a score;
-    ``*_rows`` counts fact rows; ``*_units_ranked`` sums units on rows with a
-    best-seller rank.  ``days_by_slice`` is a ``scope.slice_days``.
-    """
-    return sku_summary_from_profiles(signatures, sku_profiles(days_by_slice))
-
-
-def sku_totals(summary: DataFrame) -> DataFrame:
-    """The SKU summary summed over titles, brands and sub-categories, per signature and sku."""
-    additive = [
-        c
-        for c in summary.columns
-        if c not in ("sig_id", "sku", "sku_title", "brand", "sub_category")
-        and not c.startswith("review_")
-    ]
-    return summary.groupBy("sig_id", "sku").agg(
-        *[F.sum(c).alias(c) for c in additive],
-        F.max("review_as_of").alias("review_as_of"),
-        F.max("review_before_period").alias("review_before_period"),
-    )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import exact_mean, normalise_name, pct
 from shelfscope.operators.cube import own_rows
-from shelfscope.operators.ranking import distributed_row_number
+from shelfscope.operators.ranking import range_placed
+from shelfscope.operators.scope import SLICE
 
 TOP_PRODUCTS = 5
 
@@ -25,50 +26,58 @@ def _tie_break() -> list[Column]:
     ]
 
 
+def numbered_products(products: DataFrame) -> DataFrame:
+    """The products of each slice with a number, ``product``, that follows the order in which ties are broken.
+
+    Ranks are computed on these numbers, so that no titles are sorted for
+    each request.  Store the result: another run may number anew.
+    """
+    return range_placed(products, SLICE, _tie_break()).withColumnRenamed("_rn_id", "product").drop("_rn_task")
+
+
 def ranked_products(summary: DataFrame) -> DataFrame:
-    """Per signature and (sku_title, brand, sku) with a ranked row: CUR and PREV units."""
-    return (
-        summary.groupBy("sig_id", "sku_title", "brand", "sku")
-        .agg(
-            F.sum("win_ranked_rows").alias("ranked_rows"),
-            F.sum("cur_units_ranked").alias("curr_upd"),
-            F.sum("prev_units_ranked").alias("prev_upd"),
-        )
-        .where(F.col("ranked_rows") > 0)
-        .drop("ranked_rows")
+    """Per signature and product with a ranked row: CUR and PREV units."""
+    sums = ("cur_", "prev_", "win_", "review_")
+    return summary.where(F.col("win_ranked_rows") > 0).select(
+        *[c for c in summary.columns if not c.startswith(sums)],
+        F.col("cur_units_ranked").alias("curr_upd"),
+        F.col("prev_units_ranked").alias("prev_upd"),
     )
 
 
 def sku_sales_rank(products: DataFrame) -> DataFrame:
     """Number every product of a signature by CUR units and, separately, by PREV units.
 
-    Largest first; ties by sku, title, brand ascending with NULL first.
+    Largest first; ties by sku, title, brand ascending with NULL first, which
+    is the order of ``product`` (``numbered_products``).  A row is a few
+    numbers, and both ranks come from one shuffle.
     """
-    by_cur = distributed_row_number(
-        products, ["sig_id"], [F.col("curr_upd").desc(), *_tie_break()], "curr_bsr"
-    )
-    by_prev = distributed_row_number(
-        by_cur, ["sig_id"], [F.col("prev_upd").desc(), *_tie_break()], "prev_bsr"
-    )
-    return by_prev.select(
+    by = lambda units: F.row_number().over(Window.partitionBy("sig_id").orderBy(F.desc(units), "product"))
+    return products.select(
         "sig_id",
-        "sku_title",
+        "product",
         "brand",
-        "sku",
         F.col("curr_upd").cast("bigint").alias("curr_upd"),
-        "curr_bsr",
-        "prev_bsr",
+        by("curr_upd").cast("bigint").alias("curr_bsr"),
+        by("prev_upd").cast("bigint").alias("prev_bsr"),
     )
 
 
-def own_top_ranked(ranks: DataFrame, requests: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+def with_names(ranks: DataFrame, products: DataFrame) -> DataFrame:
+    """Ranks with the sku, title and brand of their ``product``."""
+    return ranks.drop("brand").join(products.select("product", "sku_title", "brand", "sku"), "product")
+
+
+def own_top_ranked(ranks: DataFrame, requests: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The brand's k best products by CUR rank, out of the ranks of its whole category.
 
     ``ranks`` is a ``sku_sales_rank``, shared by all brands of a signature.
     """
-    w = Window.partitionBy("request_id").orderBy("curr_bsr")
-    best = own_rows(ranks, requests).withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
-    return best.select("request_id", "sku_title", "brand", "sku", "curr_bsr", "prev_bsr")
+    w = Window.partitionBy("sig_id", "brand").orderBy("curr_bsr")
+    best = ranks.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
+    return with_names(own_rows(best, requests), products).select(
+        "request_id", "sku_title", "brand", "sku", "curr_bsr", "prev_bsr"
+    )
 
 
 def domain_prefixes(ctx: DataFrame, domains: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import pct
-from shelfscope.operators.brand import scorecard_columns, scorecard_terms
+from shelfscope.operators.brand import scorecard_columns
 from shelfscope.operators.scope import SLICE, fan_out
 
 TOP_SUBCATEGORIES = 3
@@ -129,7 +129,7 @@ def subcategory_waterfall(
     )
 
 
-def subcategory_scorecard(scores: DataFrame, top: DataFrame) -> DataFrame:
+def subcategory_scorecard(terms: DataFrame, top: DataFrame) -> DataFrame:
     """The brand scorecard within each top sub-category holding own SKUs."""
-    terms = scorecard_terms(_in_top(scores, top), ["request_id", "sub_category"])
+    terms = _in_top(terms, top)
     return terms.select("request_id", "sub_category", *scorecard_columns())
