@@ -12,13 +12,25 @@ from shelfscope.storage import materialize
 from tests.builders import AS_OF, CUR_DAY, PERIOD_START, fact, product, world
 
 
-@pytest.mark.parametrize("name", ["buybox_counts"])
-def test_pairs_of_requests_and_products_are_not_stored(monkeypatch, spark, name):
+def _stored(monkeypatch, spark, build):
+    """The frames that ``build`` stores for four requests over 20 products."""
     products = [product(f"P{n:02}", "acme" if n < 2 else "other") for n in range(20)]
     facts = [fact(f"P{n:02}", CUR_DAY, upd=n) for n in range(20)]
     requests = [(n, 1, AS_OF + dt.timedelta(days=n), PERIOD_START, "tools", "acme", 1) for n in range(4)]
     stored = [spark.range(0)]
     for module in (ranking, pipeline):
         monkeypatch.setattr(module, "materialize", lambda df: stored.append(materialize(df)) or stored[-1], raising=False)
-    getattr(pipeline.ReportPipeline(world(spark, facts, products, requests=requests)), name)()
+    build(world(spark, facts, products, requests=requests))
+    return stored
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "buybox_counts",
+        "top_products",
+    ],
+)
+def test_pairs_of_requests_and_products_are_not_stored(monkeypatch, spark, name):
+    stored = _stored(monkeypatch, spark, lambda tables: getattr(pipeline.ReportPipeline(tables), name)())
     assert max(df.count() for df in stored) <= 20
