@@ -30,6 +30,7 @@ def _stored(monkeypatch, spark, build):
         "buybox_counts",
         "competitor_impressions",
         "out_of_stock_rate",
+        "price_and_rating",
         "top_products",
     ],
 )
