@@ -33,6 +33,7 @@ def _stored(monkeypatch, spark, build):
         "price_and_rating",
         "product_scorecard",
         "relative_visibility",
+        "review_snapshot",
         "top_products",
     ],
 )
