@@ -34,6 +34,7 @@ def _stored(monkeypatch, spark, build):
         "product_scorecard",
         "relative_visibility",
         "review_snapshot",
+        "sku_sales_rank",
         "top_products",
     ],
 )
