@@ -36,6 +36,7 @@ def _stored(monkeypatch, spark, build):
         "review_snapshot",
         "sku_sales_rank",
         "top_products",
+        "relative_visibility_paid_baseline",
     ],
 )
 def test_pairs_of_requests_and_products_are_not_stored(monkeypatch, spark, name):
