@@ -8,6 +8,7 @@ import pytest
 
 from shelfscope.operators import ranking
 from shelfscope.plans import pipeline
+from shelfscope.plans.report import report_documents
 from shelfscope.storage import materialize
 from tests.builders import AS_OF, CUR_DAY, PERIOD_START, fact, product, world
 
@@ -42,3 +43,9 @@ def _stored(monkeypatch, spark, build):
 def test_pairs_of_requests_and_products_are_not_stored(monkeypatch, spark, name):
     stored = _stored(monkeypatch, spark, lambda tables: getattr(pipeline.ReportPipeline(tables), name)())
     assert max(df.count() for df in stored) <= 20
+
+
+def test_report_documents_do_not_store_pairs_of_requests_and_products(monkeypatch, spark):
+    when = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
+    build = lambda tables: report_documents(pipeline.ReportPipeline(tables, store_aggregates=True), when)
+    assert max(df.count() for df in _stored(monkeypatch, spark, build)) <= 20
