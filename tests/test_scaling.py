@@ -49,3 +49,19 @@ def test_report_documents_do_not_store_pairs_of_requests_and_products(monkeypatc
     when = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
     build = lambda tables: report_documents(pipeline.ReportPipeline(tables, store_aggregates=True), when)
     assert max(df.count() for df in _stored(monkeypatch, spark, build)) <= 20
+
+
+def _plan(spark, name):
+    result = getattr(pipeline.ReportPipeline(world(spark, [fact("A", CUR_DAY)], [product("A", "acme")])), name)()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_metrics",
+    ],
+)
+def test_rows_are_repeated_for_requests_last(spark, name):
+    after, found, _ = _plan(spark, name).partition("Generate inline(")
+    assert found and "Join" not in after and "Exchange" not in after
