@@ -60,6 +60,7 @@ def _plan(spark, name):
     "name",
     [
         "daily_metrics",
+        "sku_day_facts",
     ],
 )
 def test_rows_are_repeated_for_requests_last(spark, name):
