@@ -62,6 +62,7 @@ def _plan(spark, name):
         "daily_metrics",
         "sku_day_facts",
         "buybox_seller_type",
+        "competitor_set",
     ],
 )
 def test_rows_are_repeated_for_requests_last(spark, name):
