@@ -63,6 +63,7 @@ def _plan(spark, name):
         "sku_day_facts",
         "buybox_seller_type",
         "competitor_set",
+        "brand_map",
     ],
 )
 def test_rows_are_repeated_for_requests_last(spark, name):
