@@ -64,6 +64,7 @@ def _plan(spark, name):
         "buybox_seller_type",
         "competitor_set",
         "brand_map",
+        "category_catalog",
     ],
 )
 def test_rows_are_repeated_for_requests_last(spark, name):
