@@ -65,6 +65,7 @@ def _plan(spark, name):
         "competitor_set",
         "brand_map",
         "category_catalog",
+        "branded_catalog",
     ],
 )
 def test_rows_are_repeated_for_requests_last(spark, name):
