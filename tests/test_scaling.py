@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -71,3 +72,13 @@ def _plan(spark, name):
 def test_rows_are_repeated_for_requests_last(spark, name):
     after, found, _ = _plan(spark, name).partition("Generate inline(")
     assert found and "Join" not in after and "Exchange" not in after
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sku_period_scores",
+    ],
+)
+def test_scores_are_not_shuffled_by_request_and_product(spark, name):
+    assert not re.search(r"Aggregate\(keys=\[request_id#\d+L?, sku#", _plan(spark, name))
