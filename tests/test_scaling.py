@@ -78,6 +78,7 @@ def test_rows_are_repeated_for_requests_last(spark, name):
     "name",
     [
         "sku_period_scores",
+        "brand_scorecard",
     ],
 )
 def test_scores_are_not_shuffled_by_request_and_product(spark, name):
