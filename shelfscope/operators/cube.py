@@ -65,18 +65,6 @@ def request_market(periods: DataFrame, requests: DataFrame) -> DataFrame:
     return periods.join(requests.select("request_id", "sig_id", "req_brand"), "sig_id").withColumn("own", own)
 
 
-def own_rows(by_signature: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rows of a signature-keyed frame whose brand is a request's brand argument.
-
-    ``requests`` holds ``request_id, sig_id, req_brand``; the match is exact
-    and a NULL brand never matches.
-    """
-    return by_signature.join(
-        requests.select("request_id", "sig_id", F.col("req_brand").alias("brand")),
-        ["sig_id", "brand"],
-    )
-
-
 PRODUCT = ["client_id", "channel_id", "sku"]
 
 
@@ -88,26 +76,28 @@ def catalog_products(catalog: DataFrame, by: list[str]) -> DataFrame:
     return catalog.groupBy(*SLICE, "sku", *by).agg(F.count(F.lit(1)).alias("copies"))
 
 
+# The additive measures every report period sums, by the columns of a product's day that hold them.
+_DAY_COLUMNS = {
+    "organic": "organic_impressions",
+    "paid": "paid_impressions",
+    "units": "units",
+    "units_ranked": "ranked_units",
+    "price_sum": "price_total",
+    "rows": "crawl_rows",
+    "unavailable": "unavailable_rows",
+    "availability_known": "availability_rows",
+    "bb_total": "held_rows",
+    "bb_authorised": "authorised_rows",
+    "ranked_rows": "ranked_rows",
+    "rating_sum": "rating_total",
+    "rating_n": "rating_rows",
+    **{f"{short}_{s}": f"{s}_{part}" for s in SCORES for short, part in (("sum", "total"), ("n", "rows"))},
+}
+
+
 def _daily_measures() -> dict[str, Column]:
-    """Per product and day: the additive measures every report period sums, by the columns that hold them."""
-    columns = {
-        "organic": "organic_impressions",
-        "paid": "paid_impressions",
-        "units": "units",
-        "units_ranked": "ranked_units",
-        "price_sum": "price_total",
-        "rows": "crawl_rows",
-        "unavailable": "unavailable_rows",
-        "availability_known": "availability_rows",
-        "bb_total": "held_rows",
-        "bb_authorised": "authorised_rows",
-        "ranked_rows": "ranked_rows",
-        "rating_sum": "rating_total",
-        "rating_n": "rating_rows",
-    }
-    for s in SCORES:
-        columns |= {f"sum_{s}": f"{s}_total", f"n_{s}": f"{s}_rows"}
-    return {name: F.sum(column) for name, column in columns.items()}
+    """The measures summed per product and day."""
+    return {name: F.sum(column) for name, column in _DAY_COLUMNS.items()}
 
 
 # What the sales ranks and the listing scores need of a product's days.
@@ -171,6 +161,37 @@ def _element(day: Column) -> tuple[Column, Column]:
     return F.element_at("days", F.least(F.greatest(index, F.lit(0)), last) + 1), index
 
 
+# What the outputs on top products need of a product's days, summed by period and over the WINDOW.
+_BY_PERIOD = ["organic", "paid", "price_sum", "rows", "unavailable", "availability_known", "bb_total", "bb_authorised"]
+_BY_WINDOW = ["rating_sum", "rating_n"]
+
+
+def product_totals(needed: DataFrame, days: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Period sums of the few products that each request names, straight from their days.
+
+    ``needed`` is a request context with a ``sku``, ``days`` are
+    ``scope.product_days`` with sellers and ``catalog`` is a
+    ``scope.slice_catalog``.  Days are shuffled once, by product, and the sums
+    are made where they arrive.  Columns are named as in ``sku_summary``.
+    """
+    keys = [*SLICE, "sku"]
+    copies = catalog_products(catalog.join(needed.select(*keys).distinct(), keys, "left_semi"), [])
+    dates = ["window_start", "as_of", "period_start", "cur_start", "cur_end", "prev_start", "prev_end"]
+    wanted = needed.join(copies, keys).select(*PRODUCT, "request_id", "copies", *dates)
+    rows = days.join(wanted, PRODUCT).where(F.col("crawl_date").between(F.col("window_start"), F.col("as_of")))
+    times = F.first("copies")
+    sums = []
+    for p in ("cur", "prev"):
+        inside = F.col("crawl_date").between(F.col(f"{p}_start"), F.col(f"{p}_end"))
+        sums += [
+            (F.sum(F.when(inside, F.col(_DAY_COLUMNS[name])).otherwise(0)) * times).alias(f"{p}_{name}") for name in _BY_PERIOD
+        ]
+    sums += [(F.sum(_DAY_COLUMNS[name]) * times).alias(f"win_{name}") for name in _BY_WINDOW]
+    for name, day in {"review_as_of": F.col("as_of"), "review_before_period": F.date_sub("period_start", 1)}.items():
+        sums.append(F.max(F.when(F.col("crawl_date") == day, F.col("rating_count"))).alias(name))
+    return rows.groupBy(*PRODUCT, "request_id").agg(*sums).drop("client_id", "channel_id")
+
+
 def sku_summary(
     signatures: DataFrame,
     days: DataFrame,

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions import exact_mean, normalise_name, pct
-from shelfscope.operators.cube import own_rows
 from shelfscope.operators.ranking import range_placed
 from shelfscope.operators.scope import SLICE
 
@@ -68,18 +67,6 @@ def with_names(ranks: DataFrame, products: DataFrame) -> DataFrame:
     return ranks.drop("brand").join(products.select("product", "sku_title", "brand", "sku"), "product")
 
 
-def own_top_ranked(ranks: DataFrame, requests: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
-    """The brand's k best products by CUR rank, out of the ranks of its whole category.
-
-    ``ranks`` is a ``sku_sales_rank``, shared by all brands of a signature.
-    """
-    w = Window.partitionBy("sig_id", "brand").orderBy("curr_bsr")
-    best = ranks.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
-    return with_names(own_rows(best, requests), products).select(
-        "request_id", "sku_title", "brand", "sku", "curr_bsr", "prev_bsr"
-    )
-
-
 def domain_prefixes(ctx: DataFrame, domains: DataFrame) -> DataFrame:
     """Per request: product link prefix and whether its domain lookup is ambiguous."""
     dom = domains.groupBy("channel_id", F.lower("country_code").alias("country")).agg(
@@ -95,7 +82,7 @@ def domain_prefixes(ctx: DataFrame, domains: DataFrame) -> DataFrame:
 
 
 def top_products(own_top: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The brand's best products (``own_top_ranked``) with their product links.
+    """The brand's best products (``leaders.brand_leaders``) with their product links.
 
     Requests whose channel and country match several domain rows are
     rejected here (no rows) and reported by the input validation.

@@ -328,18 +328,13 @@ def slice_catalog(ctx: DataFrame, tables: ReportTables) -> DataFrame:
     return cat.join(bm, ["client_id", "channel_id", "sku"])
 
 
-def _asked_days(rows: DataFrame, ctx: DataFrame) -> DataFrame:
-    """Rows of clients, channels and days that some request asks for."""
-    asked = request_days(ctx).select("client_id", "channel_id", "crawl_date").distinct()
-    return rows.join(asked, ["client_id", "channel_id", "crawl_date"], "left_semi")
-
-
 def product_days(
     ctx: DataFrame, tables: ReportTables, sellers: DataFrame | None = None, bounds: dict[str, tuple] | None = None
 ) -> DataFrame:
-    """Products' days (``operators.days``) that some request asks for.
+    """Products' days (``operators.days``) within the overall bounds of the requests.
 
-    They come from the stored product history if the inputs have one, and
+    Requests pick their own days when they are joined; picking them here would
+    shuffle every day once more.  The days come from the stored product history if the inputs have one, and
     else from the crawl rows.  With ``sellers`` (``client_id, seller``),
     ``held_rows`` counts the rows with a buy-box holder and
     ``authorised_rows`` those whose holder is one of them.
@@ -347,17 +342,16 @@ def product_days(
     days = tables.product_days if tables.product_days is not None else crawl_days(tables.sku_analytics)
     days = _within(days, bounds if bounds is not None else scan_bounds(ctx))
     if sellers is None:
-        return _asked_days(days.drop("sellers"), ctx)
+        return days.drop("sellers")
     names = sellers.groupBy("client_id").agg(F.collect_set("seller").alias("preferred"))
     held = lambda entries: F.aggregate(entries, F.lit(0).cast("bigint"), lambda total, s: total + s["held"])
     authorised = F.filter("sellers", lambda s: F.array_contains("preferred", s["seller"]))
-    days = (
+    return (
         days.join(names, "client_id", "left")
         .withColumn("held_rows", held(F.col("sellers")))
         .withColumn("authorised_rows", held(authorised))
         .drop("sellers", "preferred")
     )
-    return _asked_days(days, ctx)
 
 
 def slice_facts(
@@ -373,8 +367,7 @@ def slice_facts(
     preferred sellers.
     """
     rows = daily_rows(tables.sku_analytics, bounds if bounds is not None else scan_bounds(ctx))
-    # Rows that no request asks for are left out before the catalog join.
-    facts = _asked_days(rows, ctx).join(slice_catalog(ctx, tables), ["client_id", "channel_id", "sku"])
+    facts = rows.join(slice_catalog(ctx, tables), ["client_id", "channel_id", "sku"])
     if sellers is not None:
         names = sellers.select(
             "client_id", F.col("seller").alias("bb_seller"), F.lit(True).alias("bb_authorised")

@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators import brand, cube, product, scope, subcategory
+from shelfscope.operators import brand, cube, leaders, product, scope, subcategory
 from shelfscope.storage import materialize
 from shelfscope.sources.tables import ReportTables
 
@@ -394,7 +394,8 @@ class ReportPipeline:
     def _top(self) -> DataFrame:
         prefixes = product.domain_prefixes(self.ctx, self.tables.channel_country_domain_mapping)
         # At most five rows per request, read by every product output: store once.
-        own_top = product.own_top_ranked(self._ranks, self._request_sigs, self._products, self.k_products)
+        ranks = leaders.brand_leaders(self.ctx, self._product_days, self._products, self.k_products)
+        own_top = product.with_names(ranks, self._products)
         return self._store(product.top_products(own_top, prefixes))
 
     @cached_property
@@ -408,10 +409,7 @@ class ReportPipeline:
         """Per-sku totals of the top products and of their listed competitors only."""
         targets = self._pairs.select("request_id", F.col("prod_target").alias("sku"))
         needed = self.ctx.join(self._top.select("request_id", "sku").unionByName(targets).distinct(), "request_id")
-        keys = [*scope.SLICE, "sku"]
-        products = cube.catalog_products(self._catalog.join(needed.select(*keys).distinct(), keys, "left_semi"), [])
-        totals = cube.sku_summary(needed, self._held_days, products, keys=keys)
-        return self._store(totals.withColumnRenamed("sig_id", "request_id"))
+        return self._store(cube.product_totals(needed, self._held_days, self._catalog))
 
     @cached_property
     def _competitors(self) -> DataFrame:

@@ -84,3 +84,17 @@ def test_rows_are_repeated_for_requests_last(spark, name):
 )
 def test_scores_are_not_shuffled_by_request_and_product(spark, name):
     assert not re.search(r"Aggregate\(keys=\[request_id#\d+L?, sku#", _plan(spark, name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_products",
+    ],
+)
+def test_top_products_do_not_shuffle_their_whole_category(monkeypatch, spark, name):
+    plans = []
+    kept = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df)
+    monkeypatch.setattr(pipeline, "materialize", kept)
+    getattr(pipeline.ReportPipeline(world(spark, [fact("A", CUR_DAY)], [product("A", "acme")])), name)()
+    assert plans and not any(re.search(r"hashpartitioning\(sig_id|collect_list\(", plan) for plan in plans)
