@@ -92,6 +92,7 @@ def test_scores_are_not_shuffled_by_request_and_product(spark, name):
         "product_scorecard",
         "competitor_impressions",
         "out_of_stock_rate",
+        "price_and_rating",
         "top_products",
     ],
 )
