@@ -94,6 +94,7 @@ def test_scores_are_not_shuffled_by_request_and_product(spark, name):
         "out_of_stock_rate",
         "price_and_rating",
         "relative_visibility",
+        "review_snapshot",
         "top_products",
     ],
 )
