@@ -149,12 +149,14 @@ def spread_join(rows: DataFrame, few: DataFrame, keys: list[str], by: str = "sku
     """Join on ``keys`` where a busy key would keep one task busy: its ``rows`` are dealt to SPREAD tasks.
 
     Every task gets all of the key's ``few``; ``rows`` are dealt by their column ``by``.
+    The hint keeps Spark from broadcasting ``rows`` that are small before the
+    join, which would leave the long result to the tasks that hold ``few``.
     """
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
     copies = few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     # A fixed number of partitions: they are small before the join and large after it.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, *keys, "_part").join(copies, [*keys, "_part"]).drop("_part")
+    return dealt.repartition(tasks, *keys, "_part").join(copies.hint("shuffle_hash"), [*keys, "_part"]).drop("_part")
 
 
 def repeated(joined: DataFrame) -> DataFrame:

@@ -105,3 +105,12 @@ def test_top_products_do_not_shuffle_their_whole_category(monkeypatch, spark, na
     monkeypatch.setattr(pipeline, "materialize", kept)
     getattr(pipeline.ReportPipeline(world(spark, [fact("A", CUR_DAY)], [product("A", "acme")])), name)()
     assert plans and not any(re.search(r"hashpartitioning\(sig_id|collect_list\(", plan) for plan in plans)
+
+
+def test_small_tables_are_not_broadcast_before_they_are_repeated(spark):
+    few = world(spark, [], [product(f"P{n}", "acme") for n in range(20)])
+    result = pipeline.ReportPipeline(few).brand_map()
+    assert len(result.collect()) == 20
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "ShuffledHashJoin" in last_join and "BuildRight" in last_join
