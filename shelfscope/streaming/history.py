@@ -20,7 +20,7 @@ from shelfscope.operators.days import PRODUCT_DAYS, crawl_days, merge_days
 from shelfscope.operators.market import MARKET, MEASURES, MONEY_SUM, client_catalog, market_totals
 from shelfscope.sources.schemas import SKU_ANALYTICS
 from shelfscope.sources.tables import ReportTables
-from shelfscope.streaming.store import SummedHistory
+from shelfscope.streaming.store import SummedHistory, by_day
 
 MARKET_DAYS = (
     "client_id int, channel_id int, crawl_date date, category string, sub_category string, brand string, "
@@ -55,14 +55,19 @@ def _start(feed: DataFrame, store: SummedHistory, summed: Callable[[DataFrame],
     return writer.option("checkpointLocation", f"{store.out_dir}/checkpoint").trigger(availableNow=True).start()
 
 
+def _days_of(crawl_rows: DataFrame) -> DataFrame:
+    """The products' days of ``crawl_rows``, which are shuffled once, before they get the columns of days."""
+    return merge_days(crawl_days(by_day(crawl_rows)))
+
+
 def start_market_history(feed: DataFrame, tables: ReportTables, out_dir: str) -> StreamingQuery:
     """Add all crawl rows that ``feed`` has not delivered yet to the market totals in ``out_dir``, then stop."""
-    return _start(feed, _market_store(feed.sparkSession, out_dir), lambda rows: market_totals(rows, client_catalog(tables)))
+    return _start(feed, _market_store(feed.sparkSession, out_dir), lambda rows: by_day(market_totals(rows, client_catalog(tables))))
 
 
 def start_product_history(feed: DataFrame, out_dir: str) -> StreamingQuery:
     """Add all crawl rows that ``feed`` has not delivered yet to the products' days in ``out_dir``, then stop."""
-    return _start(feed, _product_store(feed.sparkSession, out_dir), lambda rows: merge_days(crawl_days(rows)))
+    return _start(feed, _product_store(feed.sparkSession, out_dir), _days_of)
 
 
 def read_market_history(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -22,14 +22,22 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MERGE_RUNS = 8
 MANIFEST = "run string, level int"
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows dealt to tasks by day and channel.
+
+    Sums by these and further keys are then made without another shuffle, and
+    written as a few files per day.
+    """
+    return rows.repartition("crawl_date", "channel_id")
+
+
 class SummedHistory:
-    """The table in ``out_dir``.  ``merge`` adds up rows with equal keys; ``crawl_date`` is one of them."""
+    """The table in ``out_dir``.  ``merge`` adds up rows with equal keys; ``crawl_date`` and ``channel_id`` are two of them."""
 
     def __init__(self, spark: SparkSession, out_dir: str, schema: str, merge: Callable[[DataFrame], DataFrame], merge_runs: int = MERGE_RUNS) -> None:
         self.spark, self.out_dir, self.schema, self.merge, self.merge_runs = spark, out_dir, schema, merge, merge_runs
@@ -57,23 +65,25 @@ class SummedHistory:
 
     def _write(self, rows: DataFrame) -> str:
         run = uuid.uuid4().hex
-        # Files by day, of even size, and ordered by client, so that reports skip what they don't need.
-        placed = rows.hint("rebalance", F.col("crawl_date")).sortWithinPartitions("crawl_date", "client_id")
-        placed.write.partitionBy("crawl_date").parquet(f"{self.out_dir}/rows/run={run}")
+        # Files by day and ordered by client, so that reports skip what they don't need.
+        ordered = rows.sortWithinPartitions("crawl_date", "client_id")
+        ordered.write.partitionBy("crawl_date").parquet(f"{self.out_dir}/rows/run={run}")
         return run
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a micro-batch, unless it counts already."""
+        """Add the rows of a micro-batch, one per key and best placed ``by_day``, unless it counts already."""
         last, runs = self.runs()
         if batch_id <= last:
             return
         runs.append((self._write(rows), 0))
         while full := [level for level, n in Counter(level for _, level in runs).items() if n >= self.merge_runs]:
             old = [run for run in runs if run[1] == full[0]]
-            merged = self._write(self.merge(self._stored(old)))
+            merged = self._write(self.merge(by_day(self._stored(old))))
             runs = [run for run in runs if run not in old] + [(merged, full[0] + 1)]
         self.spark.createDataFrame(runs, MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.out_dir}/manifests/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The table, one row per key.  A filter on ``crawl_date`` reads the files of those days only."""
-        return self.merge(self._stored(self.runs()[1]))
+        runs = self.runs()[1]
+        stored = self._stored(runs)
+        return self.merge(stored) if len(runs) > 1 else stored  # a single run has one row per key already

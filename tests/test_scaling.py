@@ -11,6 +11,7 @@ from shelfscope.operators import ranking
 from shelfscope.plans import pipeline
 from shelfscope.plans.report import report_documents
 from shelfscope.storage import materialize
+from shelfscope.streaming import history
 from tests.builders import AS_OF, CUR_DAY, PERIOD_START, fact, product, world
 
 
@@ -114,3 +115,15 @@ def test_small_tables_are_not_broadcast_before_they_are_repeated(spark):
     plan = result._jdf.queryExecution().executedPlan().toString()
     last_join = next(line for line in plan.splitlines() if "Join" in line)
     assert "ShuffledHashJoin" in last_join and "BuildRight" in last_join
+
+
+def test_crawl_rows_are_shuffled_once_for_the_history_and_not_to_read_it(monkeypatch, spark, scratch):
+    rows = world(spark, [fact("A", CUR_DAY, upd=2), fact("A", CUR_DAY, upd=3), fact("B", CUR_DAY)]).sku_analytics
+    store, plans = history._product_store(spark, f"{scratch}/once"), []
+    write = store._write
+    monkeypatch.setattr(store, "_write", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df))
+    store.add(history._days_of(rows), 0)
+    assert plans[0].count("Exchange ") == 1
+    stored = store.read()
+    assert sorted((r.sku, r.crawl_rows, r.units) for r in stored.collect()) == [("A", 2, 5), ("B", 1, 0)]
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
