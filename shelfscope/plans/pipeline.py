@@ -300,7 +300,11 @@ class ReportPipeline:
         return self.fan_out(brand.brand_waterfall(self._growth, self._residual))
 
     def sku_period_scores(self) -> DataFrame:
-        return brand.sku_period_scores(brand.own_sku_scores(self._every_request(), self._product_days, self._catalog))
+        # Requests with equal arguments share their scores: their ids travel as an array, and rows are repeated last.
+        every = self._every_request()
+        groups = scope.request_groups(every, [c for c in every.columns if c != "request_id"])
+        scores = brand.own_sku_scores(groups.withColumnRenamed("_requests", "request_id"), self._product_days, self._catalog)
+        return scope.repeated(brand.sku_period_scores(scores).withColumnRenamed("request_id", "_requests"))
 
     def brand_scorecard(self) -> DataFrame:
         return self.fan_out(brand.brand_scorecard(self.ctx, self._terms))
