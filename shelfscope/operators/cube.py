@@ -166,19 +166,33 @@ _BY_PERIOD = ["organic", "paid", "price_sum", "rows", "unavailable", "availabili
 _BY_WINDOW = ["rating_sum", "rating_n"]
 
 
+# Values of the filter that drops the days of products nobody asks for: it stays a few MB, however many products there are.
+_SKU_CODES = 2**20
+
+
+def days_of_few(days: DataFrame, products: DataFrame) -> DataFrame:
+    """Days of ``products``, and few others: dropped where they are read, before they are shuffled.
+
+    Products are told apart by short codes of their ``sku``.  Some share a
+    code, so the result must still be joined to the products themselves.
+    """
+    code = F.pmod(F.xxhash64("sku"), F.lit(_SKU_CODES)).alias("_code")
+    return days.withColumn("_code", code).join(F.broadcast(products.select(code).distinct()), "_code", "left_semi").drop("_code")
+
+
 def product_totals(needed: DataFrame, days: DataFrame, catalog: DataFrame) -> DataFrame:
     """Period sums of the few products that each request names, straight from their days.
 
     ``needed`` is a request context with a ``sku``, ``days`` are
     ``scope.product_days`` with sellers and ``catalog`` is a
-    ``scope.slice_catalog``.  Days are shuffled once, by product, and the sums
-    are made where they arrive.  Columns are named as in ``sku_summary``.
+    ``scope.slice_catalog``.  Only days of these products are shuffled, once and
+    by product, and the sums are made where they arrive.  Columns are named as in ``sku_summary``.
     """
     keys = [*SLICE, "sku"]
     copies = catalog_products(catalog.join(needed.select(*keys).distinct(), keys, "left_semi"), [])
     dates = ["window_start", "as_of", "period_start", "cur_start", "cur_end", "prev_start", "prev_end"]
     wanted = needed.join(copies, keys).select(*PRODUCT, "request_id", "copies", *dates)
-    rows = days.join(wanted, PRODUCT).where(F.col("crawl_date").between(F.col("window_start"), F.col("as_of")))
+    rows = days_of_few(days, needed).join(wanted, PRODUCT).where(F.col("crawl_date").between(F.col("window_start"), F.col("as_of")))
     times = F.first("copies")
     sums = []
     for p in ("cur", "prev"):

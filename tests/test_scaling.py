@@ -128,3 +128,14 @@ def test_crawl_rows_are_shuffled_once_for_the_history_and_not_to_read_it(monkeyp
     stored = store.read()
     assert sorted((r.sku, r.crawl_rows, r.units) for r in stored.collect()) == [("A", 2, 5), ("B", 1, 0)]
     assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_days_of_top_products_and_their_competitors_are_shuffled(monkeypatch, spark):
+    rows = [fact(f"P{n:03}", CUR_DAY, upd=n, availability="unavailable") for n in range(200)]
+    products = [product(f"P{n:03}", "acme" if n < 2 else "other") for n in range(200)]
+    plans = []
+    kept = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df)
+    monkeypatch.setattr(pipeline, "materialize", kept)
+    result = pipeline.ReportPipeline(world(spark, rows, products)).out_of_stock_rate()
+    assert sorted((r.sku, float(r.curr_oos)) for r in result.collect()) == [("P000", 100.0), ("P001", 100.0)]
+    assert re.search(r"BroadcastHashJoin \[_code#\d+L?\], \[_code#\d+L?\], LeftSemi", plans[-1])
