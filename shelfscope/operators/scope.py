@@ -34,6 +34,9 @@ SLICE = ["client_id", "channel_id", "country", "category_key"]
 
 # Tasks that share the rows of one key in a join of many rows with many requests.
 SPREAD = 16
+# The same where rows are only repeated: a few keys have much of the result, so their
+# parts must be small beside what a task writes on average.
+REPEATED_SPREAD = 64
 
 # Crawl measures that count as zero when missing.
 ZERO_FILLED = [
@@ -145,15 +148,15 @@ def request_days(ctx: DataFrame) -> DataFrame:
     )
 
 
-def spread_join(rows: DataFrame, few: DataFrame, keys: list[str], by: str = "sku") -> DataFrame:
-    """Join on ``keys`` where a busy key would keep one task busy: its ``rows`` are dealt to SPREAD tasks.
+def spread_join(rows: DataFrame, few: DataFrame, keys: list[str], by: str = "sku", parts: int = SPREAD) -> DataFrame:
+    """Join on ``keys`` where a busy key would keep one task busy: its ``rows`` are dealt into ``parts``.
 
-    Every task gets all of the key's ``few``; ``rows`` are dealt by their column ``by``.
+    Every part gets all of the key's ``few``; ``rows`` are dealt by their column ``by``.
     The hint keeps Spark from broadcasting ``rows`` that are small before the
     join, which would leave the long result to the tasks that hold ``few``.
     """
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
-    copies = few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
+    copies = few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     # A fixed number of partitions: they are small before the join and large after it.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return dealt.repartition(tasks, *keys, "_part").join(copies.hint("shuffle_hash"), [*keys, "_part"]).drop("_part")
@@ -176,7 +179,7 @@ def for_requests(rows: DataFrame, requests: DataFrame, keys: list[str], by: str)
     The ids of requests travel as arrays and rows are repeated last, so what
     is shuffled grows with the rows and with the requests, not with their pairs.
     """
-    return repeated(spread_join(rows, request_groups(requests, keys), keys, by))
+    return repeated(spread_join(rows, request_groups(requests, keys), keys, by, REPEATED_SPREAD))
 
 
 def for_requests_of_day(rows: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,8 +6,9 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfscope.operators import ranking
+from shelfscope.operators import ranking, scope
 from shelfscope.plans import pipeline
 from shelfscope.plans.report import report_documents
 from shelfscope.storage import materialize
@@ -139,3 +140,11 @@ def test_only_days_of_top_products_and_their_competitors_are_shuffled(monkeypatc
     result = pipeline.ReportPipeline(world(spark, rows, products)).out_of_stock_rate()
     assert sorted((r.sku, float(r.curr_oos)) for r in result.collect()) == [("P000", 100.0), ("P001", 100.0)]
     assert re.search(r"BroadcastHashJoin \[_code#\d+L?\], \[_code#\d+L?\], LeftSemi", plans[-1])
+
+
+def test_result_of_one_busy_key_is_shared_by_all_tasks(spark):
+    rows = spark.range(8000).select((F.col("id") % 1).alias("key"), F.col("id").cast("string").alias("sku"))
+    requests = spark.range(1).select(F.col("id").alias("key"), F.col("id").alias("request_id"))
+    joined = scope.for_requests(rows, requests, ["key"], "sku")
+    written = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(written) == 8000 and max(written) < 1.75 * 8000 / 8
